@@ -1,0 +1,3 @@
+"""Reference SQL (DuckDB dialect) stating what the batch queries return."""
+
+ORACLES: dict[str, str] = {}
