@@ -15,10 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.codecs import encode_alert, encode_int32
-from eventide.plans.inputs import (ALERT_COLUMNS, METRIC_EVENTS, METRICS_ONE, METRICS_TWO,
-                                   PRICE_ALERTS, QUANTITY_COLUMNS, QUANTITY_EVENTS, alert_quarantine,
-                                   binary_log, decode_alerts, decode_metrics, decode_quantities,
-                                   metric_quarantine, quantity_quarantine)
+from eventide.plans.inputs import (ALERT_COLUMNS, DECODED_ALERTS_SQL,
+                                   DECODED_METRIC_EVENTS_SQL, DECODED_QUANTITIES_SQL,
+                                   METRIC_EVENTS, METRICS_ONE, METRICS_TWO, PRICE_ALERTS,
+                                   QUANTITY_COLUMNS, QUANTITY_EVENTS, alert_quarantine,
+                                   binary_log, decode_alerts, decode_metrics,
+                                   decode_quantities, decoded_metrics_sql, metric_quarantine,
+                                   quantity_quarantine)
 from eventide.session import job_folder
 from eventide.sources.logs import distinct_records, write_keyed_log
 
@@ -154,3 +157,24 @@ def republish_alerts_by_name(spark: SparkSession, folder: str,
     write_keyed_log(alerts_by_name(typed), out, partitions)
     return spark.read.parquet(out).select("key", "value", "ts", "source_partition",
                                           "source_seq")
+
+
+# Reference SQL (DuckDB), as tests of the jobs above.
+DECODE_METRIC_EVENTS_SQL = DECODED_METRIC_EVENTS_SQL
+
+DECODE_METRIC_PAIRS_SQL = f"""
+SELECT 1 AS side, * FROM ({decoded_metrics_sql(METRICS_ONE)}) a
+UNION ALL
+SELECT 2 AS side, * FROM ({decoded_metrics_sql(METRICS_TWO)}) b
+"""
+
+# The exported payload is the record's original value bytes.
+ENCODE_METRIC_VALUES_SQL = f"""
+SELECT DISTINCT key, value AS payload, partition, seq
+FROM {METRIC_EVENTS}
+WHERE value IS NULL OR octet_length(value) = 4
+"""
+
+DECODE_PRICE_ALERTS_SQL = DECODED_ALERTS_SQL
+
+DECODE_QUANTITY_EVENTS_SQL = DECODED_QUANTITIES_SQL

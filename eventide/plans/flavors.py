@@ -86,3 +86,40 @@ def ingest_flavor_choices(spark: SparkSession, folder: str) -> DataFrame:
     """Copy the choice log into a typed table below the session's checkpoint folder."""
     out = job_folder(spark, "ingest_flavor_choices", folder)
     return ingest_log(spark, folder, FLAVOR_CHOICES, posixpath.join(out, "table"), TEXT_LOG)
+
+
+# Reference SQL (DuckDB) over the raw log, as tests of the jobs above.  Both
+# key and value are lower-cased with Unicode's default mapping (DuckDB needs
+# the dotted capital I mapped first).
+VALID_CHOICES_SQL = """
+SELECT DISTINCT lower(replace(value, 'İ', 'i' || chr(775))) AS flavor,
+       lower(replace(key, 'İ', 'i' || chr(775))) AS user, ts, partition, seq
+FROM flavor_choices
+WHERE lower(replace(value, 'İ', 'i' || chr(775)))
+      IN ('caramel', 'hazelnut', 'mocha', 'peppermint')
+"""
+
+CHOICE_COUNTS_SQL = f"""
+SELECT flavor, count(*)::BIGINT AS choices
+FROM ({VALID_CHOICES_SQL}) v
+WHERE user IS NOT NULL
+GROUP BY flavor
+"""
+
+CHOICE_CHANGELOG_SQL = f"""
+SELECT flavor, user, ts, partition, seq,
+       row_number() OVER (PARTITION BY flavor ORDER BY ts, partition, seq)::BIGINT
+         AS running_choices
+FROM ({VALID_CHOICES_SQL}) v
+WHERE user IS NOT NULL
+"""
+
+TAP_COUNTS_SQL = f"""
+SELECT (SELECT count(*) FROM (SELECT DISTINCT partition, seq FROM flavor_choices))::BIGINT
+         AS records_in,
+       (SELECT count(*) FROM ({VALID_CHOICES_SQL}) v)::BIGINT AS records_valid,
+       (SELECT count(*) FROM ({VALID_CHOICES_SQL}) v WHERE user IS NOT NULL)::BIGINT
+         AS records_counted
+"""
+
+INGESTED_CHOICES_SQL = "SELECT DISTINCT key, value, ts, partition, seq FROM flavor_choices"

@@ -128,3 +128,119 @@ def quantity_readings(spark: SparkSession, folder: str) -> DataFrame:
     q = quantities(spark, folder).where(F.col("key").isNotNull() & F.col("quantity").isNotNull())
     return distinct_records(q.select("key", F.col("quantity").alias("value"), "ts",
                                      "partition", "seq"))
+
+
+# Reference SQL (DuckDB): the decoded logs, stated with DuckDB's own JSON and
+# blob functions rather than Spark's, as tests of the decoders above.
+
+_INT32_SQL = """CASE WHEN octet_length(value) = 4 THEN
+  (CASE WHEN ('0x' || hex(value))::BIGINT >= 2147483648
+        THEN ('0x' || hex(value))::BIGINT - 4294967296
+        ELSE ('0x' || hex(value))::BIGINT END)::INTEGER END"""
+
+
+def decoded_metrics_sql(table: str) -> str:
+    """Typed readings of an integer log: null or four-byte values, each record once."""
+    return f"""
+SELECT DISTINCT key, {_INT32_SQL} AS metric, ts, partition, seq
+FROM {table}
+WHERE value IS NULL OR octet_length(value) = 4
+"""
+
+
+DECODED_METRIC_EVENTS_SQL = decoded_metrics_sql(METRIC_EVENTS)
+
+METRIC_READINGS_SQL = f"""
+SELECT key, metric AS value, ts, partition, seq, epoch_us(ts) // 1000 AS t
+FROM ({DECODED_METRIC_EVENTS_SQL}) d
+WHERE key IS NOT NULL AND metric IS NOT NULL
+"""
+
+_INTEGER = "'-?[0-9]+'"
+_NUMBER = r"'-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?'"
+_LOCAL_TIME = r"'[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?'"
+
+
+def _json_field(name: str) -> str:
+    return (f"CASE WHEN json_valid(txt) THEN json_type(txt, '$.{name}') END AS t_{name}, "
+            f"CASE WHEN json_valid(txt) THEN trim(json_extract_string(txt, '$.{name}')) END "
+            f"AS s_{name}")
+
+
+def _missing(name: str) -> str:
+    return f"(t_{name} IS NULL OR t_{name} = 'NULL')"
+
+
+def _int_ok(name: str, sql_type: str) -> str:
+    return (f"({_missing(name)} OR (regexp_full_match(s_{name}, {_INTEGER}) "
+            f"AND TRY_CAST(s_{name} AS {sql_type}) IS NOT NULL))")
+
+
+def _int_value(name: str, sql_type: str) -> str:
+    return f"CASE WHEN {_missing(name)} THEN 0 ELSE TRY_CAST(s_{name} AS {sql_type}) END"
+
+
+DECODED_ALERTS_SQL = f"""
+WITH raw AS (
+  SELECT DISTINCT key, value, ts, partition, seq FROM {PRICE_ALERTS}
+), parsed AS (
+  SELECT key, ts, partition, seq, txt,
+         txt IS NULL OR trim(txt) = 'null' AS is_null,
+         coalesce(CASE WHEN json_valid(txt) THEN json_type(txt) = 'OBJECT'
+                  AND list_has_all(['name', 'change', 'up', 'price', 'timestamp'],
+                                   json_keys(txt)) END, false) AS shaped,
+         CASE WHEN json_valid(txt) THEN json_extract_string(txt, '$.name') END AS j_name,
+         {_json_field('change')}, {_json_field('up')}, {_json_field('price')},
+         {_json_field('timestamp')}
+  FROM (SELECT *, decode(value) AS txt FROM raw)
+), typed AS (
+  SELECT *,
+    shaped AND {_int_ok('change', 'INTEGER')}
+      AND ({_missing('up')} OR lower(s_up) IN ('true', 'false'))
+      AND ({_missing('price')} OR (regexp_full_match(s_price, {_NUMBER})
+                                   AND TRY_CAST(s_price AS DOUBLE) IS NOT NULL))
+      AND ({_missing('timestamp')} OR (regexp_full_match(s_timestamp, {_LOCAL_TIME})
+                                       AND TRY_CAST(s_timestamp AS TIMESTAMP) IS NOT NULL))
+      AS decodable
+  FROM parsed
+)
+SELECT key,
+  CASE WHEN NOT is_null THEN j_name END AS name,
+  CASE WHEN NOT is_null THEN {_int_value('change', 'INTEGER')} END AS change,
+  CASE WHEN NOT is_null THEN coalesce(lower(s_up) = 'true', false) END AS up,
+  CASE WHEN NOT is_null THEN coalesce(TRY_CAST(s_price AS DOUBLE), 0.0) END AS price,
+  CASE WHEN NOT is_null THEN TRY_CAST(s_timestamp AS TIMESTAMP) END AS alert_time,
+  ts, partition, seq
+FROM typed
+WHERE is_null OR decodable
+"""
+
+DECODED_QUANTITIES_SQL = f"""
+WITH raw AS (
+  SELECT DISTINCT key, value, ts, partition, seq FROM {QUANTITY_EVENTS}
+), parsed AS (
+  SELECT key, ts, partition, seq, txt,
+         txt IS NULL OR trim(txt) = 'null' AS is_null,
+         coalesce(CASE WHEN json_valid(txt) THEN json_type(txt) = 'OBJECT'
+                  AND list_has_all(['product', 'quantity', 'timestamp'], json_keys(txt)) END,
+                  false) AS shaped,
+         CASE WHEN json_valid(txt) THEN json_extract_string(txt, '$.product') END
+           AS j_product,
+         {_json_field('quantity')}, {_json_field('timestamp')}
+  FROM (SELECT *, decode(value) AS txt FROM raw)
+)
+SELECT key,
+  CASE WHEN NOT is_null THEN j_product END AS product,
+  CASE WHEN NOT is_null THEN {_int_value('quantity', 'INTEGER')} END AS quantity,
+  CASE WHEN NOT is_null THEN {_int_value('timestamp', 'BIGINT')} END AS payload_timestamp,
+  ts, partition, seq
+FROM parsed
+WHERE is_null OR (shaped AND {_int_ok('quantity', 'INTEGER')}
+                  AND {_int_ok('timestamp', 'BIGINT')})
+"""
+
+QUANTITY_READINGS_SQL = f"""
+SELECT key, quantity AS value, ts, partition, seq, epoch_us(ts) // 1000 AS t
+FROM ({DECODED_QUANTITIES_SQL}) d
+WHERE key IS NOT NULL AND quantity IS NOT NULL
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventide.operators import joins
 from eventide.operators.tables import latest_by_key
-from eventide.plans.inputs import METRICS_ONE, METRICS_TWO, metric_side
+from eventide.plans.inputs import METRICS_ONE, METRICS_TWO, decoded_metrics_sql, metric_side
 
 # Largest time between two readings that the interval join pairs, in ms.
 JOIN_WITHIN_MS = 3_000
@@ -74,3 +74,77 @@ def latest_metric_rows(two: DataFrame) -> DataFrame:
 def latest_metric_table(spark: SparkSession, folder: str) -> DataFrame:
     """The side-2 metric log as a latest-value table."""
     return latest_metric_rows(metric_side(spark, folder, METRICS_TWO, keep_null_values=True))
+
+
+# Reference SQL (DuckDB), as tests of the jobs above.  Each side is the decoded
+# topic with its time ``t`` in epoch milliseconds; null keys are dropped.
+_SIDES = f"""
+one AS (SELECT *, epoch_us(ts) // 1000 AS t FROM ({decoded_metrics_sql(METRICS_ONE)}) a
+        WHERE key IS NOT NULL),
+two AS (SELECT *, epoch_us(ts) // 1000 AS t FROM ({decoded_metrics_sql(METRICS_TWO)}) b
+        WHERE key IS NOT NULL)"""
+
+
+def _text(one: str, two: str) -> str:
+    return (f"'Metrics-1: ' || coalesce(CAST({one} AS VARCHAR), 'null') || "
+            f"', Metrics-2: ' || coalesce(CAST({two} AS VARCHAR), 'null')")
+
+
+INTERVAL_JOIN_SQL = f"""
+WITH {_SIDES}
+SELECT one.key, one.partition, one.seq AS seq_one, two.seq AS seq_two, one.ts AS ts_one,
+       two.ts AS ts_two, one.metric AS metric_one, two.metric AS metric_two,
+       {_text('one.metric', 'two.metric')} AS text
+FROM one JOIN two ON one.key = two.key AND abs(one.t - two.t) <= {JOIN_WITHIN_MS}
+WHERE one.metric IS NOT NULL AND two.metric IS NOT NULL
+"""
+
+# As-of value: the side-2 record with the latest (t, seq) at or before the
+# reading, found by a join and an arg-max that keeps deletes.
+ASOF_LEFT_JOIN_SQL = f"""
+WITH {_SIDES}, l AS (SELECT * FROM one WHERE metric IS NOT NULL),
+m AS (
+  SELECT l.key, l.partition, l.seq, l.ts, l.metric AS metric_one,
+         arg_max_null(two.metric, {{'t': two.t, 's': two.seq}}) AS metric_two
+  FROM l LEFT JOIN two ON two.key = l.key AND two.t <= l.t
+  GROUP BY l.key, l.partition, l.seq, l.ts, l.metric
+)
+SELECT *, {_text('metric_one', 'metric_two')} AS text FROM m
+"""
+
+TABLE_OUTER_JOIN_SQL = f"""
+WITH {_SIDES},
+a AS (SELECT key, arg_max_null(metric, seq) AS m FROM one GROUP BY key),
+b AS (SELECT key, arg_max_null(metric, seq) AS m FROM two GROUP BY key)
+SELECT coalesce(a.key, b.key) AS key, a.m AS metric_one, b.m AS metric_two,
+       {_text('a.m', 'b.m')} AS text
+FROM a FULL JOIN b ON a.key = b.key
+WHERE a.m IS NOT NULL OR b.m IS NOT NULL
+"""
+
+# Each update joined to every earlier-or-equal update of the key, in the order
+# (t, side 2 first, seq); each side's latest such update gives its value.
+OUTER_JOIN_CHANGELOG_SQL = f"""
+WITH {_SIDES},
+u AS (
+  SELECT key, 1 AS side, partition, seq, ts, t, metric FROM one
+  UNION ALL
+  SELECT key, 2 AS side, partition, seq, ts, t, metric FROM two
+)
+SELECT cur.key, cur.side, cur.partition, cur.seq, cur.ts,
+  arg_max_null(prev.metric, {{'t': prev.t, 'r': 2 - prev.side, 's': prev.seq}})
+    FILTER (WHERE prev.side = 1) AS metric_one,
+  arg_max_null(prev.metric, {{'t': prev.t, 'r': 2 - prev.side, 's': prev.seq}})
+    FILTER (WHERE prev.side = 2) AS metric_two
+FROM u cur JOIN u prev ON prev.key = cur.key
+  AND {{'t': prev.t, 'r': 2 - prev.side, 's': prev.seq}}
+      <= {{'t': cur.t, 'r': 2 - cur.side, 's': cur.seq}}
+GROUP BY cur.key, cur.side, cur.partition, cur.seq, cur.ts
+"""
+
+LATEST_METRIC_TABLE_SQL = f"""
+WITH {_SIDES},
+latest AS (SELECT key, arg_max_null({{'metric': metric, 'ts': ts, 'seq': seq}}, seq) AS r
+           FROM two GROUP BY key)
+SELECT key, r.metric AS metric, r.ts AS ts, r.seq AS seq FROM latest WHERE r.metric IS NOT NULL
+"""

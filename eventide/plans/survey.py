@@ -71,3 +71,32 @@ def ingest_survey_votes(spark: SparkSession, folder: str) -> DataFrame:
     """Copy the vote log into a typed table below the session's checkpoint folder."""
     out = job_folder(spark, "ingest_survey_votes", folder)
     return ingest_log(spark, folder, SURVEY_VOTES, posixpath.join(out, "table"), TEXT_LOG)
+
+
+# Reference SQL (DuckDB) over the raw log, as tests of the jobs above.  DuckDB
+# lower-cases a dotted capital I without its combining dot, so it is mapped
+# first to keep Unicode's default lower-casing.
+UNICODE_LOWER_KEY = "lower(replace(key, 'İ', 'i' || chr(775)))"
+
+VALID_VOTES_SQL = f"""
+SELECT DISTINCT lower(value) AS language, {UNICODE_LOWER_KEY} AS user, ts, partition, seq
+FROM survey_votes
+WHERE value IN ('Go', 'Java', 'Python')
+"""
+
+VOTE_COUNTS_SQL = f"""
+SELECT language, count(*)::BIGINT AS votes
+FROM ({VALID_VOTES_SQL}) v
+WHERE user IS NOT NULL
+GROUP BY language
+"""
+
+VOTE_CHANGELOG_SQL = f"""
+SELECT language, user, ts, partition, seq,
+       row_number() OVER (PARTITION BY language ORDER BY ts, partition, seq)::BIGINT
+         AS running_votes
+FROM ({VALID_VOTES_SQL}) v
+WHERE user IS NOT NULL
+"""
+
+INGESTED_VOTES_SQL = "SELECT DISTINCT key, value, ts, partition, seq FROM survey_votes"

@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import windows
-from eventide.plans.inputs import (METRIC_EVENTS, binary_log, decode_metrics,
+from eventide.plans.inputs import (DECODED_QUANTITIES_SQL, METRIC_EVENTS, METRIC_READINGS_SQL,
+                                   QUANTITY_READINGS_SQL, binary_log, decode_metrics,
                                    metric_readings, quantities, quantity_readings)
 from eventide.sources.logs import distinct_records
 
@@ -182,3 +183,133 @@ def stamp_quantity_event_time(spark: SparkSession, folder: str) -> DataFrame:
 def metric_events_decoded(spark: SparkSession, folder: str) -> DataFrame:
     """All decodable integer records, once each (null keys and metrics kept)."""
     return distinct_records(decode_metrics(binary_log(spark, folder, METRIC_EVENTS)))
+
+
+# Reference SQL (DuckDB), as tests of the jobs above.  Readings carry ``t``,
+# their time in epoch milliseconds.
+
+def tumbling_sum_sql(readings: str) -> str:
+    """Tumbling sums by integer division of the time."""
+    return f"""
+SELECT key, epoch_ms(t - t % {WINDOW_MS}) AS window_start,
+       epoch_ms(t - t % {WINDOW_MS} + {WINDOW_MS}) AS window_end,
+       sum(value)::BIGINT AS total
+FROM ({readings}) r
+GROUP BY key, t - t % {WINDOW_MS}
+"""
+
+
+def hopping_sum_sql(readings: str) -> str:
+    """Hopping sums: each reading tried against the three hops that can hold it."""
+    return f"""
+WITH w AS (
+  SELECT key, value, (t // {HOP_MS} - i) * {HOP_MS} AS s, t
+  FROM ({readings}) r CROSS JOIN range(3) AS k(i)
+)
+SELECT key, epoch_ms(s) AS window_start, epoch_ms(s + {WINDOW_MS}) AS window_end,
+       sum(value)::BIGINT AS total
+FROM w WHERE s <= t AND t < s + {WINDOW_MS}
+GROUP BY key, s
+"""
+
+
+def sliding_sum_sql(readings: str) -> str:
+    """Sliding sums: every candidate window end joined to the readings it holds."""
+    return f"""
+WITH r AS (SELECT * FROM ({readings}) x),
+ends AS (
+  SELECT DISTINCT key, t AS e FROM r
+  UNION
+  SELECT DISTINCT key, t + {WINDOW_MS} + 1 AS e FROM r
+)
+SELECT ends.key, epoch_ms(e - {WINDOW_MS}) AS window_start, epoch_ms(e) AS window_end,
+       sum(r.value)::BIGINT AS total
+FROM ends JOIN r ON r.key = ends.key AND r.t BETWEEN e - {WINDOW_MS} AND e
+GROUP BY ends.key, e
+"""
+
+
+TUMBLING_METRIC_SUM_SQL = tumbling_sum_sql(METRIC_READINGS_SQL)
+HOPPING_METRIC_SUM_SQL = hopping_sum_sql(METRIC_READINGS_SQL)
+SLIDING_METRIC_SUM_SQL = sliding_sum_sql(METRIC_READINGS_SQL)
+TUMBLING_QUANTITY_SUM_SQL = tumbling_sum_sql(QUANTITY_READINGS_SQL)
+HOPPING_QUANTITY_SUM_SQL = hopping_sum_sql(QUANTITY_READINGS_SQL)
+SLIDING_QUANTITY_SUM_SQL = sliding_sum_sql(QUANTITY_READINGS_SQL)
+
+TUMBLING_SUM_CHANGELOG_SQL = f"""
+WITH r AS (SELECT *, t - t % {WINDOW_MS} AS s FROM ({METRIC_READINGS_SQL}) x)
+SELECT key, epoch_ms(s) AS window_start, epoch_ms(s + {WINDOW_MS}) AS window_end,
+       partition, seq,
+       sum(value) OVER (PARTITION BY key, s ORDER BY seq ROWS UNBOUNDED PRECEDING)::BIGINT
+         AS running_total
+FROM r
+"""
+
+HOPPING_SUM_CHANGELOG_SQL = f"""
+WITH w AS (
+  SELECT key, value, partition, seq, (t // {HOP_MS} - i) * {HOP_MS} AS s, t
+  FROM ({METRIC_READINGS_SQL}) r CROSS JOIN range(3) AS k(i)
+)
+SELECT key, epoch_ms(s) AS window_start, epoch_ms(s + {WINDOW_MS}) AS window_end,
+       partition, seq,
+       sum(value) OVER (PARTITION BY key, s ORDER BY seq ROWS UNBOUNDED PRECEDING)::BIGINT
+         AS running_total
+FROM w WHERE s <= t AND t < s + {WINDOW_MS}
+"""
+
+# Stream time: the running maximum of the partition's record times by offset.
+TIMED_READINGS_SQL = f"""
+SELECT *, max(t) OVER (PARTITION BY partition ORDER BY seq ROWS UNBOUNDED PRECEDING) AS st
+FROM ({METRIC_READINGS_SQL}) r
+"""
+
+TUMBLING_SUM_LATE_AWARE_SQL = f"""
+SELECT key, epoch_ms(t - t % {WINDOW_MS}) AS window_start,
+       epoch_ms(t - t % {WINDOW_MS} + {WINDOW_MS}) AS window_end, sum(value)::BIGINT AS total
+FROM ({TIMED_READINGS_SQL}) r
+WHERE t - t % {WINDOW_MS} + {WINDOW_MS} > st
+GROUP BY key, t - t % {WINDOW_MS}
+"""
+
+HOPPING_SUM_LATE_AWARE_SQL = f"""
+WITH w AS (
+  SELECT key, value, st, (t // {HOP_MS} - i) * {HOP_MS} AS s, t
+  FROM ({TIMED_READINGS_SQL}) r CROSS JOIN range(3) AS k(i)
+)
+SELECT key, epoch_ms(s) AS window_start, epoch_ms(s + {WINDOW_MS}) AS window_end,
+       sum(value)::BIGINT AS total
+FROM w WHERE s <= t AND t < s + {WINDOW_MS} AND s + {WINDOW_MS} > st
+GROUP BY key, s
+"""
+
+LATE_RECORD_REPORT_SQL = f"""
+SELECT key, partition, seq, ts, epoch_ms(t - t % {WINDOW_MS}) AS window_start,
+       epoch_ms(st) AS stream_time, st - (t - t % {WINDOW_MS} + {WINDOW_MS}) AS lateness_ms
+FROM ({TIMED_READINGS_SQL}) r
+WHERE t - t % {WINDOW_MS} + {WINDOW_MS} <= st
+"""
+
+QUANTITY_TUMBLING_LATE_AWARE_SQL = f"""
+WITH r AS (
+  SELECT *, max(t) OVER (PARTITION BY partition ORDER BY seq ROWS UNBOUNDED PRECEDING) AS st
+  FROM ({QUANTITY_READINGS_SQL}) x
+)
+SELECT key, epoch_ms(t - t % {WINDOW_MS}) AS window_start,
+       epoch_ms(t - t % {WINDOW_MS} + {WINDOW_MS}) AS window_end, sum(value)::BIGINT AS total
+FROM r WHERE t - t % {WINDOW_MS} + {WINDOW_MS} > st
+GROUP BY key, t - t % {WINDOW_MS}
+"""
+
+LARGEST_READING_SQL = f"""
+SELECT key, epoch_ms(t - t % {WINDOW_MS}) AS window_start,
+       epoch_ms(t - t % {WINDOW_MS} + {WINDOW_MS}) AS window_end, max(value) AS reduced
+FROM ({METRIC_READINGS_SQL}) r
+GROUP BY key, t - t % {WINDOW_MS}
+"""
+
+STAMPED_QUANTITIES_SQL = f"""
+SELECT key, product, quantity, epoch_us(ts) // 1000 AS payload_timestamp, ts AS event_time,
+       partition, seq
+FROM ({DECODED_QUANTITIES_SQL}) d
+WHERE quantity IS NOT NULL
+"""
