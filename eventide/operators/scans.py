@@ -70,12 +70,15 @@ def running(df: DataFrame, group: list[str], order: list[str | Column],
         *[_block_total(m, order_cols).alias(name) for name, m in measures.items()])
     before = (Window.partitionBy(*group).orderBy(blk)
               .rowsBetween(Window.unboundedPreceding, -1))
+    carry_keys = [f"_carry_key_{i}" for i in range(len(keys))]
     carries = totals.select(
-        *keys, *[_carry(F.col(name), m.kind, before).alias(f"_carry_{name}")
-                 for name, m in measures.items()])
+        *[F.col(k).alias(c) for k, c in zip(keys, carry_keys)],
+        *[_carry(F.col(name), m.kind, before).alias(f"_carry_{name}")
+          for name, m in measures.items()])
     w = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(*inclusive)
     scanned = rows.withColumns({name: _within(m, w) for name, m in measures.items()})
-    joined = scanned.join(carries, on=keys, how="inner")
+    on = [scanned[k] == carries[c] for k, c in zip(keys, carry_keys)]
+    joined = scanned.join(carries, on=on, how="inner").drop(*carry_keys)
     return joined.withColumns({
         name: _combine(F.col(f"_carry_{name}"), F.col(name), m.kind)
         for name, m in measures.items()

@@ -37,3 +37,21 @@ def job_folder(spark: SparkSession, job: str, source: str) -> str:
     """
     digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return posixpath.join(checkpoint_root(spark), "eventide", job, digest)
+
+
+def ship_package(*funcs) -> None:
+    """Let Python workers run this package's functions without installing it.
+
+    Functions from this package, and from the modules of ``funcs`` (a
+    caller's own fold or reducer), are pickled by value, so executors need
+    only PySpark and pandas.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    names = {"eventide", *(f.__module__.split(".")[0] for f in funcs)}
+    for name in names:
+        module = sys.modules.get(name)
+        if module is not None and name not in ("__main__", "builtins"):
+            cloudpickle.register_pickle_by_value(module)

@@ -74,9 +74,18 @@ def distinct_records(df: DataFrame) -> DataFrame:
     after row-local filters and projections: copies pass or fail a filter
     together, and the shuffle then carries only the needed columns.  The
     shuffle is hashed on the record id, which spreads evenly whatever the
-    key skew.
+    key skew, and aggregates partially before it.
+
+    Written as a grouping on the record id rather than ``dropDuplicates``:
+    the plan is the same hash aggregate, and the result can then be used in
+    ``exceptAll``, which fails on a ``dropDuplicates`` plan in Spark 4.1.
     """
-    return df.dropDuplicates(RECORD_ID)
+    others = [c for c in df.columns if c not in RECORD_ID]
+    if not others:
+        return df.select(*RECORD_ID).distinct()
+    return (df.groupBy(*RECORD_ID)
+              .agg(*[F.first(c).alias(c) for c in others])
+              .select(*df.columns))
 
 
 def distinct_records_stream(df: DataFrame, horizon: str = "24 hours") -> DataFrame:

@@ -1,0 +1,88 @@
+"""As-of left join over two streams, with per-key state.
+
+Spark has no streaming as-of join and rejects analytic windows on streams,
+so each key keeps a small state: the side-1 readings not yet final, and the
+side-2 table versions that a pending or future reading can still see.  A
+side-1 reading is final once the watermark has passed its time, because any
+later side-2 record older than the watermark is dropped as late.  Only the
+latest side-2 version below the watermark is kept, so the state per key is
+bounded by the watermark delay, not by the length of the log.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from eventide.session import ship_package
+
+OUTPUT_SCHEMA = T.StructType([
+    T.StructField("key", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("seq", T.LongType()),
+    T.StructField("ts", T.TimestampType()),
+    T.StructField("metric_one", T.IntegerType()),
+    T.StructField("metric_two", T.IntegerType()),
+])
+STATE_SCHEMA = T.StructType([
+    T.StructField("pending", T.StringType()),
+    T.StructField("versions", T.StringType()),
+])
+
+
+def _value_as_of(versions: list[list], t_us: int):
+    best = None
+    for ts_us, seq, metric in versions:
+        if ts_us <= t_us and (best is None or (ts_us, seq) > (best[0], best[1])):
+            best = (ts_us, seq, metric)
+    return None if best is None else best[2]
+
+
+def _advance(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    pending, versions = [], []
+    if state.exists:
+        saved_pending, saved_versions = state.get
+        pending, versions = json.loads(saved_pending), json.loads(saved_versions)
+    if not state.hasTimedOut:
+        for pdf in frames:
+            for rec in pdf.itertuples(index=False):
+                t_us = int(pd.Timestamp(rec.ts).value // 1000)
+                metric = None if pd.isna(rec.value) else int(rec.value)
+                if rec.side == 1:
+                    pending.append([int(rec.partition), int(rec.seq), t_us, metric])
+                elif rec.side == 2:
+                    versions.append([t_us, int(rec.seq), metric])
+    # A repeated reading is held once; a repeat arriving after its original
+    # was emitted is older than the watermark, and Spark drops it as late.
+    pending = list({(p[0], p[1]): p for p in pending}.values())
+    watermark_us = state.getCurrentWatermarkMs() * 1000
+    done = [p for p in pending if p[2] < watermark_us]
+    pending = [p for p in pending if p[2] >= watermark_us]
+    out = [(key[0], p[0], p[1], pd.Timestamp(p[2], unit="us", tz="UTC"), p[3],
+            _value_as_of(versions, p[2])) for p in done]
+    older = [v for v in versions if v[0] < watermark_us]
+    versions = [v for v in versions if v[0] >= watermark_us]
+    if older:
+        versions.append(max(older, key=lambda v: (v[0], v[1])))
+    state.update((json.dumps(pending), json.dumps(versions)))
+    if pending:
+        state.setTimeoutTimestamp(min(p[2] for p in pending) // 1000 + 1)
+    yield pd.DataFrame(out, columns=OUTPUT_SCHEMA.fieldNames())
+
+
+def asof_left_join_stream(both: DataFrame, delay: str) -> DataFrame:
+    """Join a tagged union of both sides (``side`` 1 or 2) as of each side-1 time.
+
+    ``both`` has ``key, value, ts, partition, seq, side``.  Rows are emitted
+    once the watermark, ``delay`` behind the largest time seen, passes them.
+    """
+    ship_package()
+    timed = both.withWatermark("ts", delay).where(F.col("key").isNotNull())
+    return timed.groupBy("key").applyInPandasWithState(
+        _advance, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
