@@ -70,22 +70,18 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 def distinct_records(df: DataFrame) -> DataFrame:
     """Keep each record ``(partition, seq)`` once.
 
-    Copies are exact, so the choice among them does not matter.  Place this
-    after row-local filters and projections: copies pass or fail a filter
-    together, and the shuffle then carries only the needed columns.  The
-    shuffle is hashed on the record id, which spreads evenly whatever the
-    key skew, and aggregates partially before it.
-
-    Written as a grouping on the record id rather than ``dropDuplicates``:
-    the plan is the same hash aggregate, and the result can then be used in
-    ``exceptAll``, which fails on a ``dropDuplicates`` plan in Spark 4.1.
+    Re-deliveries are exact copies, so whole-row ``distinct`` keeps each
+    record once, provided the columns include ``partition`` and ``seq``.
+    It plans as a hash aggregate on the row with no aggregate functions:
+    partial on each task before the shuffle, hashed on the whole row so it
+    spreads evenly whatever the key skew, and later filters on any column
+    are pushed below it.  Place it after row-local filters and projections,
+    so the shuffle carries only the needed rows and columns.
     """
-    others = [c for c in df.columns if c not in RECORD_ID]
-    if not others:
-        return df.select(*RECORD_ID).distinct()
-    return (df.groupBy(*RECORD_ID)
-              .agg(*[F.first(c).alias(c) for c in others])
-              .select(*df.columns))
+    missing = [c for c in RECORD_ID if c not in df.columns]
+    if missing:
+        raise ValueError(f"record id columns {missing} are missing")
+    return df.distinct()
 
 
 def distinct_records_stream(df: DataFrame, horizon: str = "24 hours") -> DataFrame:
