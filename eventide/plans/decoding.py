@@ -3,7 +3,8 @@
 Decode jobs write two tables: the typed rows and a quarantine of records
 that could not be decoded (a wrong-length integer, JSON that does not fit
 the payload schema).  A bad record is set aside once and the job carries on.
-Each run writes to a fresh folder, so no earlier output is ever replaced.
+Both come from one pass and one write, partitioned by outcome.  Each run
+writes to a fresh folder, so no earlier output is ever replaced.
 """
 
 from __future__ import annotations
@@ -14,26 +15,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.codecs import encode_alert, encode_int32
+from eventide.functions.codecs import decode_int32, encode_alert, encode_int32, int32_length_ok
 from eventide.plans.inputs import (ALERT_COLUMNS, DECODED_ALERTS_SQL,
                                    DECODED_METRIC_EVENTS_SQL, DECODED_QUANTITIES_SQL,
                                    METRIC_EVENTS, METRICS_ONE, METRICS_TWO, PRICE_ALERTS,
-                                   QUANTITY_COLUMNS, QUANTITY_EVENTS, alert_quarantine,
-                                   binary_log, decode_alerts, decode_metrics,
-                                   decode_quantities, decoded_metrics_sql, metric_quarantine,
-                                   quantity_quarantine)
+                                   QUANTITY_COLUMNS, QUANTITY_EVENTS, binary_log, decode_alerts,
+                                   decode_metrics, decode_quantities, decoded_metrics_sql)
 from eventide.session import job_folder
 from eventide.sources.logs import distinct_records, write_keyed_log
 
-
-def write_outputs(outputs: dict[str, DataFrame], folder: str) -> dict[str, str]:
-    """Write each DataFrame as Parquet below ``folder``; returns the paths."""
-    paths = {}
-    for name, df in outputs.items():
-        path = posixpath.join(folder, name)
-        df.write.mode("errorifexists").parquet(path)
-        paths[name] = path
-    return paths
+TYPED = "typed"
+QUARANTINE = "quarantine"
 
 
 def run_folder(spark: SparkSession, job: str, source: str) -> str:
@@ -41,43 +33,57 @@ def run_folder(spark: SparkSession, job: str, source: str) -> str:
     return posixpath.join(job_folder(spark, job, source), f"run-{uuid.uuid4().hex}")
 
 
+def write_decoded(rows: DataFrame, folder: str) -> None:
+    """Write decoded rows once, partitioned by ``outcome`` (typed or quarantine).
+
+    One scan, one parse and one de-duplicating shuffle serve both tables;
+    the two are the sub-folders ``outcome=typed`` and ``outcome=quarantine``.
+    """
+    distinct_records(rows).write.mode("errorifexists").partitionBy("outcome").parquet(folder)
+
+
+def read_outcome(spark: SparkSession, folder: str, outcome: str,
+                 columns: list[str]) -> DataFrame:
+    """One of the two tables written by :func:`write_decoded`."""
+    return spark.read.parquet(folder).where(F.col("outcome") == outcome).select(*columns)
+
+
+def _outcome(ok) -> object:
+    return F.when(ok, F.lit(TYPED)).otherwise(F.lit(QUARANTINE)).alias("outcome")
+
+
 # Integer logs ---------------------------------------------------------------
 
-def metric_table(raw: DataFrame) -> DataFrame:
-    """Typed readings: every record whose value is null or four bytes, once."""
-    return distinct_records(decode_metrics(raw))
+METRIC_COLUMNS = ["key", "metric", "ts", "partition", "seq"]
+METRIC_QUARANTINE_COLUMNS = ["partition", "seq", "length"]
 
 
-def metric_pairs_table(one: DataFrame, two: DataFrame) -> DataFrame:
-    """Both metric topics as one typed table with a ``side`` marker (1 or 2)."""
-    return (metric_table(one).withColumn("side", F.lit(1))
-            .unionByName(metric_table(two).withColumn("side", F.lit(2)))
-            .select("side", "key", "metric", "ts", "partition", "seq"))
+def metric_outcomes(raw: DataFrame) -> DataFrame:
+    """Each record decoded, or set aside with its byte length when not four bytes."""
+    ok = int32_length_ok("value")
+    return raw.select("key", decode_int32("value").alias("metric"), "ts", "partition", "seq",
+                      F.when(~ok, F.octet_length("value")).alias("length"), _outcome(ok))
 
 
-def metric_pairs_quarantine(one: DataFrame, two: DataFrame) -> DataFrame:
-    return (metric_quarantine(one).withColumn("side", F.lit(1))
-            .unionByName(metric_quarantine(two).withColumn("side", F.lit(2)))
-            .select("side", "partition", "seq", "length"))
+def metric_table(raw: DataFrame) -> DataFrame:
+    """Typed readings: every record whose value is null or four bytes, once."""
+    return distinct_records(decode_metrics(raw))
 
 
 def decode_metric_events(spark: SparkSession, folder: str) -> DataFrame:
     """Decode the integer log into a typed table and a quarantine; returns the table."""
-    raw = binary_log(spark, folder, METRIC_EVENTS)
     out = run_folder(spark, "decode_metric_events", folder)
-    paths = write_outputs({"readings": metric_table(raw),
-                           "quarantine": metric_quarantine(raw)}, out)
-    return spark.read.parquet(paths["readings"])
+    write_decoded(metric_outcomes(binary_log(spark, folder, METRIC_EVENTS)), out)
+    return read_outcome(spark, out, TYPED, METRIC_COLUMNS)
 
 
 def decode_metric_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Decode both metric topics into one side-marked table and a quarantine."""
-    one = binary_log(spark, folder, METRICS_ONE)
-    two = binary_log(spark, folder, METRICS_TWO)
+    one = metric_outcomes(binary_log(spark, folder, METRICS_ONE)).withColumn("side", F.lit(1))
+    two = metric_outcomes(binary_log(spark, folder, METRICS_TWO)).withColumn("side", F.lit(2))
     out = run_folder(spark, "decode_metric_pairs", folder)
-    paths = write_outputs({"readings": metric_pairs_table(one, two),
-                           "quarantine": metric_pairs_quarantine(one, two)}, out)
-    return spark.read.parquet(paths["readings"])
+    write_decoded(one.unionByName(two), out)
+    return read_outcome(spark, out, TYPED, ["side", *METRIC_COLUMNS])
 
 
 def encoded_metrics(raw: DataFrame) -> DataFrame:
@@ -93,6 +99,14 @@ def encode_metric_values(spark: SparkSession, folder: str) -> DataFrame:
 
 # JSON logs ------------------------------------------------------------------
 
+def alert_outcomes(raw: DataFrame) -> DataFrame:
+    """Each alert decoded, or set aside with its raw text when undecodable."""
+    d = decode_alerts(raw)
+    return d.select(*ALERT_COLUMNS,
+                    F.when(~F.col("_ok"), F.col("value").cast("string")).alias("raw"),
+                    _outcome(F.col("_ok")))
+
+
 def alert_table(raw: DataFrame) -> DataFrame:
     """Typed alerts: every decodable record once; null payloads give null fields."""
     return distinct_records(decode_alerts(raw).where("_ok").select(*ALERT_COLUMNS))
@@ -100,11 +114,16 @@ def alert_table(raw: DataFrame) -> DataFrame:
 
 def decode_price_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Decode the alert log into typed rows and a quarantine with raw text."""
-    raw = binary_log(spark, folder, PRICE_ALERTS)
     out = run_folder(spark, "decode_price_alerts", folder)
-    paths = write_outputs({"alerts": alert_table(raw),
-                           "quarantine": alert_quarantine(raw)}, out)
-    return spark.read.parquet(paths["alerts"])
+    write_decoded(alert_outcomes(binary_log(spark, folder, PRICE_ALERTS)), out)
+    return read_outcome(spark, out, TYPED, ALERT_COLUMNS)
+
+
+def quantity_outcomes(raw: DataFrame) -> DataFrame:
+    d = decode_quantities(raw)
+    return d.select(*QUANTITY_COLUMNS,
+                    F.when(~F.col("_ok"), F.col("value").cast("string")).alias("raw"),
+                    _outcome(F.col("_ok")))
 
 
 def quantity_table(raw: DataFrame) -> DataFrame:
@@ -113,11 +132,9 @@ def quantity_table(raw: DataFrame) -> DataFrame:
 
 def decode_quantity_events(spark: SparkSession, folder: str) -> DataFrame:
     """Decode the quantity log into typed rows and a quarantine with raw text."""
-    raw = binary_log(spark, folder, QUANTITY_EVENTS)
     out = run_folder(spark, "decode_quantity_events", folder)
-    paths = write_outputs({"events": quantity_table(raw),
-                           "quarantine": quantity_quarantine(raw)}, out)
-    return spark.read.parquet(paths["events"])
+    write_decoded(quantity_outcomes(binary_log(spark, folder, QUANTITY_EVENTS)), out)
+    return read_outcome(spark, out, TYPED, QUANTITY_COLUMNS)
 
 
 def encoded_alerts(typed: DataFrame) -> DataFrame:
