@@ -1,10 +1,9 @@
 """Joins of the two metric topics, and the latest-value table of one of them.
 
 Both topics carry four-byte readings keyed by meter id and are
-co-partitioned.  The join modes follow the stream app this library
-replaces: ``SSI`` pairs readings within 3 s of each other, ``STL`` gives each
-side-1 reading the side-2 table's value as of its time, ``TTO`` joins the
-current values of both topics read as tables.
+co-partitioned.  The join modes: ``SSI`` pairs readings within 3 s of each
+other, ``STL`` gives each side-1 reading the side-2 table's value as of its
+time, ``TTO`` joins the current values of both topics read as tables.
 """
 
 from __future__ import annotations

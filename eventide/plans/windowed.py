@@ -2,11 +2,11 @@
 
 Readings come from the four-byte integer log, quantities from the JSON
 quantity log; both are timed by record time, in whole milliseconds.  The
-window modes follow the stream apps this library replaces:
+window modes are:
 
 * ``TM`` tumbling windows of 5 s;
-* ``HP`` hopping windows of 5 s every 2 s (with the hop equal to the size it
-  gives the tumbling result, which is how the original app actually ran);
+* ``HP`` hopping windows of 5 s every 2 s (with the hop set equal to the
+  size, the hop is void and the windows tumble);
 * ``SL`` record-anchored sliding windows of 5 s, closed at both ends.
 
 Sums are 64-bit, so no reading can wrap around.
@@ -79,7 +79,7 @@ def hopping_metric_sum(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hopping_metric_sum_as_written(spark: SparkSession, folder: str) -> DataFrame:
-    """The hopping mode as the original app ran it: the hop is lost, so it tumbles."""
+    """The hopping mode run with its hop lost: windows tumble every 5 s."""
     return windowed_sum(metric_readings(spark, folder), "HP", hop_ms=WINDOW_MS)
 
 
