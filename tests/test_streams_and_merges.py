@@ -86,7 +86,11 @@ CASES = {
                                       {"metrics_one": BINARY_LOG, "metrics_two": BINARY_LOG},
                                       "asof"),
     "windowed_sum_stream": (jobs.windowed_sum_stream, windowed.tumbling_metric_sum,
-                            {"metric_events": BINARY_LOG}, "late"),
+                            {"metric_events": BINARY_LOG}, "TM"),
+    "windowed_sum_stream_hopping": (jobs.windowed_sum_stream, windowed.hopping_quantity_sum,
+                                    {"quantity_events": BINARY_LOG}, "HP"),
+    "windowed_sum_stream_sliding": (jobs.windowed_sum_stream, windowed.sliding_metric_sum,
+                                    {"metric_events": BINARY_LOG}, "SL"),
 }
 
 
@@ -97,9 +101,12 @@ def test_stream_in_slices_ends_like_batch(name, spark, sf_dir, scratch):
         def job(s, folder, calls=[0]):
             calls[0] += 1
             return stream_job(s, folder, flush=calls[0] > 1)
-    elif mode == "late":
+    elif mode in ("TM", "HP", "SL"):
+        # A grace longer than the latest arrival in the tables keeps every record.
+        encoding = "json" if "quantity_events" in tables else "int"
+
         def job(s, folder):
-            return stream_job(s, folder, "TM", "int", grace="3 hours")
+            return stream_job(s, folder, mode, encoding, grace="3 hours")
     else:
         job = stream_job
     got_df = run_in_two_steps(spark, sf_dir, scratch, tables, job)
