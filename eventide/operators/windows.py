@@ -238,3 +238,71 @@ def windowed_reduce(df: DataFrame, reducer: Callable[[Column, Column], Column] |
         "key", _ts(F.col("window_start_ms")).alias("window_start"),
         _ts(F.col("window_start_ms") + size_ms).alias("window_end"),
         fold(F.col("items")).alias(name))
+
+
+def sliding_window_pairs(df: DataFrame, size_ms: int, key: str = "key", ts: str = "ts",
+                         value: str = "value") -> DataFrame:
+    """Every (sliding window, record it holds), with the window's defining ends.
+
+    Windows are the record-anchored ones of :func:`sliding_sum`.  Pairs are
+    found by an equi-join on ``(key, time bucket)``: buckets are ``size + 1``
+    wide and each window looks in the two buckets its range can touch, so no
+    pair outside the window is ever formed.  Columns: ``key, end_ms,
+    t_ms, seq, partition, value``.
+    """
+    width = size_ms + 1
+    recs = df.select(F.col(key).alias("key"), _millis(ts).alias("t_ms"), "seq", "partition",
+                     F.col(value).cast("bigint").alias("value"))
+    ends = (recs.select("key", F.explode(F.array(F.col("t_ms"),
+                                                 F.col("t_ms") + F.lit(width))).alias("end_ms"))
+                .distinct())
+    probe = ends.withColumn("bucket", F.explode(F.sequence(
+        F.floor((F.col("end_ms") - F.lit(size_ms)) / F.lit(width)).cast("bigint"),
+        F.floor(F.col("end_ms") / F.lit(width)).cast("bigint"))))
+    held = recs.withColumn("bucket", F.floor(F.col("t_ms") / F.lit(width)).cast("bigint"))
+    pairs = probe.join(held, ["key", "bucket"]).where(
+        (F.col("t_ms") >= F.col("end_ms") - F.lit(size_ms)) & (F.col("t_ms") <= F.col("end_ms")))
+    return pairs.drop("bucket")
+
+
+def sliding_changelog(df: DataFrame, size_ms: int, key: str = "key", ts: str = "ts",
+                      value: str = "value") -> DataFrame:
+    """After each record, every sliding window it updates or brings into being.
+
+    Records of a key arrive in offset order.  A window exists once it is
+    defined by records that have arrived: ``[t - size, t]`` from the record
+    at ``t``, and ``[t + 1, t + size + 1]`` once both the record at ``t`` and
+    a record inside that range have arrived.  After each record the job
+    emits the windows that hold it and the windows its arrival creates, each
+    with the sum of the arrived records it holds.  The last row of each
+    window carries the total of :func:`sliding_sum`.
+
+    Built from the window/record pairs: a running sum per window in offset
+    order, kept from the window's first offset on, plus one row for a window
+    that a record outside it brings into being.
+    """
+    pairs = sliding_window_pairs(df, size_ms, key, ts, value)
+    windows = pairs.groupBy("key", "end_ms").agg(F.min("seq").alias("first_seq"))
+    recs = df.select(F.col(key).alias("key"), _millis(ts).alias("t_ms"), "seq")
+    left = recs.select("key", F.col("t_ms").alias("end_ms"), F.col("seq").alias("born"))
+    right = (recs.select("key", (F.col("t_ms") + F.lit(size_ms + 1)).alias("end_ms"),
+                         F.col("seq").alias("anchor"))
+                 .join(windows, ["key", "end_ms"])
+                 .select("key", "end_ms", F.greatest("anchor", "first_seq").alias("born")))
+    births = left.unionByName(right).groupBy("key", "end_ms").agg(F.min("born").alias("born"))
+    w = (Window.partitionBy("key", "end_ms").orderBy("seq")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    running_pairs = pairs.withColumn("running_total", F.sum("value").over(w)) \
+        .join(births, ["key", "end_ms"])
+    updates = running_pairs.where(F.col("seq") >= F.col("born")).select(
+        "key", "end_ms", "partition", "seq", "running_total")
+    # A window brought into being by a record outside it: one row at that record.
+    before = running_pairs.where(F.col("seq") <= F.col("born")).groupBy("key", "end_ms", "born") \
+        .agg(F.max_by("running_total", "seq").alias("running_total"),
+             F.max(F.when(F.col("seq") == F.col("born"), 1)).alias("holds_birth"),
+             F.first("partition").alias("partition"))
+    created = before.where(F.col("holds_birth").isNull()).select(
+        "key", "end_ms", "partition", F.col("born").alias("seq"), "running_total")
+    return updates.unionByName(created).select(
+        "key", _ts(F.col("end_ms") - size_ms).alias("window_start"),
+        _ts(F.col("end_ms")).alias("window_end"), "partition", "seq", "running_total")

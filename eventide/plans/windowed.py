@@ -120,6 +120,11 @@ def hopping_sum_changelog(spark: SparkSession, folder: str) -> DataFrame:
     return windows.window_changelog(metric_readings(spark, folder), WINDOW_MS, HOP_MS)
 
 
+def sliding_sum_changelog(spark: SparkSession, folder: str) -> DataFrame:
+    """After each reading, every sliding window it updates or brings into being."""
+    return windows.sliding_changelog(metric_readings(spark, folder), WINDOW_MS)
+
+
 # Late data ------------------------------------------------------------------
 
 def tumbling_sum_late_aware(spark: SparkSession, folder: str) -> DataFrame:
@@ -313,3 +318,31 @@ SELECT key, product, quantity, epoch_us(ts) // 1000 AS payload_timestamp, ts AS
 FROM ({DECODED_QUANTITIES_SQL}) d
 WHERE quantity IS NOT NULL
 """
+
+# Windows exist from their birth: the first offset at which their defining
+# records have arrived; a reading emits each window holding it from then on,
+# and the birth reading emits the window it creates.
+SLIDING_SUM_CHANGELOG_SQL = f"""
+WITH r AS (SELECT * FROM ({METRIC_READINGS_SQL}) x),
+ends AS (SELECT DISTINCT key, t AS e FROM r
+         UNION SELECT DISTINCT key, t + {WINDOW_MS} + 1 AS e FROM r),
+pairs AS (SELECT ends.key, e, r.seq, r.value FROM ends
+          JOIN r ON r.key = ends.key AND r.t BETWEEN e - {WINDOW_MS} AND e),
+first_in AS (SELECT key, e, min(seq) AS first_seq FROM pairs GROUP BY key, e),
+born AS (
+  SELECT key, e, min(b) AS born FROM (
+    SELECT key, t AS e, seq AS b FROM r
+    UNION ALL
+    SELECT r.key, r.t + {WINDOW_MS} + 1 AS e, greatest(r.seq, f.first_seq) AS b
+    FROM r JOIN first_in f ON f.key = r.key AND f.e = r.t + {WINDOW_MS} + 1
+  ) d GROUP BY key, e),
+emit AS (
+  SELECT b.key, b.e, x.partition, x.seq FROM born b
+  JOIN r x ON x.key = b.key AND x.seq >= b.born
+          AND (x.t BETWEEN b.e - {WINDOW_MS} AND b.e OR x.seq = b.born)
+)
+SELECT emit.key, epoch_ms(emit.e - {WINDOW_MS}) AS window_start, epoch_ms(emit.e) AS window_end,
+       emit.partition, emit.seq, sum(p.value)::BIGINT AS running_total
+FROM emit JOIN pairs p ON p.key = emit.key AND p.e = emit.e AND p.seq <= emit.seq
+GROUP BY emit.key, emit.e, emit.partition, emit.seq
+"""

@@ -139,3 +139,47 @@ def test_asof_join_matches_definition(spark, seed):
         cands = [r for r in right_rows if r[0] == k and r[2] <= t]
         want[(p, s)] = max(cands, key=lambda r: (r[2], r[4]))[1] if cands else None
     assert got == want
+
+
+def keyed_log(seed: int, n: int = 160, spread: int = 300):
+    """Random readings where each key stays in one partition, as in the logs."""
+    rnd = random.Random(seed)
+    part_of = {"A": 0, "B": 1, "C": 1}
+    rows, seqs = [], {}
+    for _ in range(n):
+        key = rnd.choice("AAAABC")
+        part = part_of[key]
+        seqs[part] = seqs.get(part, 0) + rnd.choice([1, 2, 3])
+        rows.append((key, rnd.randint(-2, 9), rnd.randrange(spread), part, seqs[part]))
+    return rows
+
+
+def brute_changelog(rows, size):
+    out = Counter()
+    for key in {r[0] for r in rows}:
+        recs = sorted((r for r in rows if r[0] == key), key=lambda r: r[4])
+        arrived, existing = [], set()
+        for r in recs:
+            arrived.append(r)
+            ends = {x[2] for x in arrived} | {
+                x[2] + size + 1 for x in arrived
+                if any(x[2] < y[2] <= x[2] + size + 1 for y in arrived)}
+            emitted = {e for e in ends if e - size <= r[2] <= e} | (ends - existing)
+            existing = ends
+            for e in emitted:
+                total = sum(y[1] for y in arrived if e - size <= y[2] <= e)
+                out[(key, e - size, e, r[3], r[4], total)] += 1
+    return out
+
+
+@pytest.mark.parametrize("seed", [12, 13])
+def test_sliding_changelog_matches_arrivals(spark, seed):
+    rows = keyed_log(seed)
+    got = Counter((r.key, int(r.window_start.timestamp() * 1000),
+                   int(r.window_end.timestamp() * 1000), r.partition, r.seq, r.running_total)
+                  for r in windows.sliding_changelog(to_df(spark, rows), SIZE).collect())
+    assert got == brute_changelog(rows, SIZE)
+    last = {}
+    for k, s, e, p, q, total in sorted(got, key=lambda x: x[4]):
+        last[(k, s, e)] = total
+    assert last == brute_sliding(rows, SIZE)
