@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.aggregates import count_per_key
 from eventide.operators.scans import SUM, Measure, running, time_block
+from eventide.operators.taps import tap
 from eventide.operators.transforms import allow_list, lower_key_value
 from eventide.plans.inputs import FLAVOR_CHOICES, text_log
 from eventide.session import job_folder
@@ -77,6 +78,21 @@ def tap_counts(log: DataFrame) -> DataFrame:
         F.count(F.when(valid & F.col("key").isNotNull(), 1)).alias("records_counted"))
 
 
+def tapped_choice_counts(log: DataFrame) -> tuple[DataFrame, Observation, Observation]:
+    """Choice counts with two taps: records entering and records valid.
+
+    The taps report ``records_in`` and ``records_valid``/``records_counted``
+    once the counts have been computed, from the same pass; the counts are
+    exactly those of :func:`choice_counts`.
+    """
+    records, entered = tap(distinct_records(log), "flavor_records_in",
+                           records_in=F.count(F.lit(1)))
+    valid, passed = tap(valid_choices(records), "flavor_records_valid",
+                        records_valid=F.count(F.lit(1)),
+                        records_counted=F.count("user"))
+    return choice_counts(valid), entered, passed
+
+
 def tap_flavor_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Records in, valid and counted for the flavor job, as one row."""
     return tap_counts(text_log(spark, folder, FLAVOR_CHOICES))

@@ -188,3 +188,16 @@ def test_int32_wire_values(spark):
     assert hexes[-2147483648] == "80000000" and hexes[2147483647] == "7FFFFFFF"
     assert hexes[None] is None
     assert all(r.back == r.m for r in out)
+
+
+def test_taps_report_without_changing_the_job(spark, sf_dir):
+    from eventide.plans.inputs import FLAVOR_CHOICES, text_log
+
+    log = text_log(spark, sf_dir, FLAVOR_CHOICES)
+    counts, entered, passed = flavors.tapped_choice_counts(log)
+    tapped = sorted(tuple(r) for r in counts.collect())
+    assert tapped == sorted(tuple(r) for r in flavors.flavor_choice_counts(spark, sf_dir).collect())
+    report = flavors.tap_flavor_counts(spark, sf_dir).first()
+    assert entered.get["records_in"] == report.records_in
+    assert passed.get["records_valid"] == report.records_valid
+    assert passed.get["records_counted"] == report.records_counted

@@ -148,3 +148,19 @@ def test_unknown_modes_fail_before_reading(spark):
         windowed.windowed_sum_by_mode(spark, "/nonexistent", "TM", "csv")
     with pytest.raises(ValueError):
         metrics.metrics_join(spark, "/nonexistent", "FULL")
+
+
+def test_ingest_writes_each_record_once_across_runs(spark, sf_dir, scratch):
+    from eventide.plans.flavors import ingest_flavor_choices
+
+    parts = slices(spark, sf_dir, "flavor_choices", TEXT_LOG)
+    deliver(parts, scratch, "flavor_choices", 2)
+    first = ingest_flavor_choices(spark, scratch).count()
+    again = ingest_flavor_choices(spark, scratch).count()
+    assert first == again
+    deliver(parts, scratch, "flavor_choices", 3)
+    table = ingest_flavor_choices(spark, scratch)
+    source = read_log(spark, sf_dir, "flavor_choices", TEXT_LOG)
+    cols = ["key", "value", "ts", "partition", "seq"]
+    assert table.count() == table.select("partition", "seq").distinct().count()
+    assert_same_rows(spark_rows(table, cols), spark_rows(source.distinct(), cols), "ingest")
