@@ -69,7 +69,8 @@ def _right_first() -> list[Column]:
     return [F.col("ts"), F.when(F.col("side") == 2, 0).otherwise(1), F.col("seq")]
 
 
-def asof_left_join(left: DataFrame, right: DataFrame, bucket_ms: int = 60_000) -> DataFrame:
+def asof_left_join(left: DataFrame, right: DataFrame, bucket_ms: int = 60_000,
+                   distinct_rows: bool = False) -> DataFrame:
     """Each left record with the right table's value as of its time.
 
     The right side is a table: its value at time ``t`` is the value of the
@@ -81,12 +82,14 @@ def asof_left_join(left: DataFrame, right: DataFrame, bucket_ms: int = 60_000) -
     Both sides are merged into one time-ordered log per key and the latest
     right value is carried forward by the two-level scan, split into time
     buckets of ``bucket_ms``: no key is sorted whole in one task and no
-    pairs are formed.
+    pairs are formed.  With ``distinct_rows`` the sides may hold repeated
+    records, which the scan drops within its own shuffle.
     """
     both = _sides(left, right).where(F.col("key").isNotNull())
     latest_right = F.when(F.col("side") == 2, F.struct(F.col("value").alias("v")))
     scanned = running(both, ["key"], _right_first(), {"right_now": Measure(LAST, latest_right)},
-                      block=time_block(F.unix_millis("ts"), bucket_ms))
+                      block=time_block(F.unix_millis("ts"), bucket_ms),
+                      distinct_rows=distinct_rows)
     out = scanned.where(F.col("side") == 1).select(
         "key", "partition", "seq", "ts", F.col("value").alias("metric_one"),
         F.col("right_now.v").alias("metric_two"))
@@ -116,14 +119,15 @@ def table_outer_join(left: DataFrame, right: DataFrame) -> DataFrame:
     return present.withColumn("text", pair_text("metric_one", "metric_two"))
 
 
-def table_outer_changelog(left: DataFrame, right: DataFrame,
-                          bucket_ms: int = 60_000) -> DataFrame:
+def table_outer_changelog(left: DataFrame, right: DataFrame, bucket_ms: int = 60_000,
+                          distinct_rows: bool = False) -> DataFrame:
     """After every update of either table, the key's current pair of values.
 
     Updates of a key are ordered by ``ts``, then right before left on equal
     time, then ``seq``.  A row with both values null is a delete and still
     appears.  The current value of each side is carried forward by the
-    two-level scan over time buckets.
+    two-level scan over time buckets; with ``distinct_rows`` the sides may
+    hold repeated records, which the scan drops within its own shuffle.
     """
     both = _sides(left, right).where(F.col("key").isNotNull())
 
@@ -133,7 +137,8 @@ def table_outer_changelog(left: DataFrame, right: DataFrame,
     scanned = running(both, ["key"], _right_first(),
                       {"now_one": Measure(LAST, side_value(1)),
                        "now_two": Measure(LAST, side_value(2))},
-                      block=time_block(F.unix_millis("ts"), bucket_ms))
+                      block=time_block(F.unix_millis("ts"), bucket_ms),
+                      distinct_rows=distinct_rows)
     return scanned.select("key", "side", "partition", "seq", "ts",
                           F.col("now_one.v").alias("metric_one"),
                           F.col("now_two.v").alias("metric_two"))

@@ -8,11 +8,11 @@ whole group in one task, and a hot key can hold a third of all rows.
 :func:`running` cuts each group into blocks along its order (offset ranges
 or time buckets), so the scan runs in two levels:
 
-1. one small row per (group, block) with the block's total, then an
-   exclusive running total over the blocks of a group (a group has few
-   blocks, so this window is cheap);
-2. a running window within each (group, block), combined with the carry
-   from the earlier blocks.
+1. a running window within each (group, block);
+2. one small row per (group, block) with the block's total (the running
+   value at its last row), then an exclusive running total over the blocks
+   of a group (a group has few blocks, so this window is cheap), joined
+   back to combine with the first level.
 
 Rows are shuffled once, by (group, block); block sizes bound the work of
 each task.  The combine step must be associative: sums and counts add,
@@ -49,25 +49,41 @@ def _order_cols(order: list[str | Column]) -> list[Column]:
 
 
 def running(df: DataFrame, group: list[str], order: list[str | Column],
-            measures: dict[str, Measure], block: Column | None = None) -> DataFrame:
+            measures: dict[str, Measure], block: Column | None = None,
+            distinct_rows: bool = False) -> DataFrame:
     """Add one running aggregate column per measure, inclusive of the row.
 
     ``order`` must be a total order within a group.  ``block`` is a column
     that is monotone in ``order`` within a group (an offset range or a time
     bucket); without it the scan is a single window per group, which suits
     groups known to be small.  Group columns must not be null.
+
+    With ``distinct_rows``, repeated rows of ``df`` are dropped as part of
+    the scan: rows are hashed by (group, block), which sends the copies of a
+    row to the same task, and made distinct there.  The input then needs no
+    shuffle of its own to drop repeats, and both levels of the scan share
+    the one exchange.
     """
     order_cols = _order_cols(order)
     inclusive = Window.unboundedPreceding, Window.currentRow
     if block is None:
+        if distinct_rows:
+            df = df.repartition(*group).distinct()
         w = Window.partitionBy(*group).orderBy(*order_cols).rowsBetween(*inclusive)
         return df.withColumns({name: _within(m, w) for name, m in measures.items()})
 
     blk = "_scan_block"
     rows = df.withColumn(blk, block)
     keys = [*group, blk]
-    totals = rows.groupBy(*keys).agg(
-        *[_block_total(m, order_cols).alias(name) for name, m in measures.items()])
+    if distinct_rows:
+        rows = rows.repartition(*keys).distinct()
+    w = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(*inclusive)
+    scanned = rows.withColumns({name: _within(m, w) for name, m in measures.items()})
+    # A block's total is the running value at its last row, so both levels
+    # read the same shuffled rows and Spark runs that exchange once.
+    last_row = F.struct(*order_cols)
+    totals = scanned.groupBy(*keys).agg(
+        *[F.max_by(F.col(name), last_row).alias(name) for name in measures])
     before = (Window.partitionBy(*group).orderBy(blk)
               .rowsBetween(Window.unboundedPreceding, -1))
     carry_keys = [f"_carry_key_{i}" for i in range(len(keys))]
@@ -75,9 +91,9 @@ def running(df: DataFrame, group: list[str], order: list[str | Column],
         *[F.col(k).alias(c) for k, c in zip(keys, carry_keys)],
         *[_carry(F.col(name), m.kind, before).alias(f"_carry_{name}")
           for name, m in measures.items()])
-    w = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(*inclusive)
-    scanned = rows.withColumns({name: _within(m, w) for name, m in measures.items()})
-    on = [scanned[k] == carries[c] for k, c in zip(keys, carry_keys)]
+    # Null-safe equality infers no extra filter on one side, which keeps the
+    # two uses of the shuffled rows identical, so the exchange is reused.
+    on = [scanned[k].eqNullSafe(carries[c]) for k, c in zip(keys, carry_keys)]
     joined = scanned.join(carries, on=on, how="inner").drop(*carry_keys)
     return joined.withColumns({
         name: _combine(F.col(f"_carry_{name}"), F.col(name), m.kind)
@@ -95,16 +111,6 @@ def _within(m: Measure, w: Window) -> Column:
     raise ValueError(f"unknown scan kind {m.kind!r}")
 
 
-def _block_total(m: Measure, order_cols: list[Column]) -> Column:
-    if m.kind == SUM:
-        return F.sum(m.expr)
-    if m.kind == MAX:
-        return F.max(m.expr)
-    if m.kind == LAST:
-        return F.max_by(m.expr, F.when(m.expr.isNotNull(), F.struct(*order_cols)))
-    raise ValueError(f"unknown scan kind {m.kind!r}")
-
-
 def _carry(total: Column, kind: str, before: Window) -> Column:
     if kind == SUM:
         return F.sum(total).over(before)

@@ -74,22 +74,28 @@ def with_windows(df: DataFrame, size_ms: int, hop_ms: int | None = None,
 
 
 def with_stream_time(df: DataFrame, partition: str = "partition", seq: str = "seq",
-                     ts: str = "ts", block_width: int = 1 << 16) -> DataFrame:
-    """Add ``stream_time``: the largest ``ts`` of the partition up to this offset."""
+                     ts: str = "ts", block_width: int = 1 << 16,
+                     distinct_rows: bool = False) -> DataFrame:
+    """Add ``stream_time``: the largest ``ts`` of the partition up to this offset.
+
+    With ``distinct_rows``, repeated records are dropped within the scan's
+    shuffle instead of in one of their own.
+    """
     return running(df, [partition], [seq], {"stream_time": Measure(MAX, F.col(ts))},
-                   block=offset_block(seq, block_width))
+                   block=offset_block(seq, block_width), distinct_rows=distinct_rows)
 
 
 def late_aware_window_sum(df: DataFrame, size_ms: int, hop_ms: int | None = None,
                           grace_ms: int = 0, key: str = "key", value: str = "value",
-                          ts: str = "ts", block_width: int = 1 << 16) -> DataFrame:
+                          ts: str = "ts", block_width: int = 1 << 16,
+                          distinct_rows: bool = False) -> DataFrame:
     """Tumbling or hopping 64-bit sums that leave late records out.
 
     A record is left out of each window that had closed (``window_end <=
     stream_time - grace``) when it arrived, and counted in its other windows.
     ``df`` must hold only the records that advance stream time.
     """
-    timed = with_stream_time(df, ts=ts, block_width=block_width)
+    timed = with_stream_time(df, ts=ts, block_width=block_width, distinct_rows=distinct_rows)
     pairs = with_windows(timed, size_ms, hop_ms, ts)
     end = F.col("window_start_ms") + F.lit(size_ms)
     counted = pairs.where(end > _millis("stream_time") - F.lit(grace_ms))
@@ -101,9 +107,10 @@ def late_aware_window_sum(df: DataFrame, size_ms: int, hop_ms: int | None = None
 
 
 def late_records(df: DataFrame, size_ms: int, grace_ms: int = 0, key: str = "key",
-                 ts: str = "ts", block_width: int = 1 << 16) -> DataFrame:
+                 ts: str = "ts", block_width: int = 1 << 16,
+                 distinct_rows: bool = False) -> DataFrame:
     """Records left out of their tumbling window, with the stream time that closed it."""
-    timed = with_stream_time(df, ts=ts, block_width=block_width)
+    timed = with_stream_time(df, ts=ts, block_width=block_width, distinct_rows=distinct_rows)
     t = _millis(ts)
     start = t - F.pmod(t, F.lit(size_ms))
     end = start + F.lit(size_ms)
@@ -116,7 +123,7 @@ def late_records(df: DataFrame, size_ms: int, grace_ms: int = 0, key: str = "key
 
 def window_changelog(df: DataFrame, size_ms: int, hop_ms: int | None = None,
                      key: str = "key", value: str = "value", ts: str = "ts",
-                     block_width: int | None = None) -> DataFrame:
+                     block_width: int | None = None, distinct_rows: bool = False) -> DataFrame:
     """After each record, the running sum of every window that holds it.
 
     One row per (record, window), ordered within a key and window by offset.
@@ -126,7 +133,8 @@ def window_changelog(df: DataFrame, size_ms: int, hop_ms: int | None = None,
     pairs = with_windows(df, size_ms, hop_ms, ts)
     block = offset_block("seq", block_width) if block_width else None
     out = running(pairs, [key, "window_start_ms"], ["seq"],
-                  {"running_total": Measure(SUM, F.col(value).cast("bigint"))}, block)
+                  {"running_total": Measure(SUM, F.col(value).cast("bigint"))}, block,
+                  distinct_rows=distinct_rows)
     return out.select(F.col(key).alias("key"),
                       _ts(F.col("window_start_ms")).alias("window_start"),
                       _ts(F.col("window_start_ms") + size_ms).alias("window_end"),
@@ -135,7 +143,7 @@ def window_changelog(df: DataFrame, size_ms: int, hop_ms: int | None = None,
 
 def sliding_sum(df: DataFrame, size_ms: int, key: str = "key", value: str = "value",
                 ts: str = "ts", bucket_ms: int = 60_000, grace_ms: int | None = None,
-                block_width: int = 1 << 16) -> DataFrame:
+                block_width: int = 1 << 16, distinct_rows: bool = False) -> DataFrame:
     """64-bit sums over record-anchored sliding windows, closed at both ends.
 
     A record at ``t`` defines ``[t - size, t]``, and ``[t + 1, t + size + 1]``
@@ -150,7 +158,8 @@ def sliding_sum(df: DataFrame, size_ms: int, key: str = "key", value: str = "val
 
     With ``grace_ms`` set, records are timed against their partition's
     stream time: a record counts only in windows with ``end > stream_time -
-    grace`` and defines only windows that are still open.
+    grace`` and defines only windows that are still open; ``distinct_rows``
+    then lets the stream-time scan drop repeated records.
     """
     width = max(bucket_ms, size_ms + 1)
     t = _millis(ts)
@@ -161,7 +170,8 @@ def sliding_sum(df: DataFrame, size_ms: int, key: str = "key", value: str = "val
         left_open = F.lit(True)
         right_open = F.lit(True)
     else:
-        src = with_stream_time(df, ts=ts, block_width=block_width)
+        src = with_stream_time(df, ts=ts, block_width=block_width,
+                               distinct_rows=distinct_rows)
         close = _millis("stream_time") - F.lit(grace_ms)
         entry = F.greatest(t, close + 1)
         left_open = t > close

@@ -24,13 +24,17 @@ from eventide.sources.logs import TEXT_LOG, distinct_records, ingest_log
 FLAVORS = ("caramel", "hazelnut", "mocha", "peppermint")
 
 
-def valid_choices(log: DataFrame) -> DataFrame:
-    """``flavor, user, ts, partition, seq`` for each valid choice, once per record."""
+def valid_choices(log: DataFrame, distinct: bool = True) -> DataFrame:
+    """``flavor, user, ts, partition, seq`` for each valid choice, once per record.
+
+    With ``distinct`` false, repeated records are left for a later shuffle
+    to drop.
+    """
     lowered = lower_key_value(log)
     valid = allow_list(lowered, "value", FLAVORS)
     rekeyed = valid.select(F.col("value").alias("flavor"), F.col("key").alias("user"),
                            "ts", "partition", "seq")
-    return distinct_records(rekeyed)
+    return distinct_records(rekeyed) if distinct else rekeyed
 
 
 def choice_counts(choices: DataFrame) -> DataFrame:
@@ -38,12 +42,13 @@ def choice_counts(choices: DataFrame) -> DataFrame:
     return count_per_key(choices.where(F.col("user").isNotNull()), "flavor", "choices")
 
 
-def choice_changelog(choices: DataFrame, bucket_ms: int = 1_000) -> DataFrame:
+def choice_changelog(choices: DataFrame, bucket_ms: int = 1_000,
+                     distinct_rows: bool = False) -> DataFrame:
     """The running count of a flavor after each counted choice, in (ts, partition, seq) order."""
     counted = choices.where(F.col("user").isNotNull())
     return running(counted, ["flavor"], ["ts", "partition", "seq"],
                    {"running_choices": Measure(SUM, F.lit(1).cast("bigint"))},
-                   block=time_block(F.unix_millis("ts"), bucket_ms))
+                   block=time_block(F.unix_millis("ts"), bucket_ms), distinct_rows=distinct_rows)
 
 
 def flavor_valid_choices(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,7 +63,8 @@ def flavor_choice_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def choice_count_changelog(spark: SparkSession, folder: str) -> DataFrame:
     """The choice-count table as a changelog: one row per counted choice."""
-    return choice_changelog(flavor_valid_choices(spark, folder)).select(
+    choices = valid_choices(text_log(spark, folder, FLAVOR_CHOICES), distinct=False)
+    return choice_changelog(choices, distinct_rows=True).select(
         "flavor", "user", "ts", "partition", "seq", "running_choices")
 
 

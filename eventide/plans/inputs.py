@@ -52,24 +52,33 @@ def metric_quarantine(raw: DataFrame) -> DataFrame:
                                        F.octet_length("value").alias("length")))
 
 
-def metric_readings(spark: SparkSession, folder: str, table: str = METRIC_EVENTS) -> DataFrame:
+def metric_readings(spark: SparkSession, folder: str, table: str = METRIC_EVENTS,
+                    distinct: bool = True) -> DataFrame:
     """Decoded readings that windows count: key and metric present, each record once.
 
     Columns ``key, value, ts, partition, seq`` with the metric as ``value``.
+    With ``distinct`` false, repeated records are left for an operator that
+    drops them within its own shuffle.
     """
     decoded = decode_metrics(binary_log(spark, folder, table))
     kept = decoded.where(F.col("key").isNotNull() & F.col("metric").isNotNull())
-    return distinct_records(kept.withColumnRenamed("metric", "value"))
+    kept = kept.withColumnRenamed("metric", "value")
+    return distinct_records(kept) if distinct else kept
 
 
 def metric_side(spark: SparkSession, folder: str, table: str,
-                keep_null_values: bool) -> DataFrame:
-    """One metric topic as ``key, value, ts, partition, seq``; null keys dropped."""
+                keep_null_values: bool, distinct: bool = True) -> DataFrame:
+    """One metric topic as ``key, value, ts, partition, seq``; null keys dropped.
+
+    With ``distinct`` false, repeated records are left for an operator that
+    drops them within its own shuffle.
+    """
     decoded = decode_metrics(binary_log(spark, folder, table))
     kept = decoded.where(F.col("key").isNotNull())
     if not keep_null_values:
         kept = kept.where(F.col("metric").isNotNull())
-    return distinct_records(kept.withColumnRenamed("metric", "value"))
+    kept = kept.withColumnRenamed("metric", "value")
+    return distinct_records(kept) if distinct else kept
 
 
 # JSON logs ----------------------------------------------------------------
@@ -119,15 +128,15 @@ def quantity_quarantine(raw: DataFrame) -> DataFrame:
                                        F.col("value").cast("string").alias("raw")))
 
 
-def quantity_readings(spark: SparkSession, folder: str) -> DataFrame:
+def quantity_readings(spark: SparkSession, folder: str, distinct: bool = True) -> DataFrame:
     """Quantities that windows count, as ``key, value, ts, partition, seq``.
 
     Records with a null key or a null (or literal-null) payload are skipped.
     The payload's own time is ignored: events are timed by record time.
     """
     q = quantities(spark, folder).where(F.col("key").isNotNull() & F.col("quantity").isNotNull())
-    return distinct_records(q.select("key", F.col("quantity").alias("value"), "ts",
-                                     "partition", "seq"))
+    q = q.select("key", F.col("quantity").alias("value"), "ts", "partition", "seq")
+    return distinct_records(q) if distinct else q
 
 
 # Reference SQL (DuckDB): the decoded logs, stated with DuckDB's own JSON and

@@ -29,9 +29,9 @@ def metrics_interval_join(spark: SparkSession, folder: str) -> DataFrame:
 
 def metrics_asof_left_join(spark: SparkSession, folder: str) -> DataFrame:
     """Each side-1 reading with the side-2 table's value as of its time."""
-    one = metric_side(spark, folder, METRICS_ONE, keep_null_values=False)
-    two = metric_side(spark, folder, METRICS_TWO, keep_null_values=True)
-    return joins.asof_left_join(one, two)
+    one = metric_side(spark, folder, METRICS_ONE, keep_null_values=False, distinct=False)
+    two = metric_side(spark, folder, METRICS_TWO, keep_null_values=True, distinct=False)
+    return joins.asof_left_join(one, two, distinct_rows=True)
 
 
 def metrics_table_outer_join(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,9 +43,9 @@ def metrics_table_outer_join(spark: SparkSession, folder: str) -> DataFrame:
 
 def metrics_outer_join_changelog(spark: SparkSession, folder: str) -> DataFrame:
     """The outer table join as a changelog: one row per update of either side."""
-    one = metric_side(spark, folder, METRICS_ONE, keep_null_values=True)
-    two = metric_side(spark, folder, METRICS_TWO, keep_null_values=True)
-    return joins.table_outer_changelog(one, two)
+    one = metric_side(spark, folder, METRICS_ONE, keep_null_values=True, distinct=False)
+    two = metric_side(spark, folder, METRICS_TWO, keep_null_values=True, distinct=False)
+    return joins.table_outer_changelog(one, two, distinct_rows=True)
 
 
 def metrics_join(spark: SparkSession, folder: str, mode: str) -> DataFrame:

@@ -24,12 +24,16 @@ from eventide.sources.logs import TEXT_LOG, distinct_records, ingest_log
 LANGUAGES = ("Go", "Java", "Python")
 
 
-def valid_votes(log: DataFrame) -> DataFrame:
-    """``language, user, ts, partition, seq`` for each valid vote, once per record."""
+def valid_votes(log: DataFrame, distinct: bool = True) -> DataFrame:
+    """``language, user, ts, partition, seq`` for each valid vote, once per record.
+
+    With ``distinct`` false, repeated records are left for a later shuffle
+    to drop.
+    """
     valid = allow_list(log, "value", LANGUAGES)
     rekeyed = valid.select(F.lower("value").alias("language"), F.lower("key").alias("user"),
                            "ts", "partition", "seq")
-    return distinct_records(rekeyed)
+    return distinct_records(rekeyed) if distinct else rekeyed
 
 
 def vote_counts(votes: DataFrame) -> DataFrame:
@@ -38,7 +42,8 @@ def vote_counts(votes: DataFrame) -> DataFrame:
     return count_per_key(counted, "language", "votes")
 
 
-def vote_changelog(votes: DataFrame, bucket_ms: int = 1_000) -> DataFrame:
+def vote_changelog(votes: DataFrame, bucket_ms: int = 1_000,
+                   distinct_rows: bool = False) -> DataFrame:
     """The running count of a language after each counted vote.
 
     After the re-key a language's votes come from every source partition, so
@@ -48,7 +53,7 @@ def vote_changelog(votes: DataFrame, bucket_ms: int = 1_000) -> DataFrame:
     counted = votes.where(F.col("user").isNotNull())
     return running(counted, ["language"], ["ts", "partition", "seq"],
                    {"running_votes": Measure(SUM, F.lit(1).cast("bigint"))},
-                   block=time_block(F.unix_millis("ts"), bucket_ms))
+                   block=time_block(F.unix_millis("ts"), bucket_ms), distinct_rows=distinct_rows)
 
 
 def survey_valid_votes(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,7 +68,8 @@ def survey_vote_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def vote_count_changelog(spark: SparkSession, folder: str) -> DataFrame:
     """The vote-count table as a changelog: one row per counted vote."""
-    return vote_changelog(survey_valid_votes(spark, folder)).select(
+    votes = valid_votes(text_log(spark, folder, SURVEY_VOTES), distinct=False)
+    return vote_changelog(votes, distinct_rows=True).select(
         "language", "user", "ts", "partition", "seq", "running_votes")
 
 

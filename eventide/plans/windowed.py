@@ -112,12 +112,14 @@ def windowed_sum_entry(spark: SparkSession, folder: str) -> DataFrame:
 
 def tumbling_sum_changelog(spark: SparkSession, folder: str) -> DataFrame:
     """After each reading, its tumbling window's running sum."""
-    return windows.window_changelog(metric_readings(spark, folder), WINDOW_MS)
+    return windows.window_changelog(metric_readings(spark, folder, distinct=False), WINDOW_MS,
+                                    distinct_rows=True)
 
 
 def hopping_sum_changelog(spark: SparkSession, folder: str) -> DataFrame:
     """After each reading, the running sum of each hopping window holding it."""
-    return windows.window_changelog(metric_readings(spark, folder), WINDOW_MS, HOP_MS)
+    return windows.window_changelog(metric_readings(spark, folder, distinct=False), WINDOW_MS,
+                                    HOP_MS, distinct_rows=True)
 
 
 def sliding_sum_changelog(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,28 +131,32 @@ def sliding_sum_changelog(spark: SparkSession, folder: str) -> DataFrame:
 
 def tumbling_sum_late_aware(spark: SparkSession, folder: str) -> DataFrame:
     """Tumbling sums that leave out records arriving after their window closed."""
-    return windows.late_aware_window_sum(metric_readings(spark, folder), WINDOW_MS)
+    return windows.late_aware_window_sum(metric_readings(spark, folder, distinct=False),
+                                         WINDOW_MS, distinct_rows=True)
 
 
 def hopping_sum_late_aware(spark: SparkSession, folder: str) -> DataFrame:
     """Hopping sums that leave a late record out of each window already closed."""
-    return windows.late_aware_window_sum(metric_readings(spark, folder), WINDOW_MS, HOP_MS)
+    return windows.late_aware_window_sum(metric_readings(spark, folder, distinct=False),
+                                         WINDOW_MS, HOP_MS, distinct_rows=True)
 
 
 def sliding_sum_late_aware(spark: SparkSession, folder: str) -> DataFrame:
     """Sliding sums with 500 ms grace that leave out late records."""
-    return windows.sliding_sum(metric_readings(spark, folder), WINDOW_MS,
-                               grace_ms=SLIDING_GRACE_MS)
+    return windows.sliding_sum(metric_readings(spark, folder, distinct=False), WINDOW_MS,
+                               grace_ms=SLIDING_GRACE_MS, distinct_rows=True)
 
 
 def late_record_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every reading left out of its tumbling window, with the stream time that closed it."""
-    return windows.late_records(metric_readings(spark, folder), WINDOW_MS)
+    return windows.late_records(metric_readings(spark, folder, distinct=False), WINDOW_MS,
+                                distinct_rows=True)
 
 
 def quantity_tumbling_late_aware(spark: SparkSession, folder: str) -> DataFrame:
     """Tumbling quantity sums that leave out late records."""
-    return windows.late_aware_window_sum(quantity_readings(spark, folder), WINDOW_MS)
+    return windows.late_aware_window_sum(quantity_readings(spark, folder, distinct=False),
+                                         WINDOW_MS, distinct_rows=True)
 
 
 # Custom reducer -------------------------------------------------------------
