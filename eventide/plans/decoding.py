@@ -126,10 +126,6 @@ def quantity_outcomes(raw: DataFrame) -> DataFrame:
                     _outcome(F.col("_ok")))
 
 
-def quantity_table(raw: DataFrame) -> DataFrame:
-    return distinct_records(decode_quantities(raw).where("_ok").select(*QUANTITY_COLUMNS))
-
-
 def decode_quantity_events(spark: SparkSession, folder: str) -> DataFrame:
     """Decode the quantity log into typed rows and a quarantine with raw text."""
     out = run_folder(spark, "decode_quantity_events", folder)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.codecs import (decode_alert, decode_int32, decode_quantity,
                                        int32_length_ok)
+from eventide.operators.transforms import drop_null_keys_and_values, project_value
 from eventide.sources.logs import BINARY_LOG, TEXT_LOG, distinct_records, read_log
 
 SURVEY_VOTES = "survey_votes"
@@ -45,13 +46,6 @@ def decode_metrics(raw: DataFrame) -> DataFrame:
                        "partition", "seq"))
 
 
-def metric_quarantine(raw: DataFrame) -> DataFrame:
-    """Records whose value is not four bytes long, once each, with the length."""
-    bad = raw.where(~int32_length_ok("value"))
-    return distinct_records(bad.select("partition", "seq",
-                                       F.octet_length("value").alias("length")))
-
-
 def metric_readings(spark: SparkSession, folder: str, table: str = METRIC_EVENTS,
                     distinct: bool = True) -> DataFrame:
     """Decoded readings that windows count: key and metric present, each record once.
@@ -61,8 +55,7 @@ def metric_readings(spark: SparkSession, folder: str, table: str = METRIC_EVENTS
     drops them within its own shuffle.
     """
     decoded = decode_metrics(binary_log(spark, folder, table))
-    kept = decoded.where(F.col("key").isNotNull() & F.col("metric").isNotNull())
-    kept = kept.withColumnRenamed("metric", "value")
+    kept = drop_null_keys_and_values(decoded.withColumnRenamed("metric", "value"))
     return distinct_records(kept) if distinct else kept
 
 
@@ -97,13 +90,6 @@ def alerts(spark: SparkSession, folder: str) -> DataFrame:
         .select(*ALERT_COLUMNS)
 
 
-def alert_quarantine(raw: DataFrame) -> DataFrame:
-    """Undecodable alert records, once each, with their raw text."""
-    bad = decode_alerts(raw).where(~F.col("_ok"))
-    return distinct_records(bad.select("partition", "seq",
-                                       F.col("value").cast("string").alias("raw")))
-
-
 QUANTITY_COLUMNS = ["key", "product", "quantity", "payload_timestamp", "ts",
                     "partition", "seq"]
 
@@ -122,20 +108,16 @@ def quantities(spark: SparkSession, folder: str) -> DataFrame:
         .select(*QUANTITY_COLUMNS)
 
 
-def quantity_quarantine(raw: DataFrame) -> DataFrame:
-    bad = decode_quantities(raw).where(~F.col("_ok"))
-    return distinct_records(bad.select("partition", "seq",
-                                       F.col("value").cast("string").alias("raw")))
-
-
 def quantity_readings(spark: SparkSession, folder: str, distinct: bool = True) -> DataFrame:
     """Quantities that windows count, as ``key, value, ts, partition, seq``.
 
     Records with a null key or a null (or literal-null) payload are skipped.
     The payload's own time is ignored: events are timed by record time.
     """
-    q = quantities(spark, folder).where(F.col("key").isNotNull() & F.col("quantity").isNotNull())
-    q = q.select("key", F.col("quantity").alias("value"), "ts", "partition", "seq")
+    q = quantities(spark, folder).select(
+        "key", F.struct("product", "quantity", "payload_timestamp").alias("value"),
+        "ts", "partition", "seq")
+    q = drop_null_keys_and_values(project_value(q, "quantity"))
     return distinct_records(q) if distinct else q
 
 

@@ -20,9 +20,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import windows
-from eventide.plans.inputs import (DECODED_QUANTITIES_SQL, METRIC_EVENTS, METRIC_READINGS_SQL,
-                                   QUANTITY_READINGS_SQL, binary_log, decode_metrics,
-                                   metric_readings, quantities, quantity_readings)
+from eventide.operators.transforms import event_time_from_record
+from eventide.plans.inputs import (DECODED_QUANTITIES_SQL, METRIC_READINGS_SQL,
+                                   QUANTITY_READINGS_SQL, metric_readings, quantities,
+                                   quantity_readings)
 from eventide.sources.logs import distinct_records
 
 # Window size, intended hop and sliding grace of the stream apps, in ms.
@@ -177,13 +178,19 @@ def windowed_custom_reduce(spark: SparkSession, folder: str,
 
 
 def stamped_quantities(spark: SparkSession, folder: str) -> DataFrame:
-    """Decoded quantity events timed by record time, the payload time overwritten."""
-    q = quantities(spark, folder).where(F.col("product").isNotNull()
-                                        | F.col("quantity").isNotNull())
-    q = distinct_records(q)
-    return q.select("key", "product", "quantity",
-                    F.unix_millis("ts").alias("payload_timestamp"),
-                    F.col("ts").alias("event_time"), "partition", "seq")
+    """Decoded quantity events timed by record time, the payload time overwritten.
+
+    Events with a null payload (a null or literal-null value) have no payload
+    to stamp and are left out.
+    """
+    q = quantities(spark, folder).select(
+        "key", F.struct("product", "quantity", "payload_timestamp").alias("value"),
+        "ts", "partition", "seq")
+    q = distinct_records(q.where(F.col("value.quantity").isNotNull()))
+    stamped = event_time_from_record(q, field="payload_timestamp")
+    return stamped.select("key", "value.product", "value.quantity",
+                          "value.payload_timestamp", F.col("ts").alias("event_time"),
+                          "partition", "seq")
 
 
 def stamp_quantity_event_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -191,9 +198,6 @@ def stamp_quantity_event_time(spark: SparkSession, folder: str) -> DataFrame:
     return stamped_quantities(spark, folder)
 
 
-def metric_events_decoded(spark: SparkSession, folder: str) -> DataFrame:
-    """All decodable integer records, once each (null keys and metrics kept)."""
-    return distinct_records(decode_metrics(binary_log(spark, folder, METRIC_EVENTS)))
 
 
 # Reference SQL (DuckDB), as tests of the jobs above.  Readings carry ``t``,
