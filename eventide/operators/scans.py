@@ -79,11 +79,12 @@ def running(df: DataFrame, group: list[str], order: list[str | Column],
         rows = rows.repartition(*keys).distinct()
     w = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(*inclusive)
     scanned = rows.withColumns({name: _within(m, w) for name, m in measures.items()})
-    # A block's total is the running value at its last row, so both levels
-    # read the same shuffled rows and Spark runs that exchange once.
-    last_row = F.struct(*order_cols)
+    # Block totals are read from the scanned rows (for LAST, the running value
+    # at the block's last row), so both levels read the same shuffled rows
+    # and Spark runs that exchange once.
+    last_row = order_cols[0] if len(order_cols) == 1 else F.struct(*order_cols)
     totals = scanned.groupBy(*keys).agg(
-        *[F.max_by(F.col(name), last_row).alias(name) for name in measures])
+        *[_block_total(m, F.col(name), last_row).alias(name) for name, m in measures.items()])
     before = (Window.partitionBy(*group).orderBy(blk)
               .rowsBetween(Window.unboundedPreceding, -1))
     carry_keys = [f"_carry_key_{i}" for i in range(len(keys))]
@@ -111,6 +112,14 @@ def _within(m: Measure, w: Window) -> Column:
     raise ValueError(f"unknown scan kind {m.kind!r}")
 
 
+def _block_total(m: Measure, running_value: Column, last_row: Column) -> Column:
+    if m.kind == SUM:
+        return F.sum(m.expr)
+    if m.kind == MAX:
+        return F.max(m.expr)
+    return F.max_by(running_value, last_row)
+
+
 def _carry(total: Column, kind: str, before: Window) -> Column:
     if kind == SUM:
         return F.sum(total).over(before)

@@ -58,19 +58,24 @@ def window_sum(df: DataFrame, size_ms: int, hop_ms: int | None = None,
                               key, ts)
 
 
-def window_starts(millis: Column, size_ms: int, hop_ms: int) -> Column:
-    """Array of the starts (ms) of every window ``[k*hop, k*hop + size)`` holding the time."""
+def window_indexes(millis: Column, size_ms: int, hop_ms: int) -> Column:
+    """Array of the indexes ``k`` of every window ``[k*hop, k*hop + size)`` holding the time."""
     first = F.floor((millis - F.lit(size_ms)) / F.lit(hop_ms)) + 1
     last = F.floor(millis / F.lit(hop_ms))
-    return F.transform(F.sequence(first.cast("bigint"), last.cast("bigint")),
-                       lambda k: k * F.lit(hop_ms))
+    return F.sequence(first.cast("bigint"), last.cast("bigint"))
 
 
 def with_windows(df: DataFrame, size_ms: int, hop_ms: int | None = None,
                  ts: str = "ts") -> DataFrame:
-    """One row per (record, window holding it), with ``window_start_ms``."""
+    """One row per (record, window holding it), with ``window_start_ms``.
+
+    Built from ``sequence`` and ``explode`` without lambda functions, so the
+    projection stays in whole-stage generated code.
+    """
     hop = hop_ms or size_ms
-    return df.withColumn("window_start_ms", F.explode(window_starts(_millis(ts), size_ms, hop)))
+    k = F.explode(window_indexes(_millis(ts), size_ms, hop))
+    return df.withColumn("window_start_ms", k).withColumn(
+        "window_start_ms", F.col("window_start_ms") * F.lit(hop))
 
 
 def with_stream_time(df: DataFrame, partition: str = "partition", seq: str = "seq",
@@ -186,7 +191,7 @@ def sliding_sum(df: DataFrame, size_ms: int, key: str = "key", value: str = "val
 
     one, none = F.lit(1), F.lit(0)
     crosses = F.floor(entry / F.lit(width)) != F.floor(exit_ / F.lit(width))
-    events = F.filter(F.array(
+    events = F.array(
         # window end at the record itself
         event(t, none, none, left_open, F.lit(True)),
         # the record enters the running sum
@@ -197,8 +202,9 @@ def sliding_sum(df: DataFrame, size_ms: int, key: str = "key", value: str = "val
         # still in the sum when the exit's time bucket starts: carried into it
         event(F.floor(exit_ / F.lit(width)) * F.lit(width), v, one, F.lit(False),
               counts & crosses),
-    ), lambda e: e["keep"])
+    )
     points = (src.select(F.col(key).alias("key"), F.explode(events).alias("e"))
+                 .where(F.col("e.keep"))
                  .select("key", "e.p", "e.dv", "e.dc", "e.real")
                  .withColumn("bucket", F.floor(F.col("p") / F.lit(width)).cast("bigint"))
                  .groupBy("key", "bucket", "p")
