@@ -82,3 +82,30 @@ def test_exported_alerts_read_back_the_same(spark, sf_dir):
         assert joined.where(f"not (t.{f} <=> b.{f})").count() == 0, f
     sample = exported.first().payload.decode("utf-8")
     assert set(json.loads(sample)) == {"name", "change", "up", "price", "timestamp"}
+
+
+def test_republished_log_keeps_keys_together_in_arrival_order(spark, sf_dir):
+    import glob
+    import os
+
+    import pyarrow.parquet as pq
+
+    from eventide.plans.decoding import republish_alerts_by_name
+
+    log = republish_alerts_by_name(spark, sf_dir, partitions=4)
+    assert log.where("key IS NULL").count() == 0
+    files = log.inputFiles()
+    root = os.path.dirname(os.path.dirname(files[0].replace("file:", "")))
+    seen = {}
+    for folder in sorted(glob.glob(os.path.join(root, "partition=*"))):
+        for path in sorted(glob.glob(os.path.join(folder, "*.parquet"))):
+            table = pq.read_table(path, columns=["key", "source_partition", "source_seq"])
+            keys = table.column("key").to_pylist()
+            order = list(zip(table.column("source_partition").to_pylist(),
+                             table.column("source_seq").to_pylist()))
+            assert order == sorted(order), path
+            for k in keys:
+                assert seen.setdefault(k, folder) == folder, k
+    assert len(seen) == log.select("key").distinct().count()
+    payload = json.loads(log.first().value.decode("utf-8"))
+    assert set(payload) == {"name", "change", "up", "price", "timestamp"}
