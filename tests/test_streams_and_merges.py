@@ -164,3 +164,17 @@ def test_ingest_writes_each_record_once_across_runs(spark, sf_dir, scratch):
     cols = ["key", "value", "ts", "partition", "seq"]
     assert table.count() == table.select("partition", "seq").distinct().count()
     assert_same_rows(spark_rows(table, cols), spark_rows(source.distinct(), cols), "ingest")
+
+
+def test_stream_quarantine_holds_each_bad_record_once(spark, sf_dir, scratch):
+    from eventide.plans.decoding import QUARANTINE, alert_outcomes
+    from eventide.plans.inputs import PRICE_ALERTS
+
+    run_in_two_steps(spark, sf_dir, scratch, {PRICE_ALERTS: BINARY_LOG},
+                     jobs.ingest_price_alerts_stream)
+    got = jobs.alert_quarantine_table(spark, scratch)
+    want = (alert_outcomes(read_log(spark, sf_dir, PRICE_ALERTS, BINARY_LOG))
+            .where(F.col("outcome") == QUARANTINE).select("partition", "seq", "raw").distinct())
+    cols = ["partition", "seq", "raw"]
+    assert got.count() == got.select("partition", "seq").distinct().count()
+    assert_same_rows(spark_rows(got, cols), spark_rows(want, cols), "quarantine")
