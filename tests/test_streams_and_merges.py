@@ -141,6 +141,20 @@ def test_merges_in_any_order_equal_batch(spark, sf_dir, scratch):
                      spark_rows(want, want.columns), "worst")
 
 
+def test_windowed_sum_entry_modes(spark, sf_dir):
+    cols = ["key", "window_start", "window_end", "total"]
+    cases = [("TM", "int", 2000, windowed.tumbling_metric_sum),
+             ("HP", "int", 2000, windowed.hopping_metric_sum),
+             ("HP", "int", 5000, windowed.hopping_metric_sum_as_written),
+             ("SL", "json", 2000, windowed.sliding_quantity_sum)]
+    for mode, encoding, hop, batch in cases:
+        got = jobs.windowed_sum_entry(spark, sf_dir, mode, encoding, hop)
+        assert_same_rows(spark_rows(got, cols), spark_rows(batch(spark, sf_dir), cols),
+                         f"{mode} {encoding} {hop}")
+    with pytest.raises(ValueError):
+        jobs.windowed_sum_entry(spark, "/nonexistent", "XX")
+
+
 def test_unknown_modes_fail_before_reading(spark):
     with pytest.raises(ValueError):
         windowed.windowed_sum_by_mode(spark, "/nonexistent", "XX")
