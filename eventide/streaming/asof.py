@@ -36,44 +36,57 @@ STATE_SCHEMA = T.StructType([
 ])
 
 
-def _value_as_of(versions: list[list], t_us: int):
-    best = None
-    for ts_us, seq, metric in versions:
-        if ts_us <= t_us and (best is None or (ts_us, seq) > (best[0], best[1])):
-            best = (ts_us, seq, metric)
-    return None if best is None else best[2]
+PENDING = ["partition", "seq", "t_us", "metric"]
+VERSIONS = ["t_us", "seq", "metric"]
+
+
+def _frame(saved: str, columns: list[str]) -> pd.DataFrame:
+    return pd.DataFrame(json.loads(saved), columns=columns) if saved else \
+        pd.DataFrame(columns=columns)
+
+
+def _dump(df: pd.DataFrame) -> str:
+    return json.dumps(df.astype(object).where(df.notna(), None).values.tolist())
 
 
 def _advance(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pending, versions = [], []
-    if state.exists:
-        saved_pending, saved_versions = state.get
-        pending, versions = json.loads(saved_pending), json.loads(saved_versions)
+    saved = state.get if state.exists else ("", "")
+    pending, versions = _frame(saved[0], PENDING), _frame(saved[1], VERSIONS)
     if not state.hasTimedOut:
         for pdf in frames:
-            for rec in pdf.itertuples(index=False):
-                t_us = int(pd.Timestamp(rec.ts).value // 1000)
-                metric = None if pd.isna(rec.value) else int(rec.value)
-                if rec.side == 1:
-                    pending.append([int(rec.partition), int(rec.seq), t_us, metric])
-                elif rec.side == 2:
-                    versions.append([t_us, int(rec.seq), metric])
+            since = pd.to_datetime(pdf["ts"], utc=True) - pd.Timestamp(0, tz="UTC")
+            rows = pd.DataFrame({"partition": pdf["partition"], "seq": pdf["seq"],
+                                 "t_us": since // pd.Timedelta(microseconds=1),
+                                 "metric": pdf["value"], "side": pdf["side"]})
+            pending = pd.concat([pending, rows.loc[rows["side"] == 1, PENDING]])
+            versions = pd.concat([versions, rows.loc[rows["side"] == 2, VERSIONS]])
     # A repeated reading is held once; a repeat arriving after its original
     # was emitted is older than the watermark, and Spark drops it as late.
-    pending = list({(p[0], p[1]): p for p in pending}.values())
+    pending = pending.drop_duplicates(["partition", "seq"])
     watermark_us = state.getCurrentWatermarkMs() * 1000
-    done = [p for p in pending if p[2] < watermark_us]
-    pending = [p for p in pending if p[2] >= watermark_us]
-    out = [(key[0], p[0], p[1], pd.Timestamp(p[2], unit="us", tz="UTC"), p[3],
-            _value_as_of(versions, p[2])) for p in done]
-    older = [v for v in versions if v[0] < watermark_us]
-    versions = [v for v in versions if v[0] >= watermark_us]
-    if older:
-        versions.append(max(older, key=lambda v: (v[0], v[1])))
-    state.update((json.dumps(pending), json.dumps(versions)))
-    if pending:
-        state.setTimeoutTimestamp(min(p[2] for p in pending) // 1000 + 1)
-    yield pd.DataFrame(out, columns=OUTPUT_SCHEMA.fieldNames())
+    final = pending["t_us"].astype("int64") < watermark_us
+    done, pending = pending[final], pending[~final]
+    out = pd.DataFrame(columns=OUTPUT_SCHEMA.fieldNames())
+    if len(done):
+        left = done.astype({"t_us": "int64"}).sort_values("t_us")
+        table = versions.astype({"t_us": "int64", "seq": "int64"}) \
+            .sort_values(["t_us", "seq"]).rename(columns={"metric": "metric_two",
+                                                          "seq": "seq_two"})
+        # The table version with the latest (time, offset) at or before each
+        # reading; a version at the reading's own time counts as earlier.
+        joined = pd.merge_asof(left, table, on="t_us", direction="backward")
+        out = pd.DataFrame({
+            "key": key[0], "partition": joined["partition"], "seq": joined["seq"],
+            "ts": pd.to_datetime(joined["t_us"], unit="us", utc=True),
+            "metric_one": joined["metric"], "metric_two": joined["metric_two"]})
+    older = versions["t_us"].astype("int64") < watermark_us
+    if older.any():
+        last_old = versions[older].sort_values(["t_us", "seq"]).tail(1)
+        versions = pd.concat([last_old, versions[~older]])
+    state.update((_dump(pending), _dump(versions)))
+    if len(pending):
+        state.setTimeoutTimestamp(int(pending["t_us"].min()) // 1000 + 1)
+    yield out
 
 
 def asof_left_join_stream(both: DataFrame, delay: str) -> DataFrame:

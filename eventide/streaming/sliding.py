@@ -53,21 +53,21 @@ def window_totals(times: np.ndarray, values: np.ndarray, size_ms: int,
 
 def _make_step(size_ms: int, grace_ms: int):
     def step(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        kept = json.loads(state.get[0]) if state.exists else []
-        new_t = []
+        kept = np.array(json.loads(state.get[0]), dtype=np.int64).reshape(-1, 2) \
+            if state.exists else np.empty((0, 2), dtype=np.int64)
+        new_t = np.empty(0, dtype=np.int64)
         if not state.hasTimedOut:
             for pdf in frames:
                 since = pd.to_datetime(pdf["ts"], utc=True) - pd.Timestamp(0, tz="UTC")
-                ms = (since // pd.Timedelta(milliseconds=1)).astype("int64").tolist()
-                kept.extend([[m, int(x)] for m, x in zip(ms, pdf["value"])])
-                new_t.extend(ms)
+                ms = (since // pd.Timedelta(milliseconds=1)).to_numpy(dtype=np.int64)
+                values = pdf["value"].to_numpy(dtype=np.int64)
+                kept = np.concatenate([kept, np.column_stack([ms, values])])
+                new_t = np.concatenate([new_t, ms])
         watermark = state.getCurrentWatermarkMs()
-        kept = [r for r in kept if r[0] >= watermark - size_ms - 1]
+        kept = kept[kept[:, 0] >= watermark - size_ms - 1]
         rows = pd.DataFrame(columns=OUTPUT_SCHEMA.fieldNames())
-        if kept and new_t:
-            times = np.array([r[0] for r in kept], dtype=np.int64)
-            values = np.array([r[1] for r in kept], dtype=np.int64)
-            ends, totals = window_totals(times, values, size_ms, min(new_t))
+        if len(kept) and len(new_t):
+            ends, totals = window_totals(kept[:, 0], kept[:, 1], size_ms, int(new_t.min()))
             open_ = ends > watermark - grace_ms
             ends, totals = ends[open_], totals[open_]
             rows = pd.DataFrame({
@@ -76,9 +76,9 @@ def _make_step(size_ms: int, grace_ms: int):
                 "window_end": pd.to_datetime(ends, unit="ms", utc=True),
                 "total": totals,
             })
-        if kept:
-            state.update((json.dumps(kept),))
-            state.setTimeoutTimestamp(max(watermark, max(r[0] for r in kept)) + size_ms + 1)
+        if len(kept):
+            state.update((json.dumps(kept.tolist()),))
+            state.setTimeoutTimestamp(max(watermark, int(kept[:, 0].max())) + size_ms + 1)
         else:
             state.remove()
         yield rows
