@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 INT32_BYTES = 4
 _TWO_32 = 1 << 32
@@ -20,6 +21,8 @@ _TWO_31 = 1 << 31
 # A zone-less ISO-8601 local date-time: date, 'T', hours and minutes, with
 # optional seconds and 1 to 9 fraction digits.
 ISO_LOCAL_DATE_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?$"
+# A date as ISO-8601: year, month and day.
+ISO_LOCAL_DATE = r"^\d{4}-\d{2}-\d{2}$"
 # An integer as a JSON number or as quoted text.
 INTEGER_TEXT = r"^-?\d+$"
 # A JSON number (quoted or not) for a floating-point field.
@@ -75,37 +78,84 @@ def _object_shape(text: Column, fields: list[str]) -> tuple[Column, Column]:
     return parsed, well_formed
 
 
-def _int_field(raw: Column, cast: str) -> tuple[Column, Column]:
-    """A missing or null field reads as 0; an integer text is coerced."""
-    trimmed = F.trim(raw)
-    value = trimmed.try_cast(cast)
-    ok = raw.isNull() | (trimmed.rlike(INTEGER_TEXT) & value.isNotNull())
-    return F.coalesce(value, F.lit(0).cast(cast)), ok
-
+def _typed_field(raw: Column, data_type: T.DataType) -> tuple[Column, Column]:
+    """A field's raw JSON text as ``data_type``, and whether it fits that type.
 
-def _double_field(raw: Column) -> tuple[Column, Column]:
+    A missing or null field fits and reads as null.  Numbers may be quoted
+    (the mapper coerces scalars from text), integers must be whole and in
+    range, date-times must be ISO-8601.
+    """
     trimmed = F.trim(raw)
-    value = trimmed.try_cast("double")
-    ok = raw.isNull() | (trimmed.rlike(NUMBER_TEXT) & value.isNotNull())
-    return F.coalesce(value, F.lit(0.0)), ok
-
-
-def _bool_field(raw: Column) -> tuple[Column, Column]:
-    low = F.lower(F.trim(raw))
-    ok = raw.isNull() | low.isin("true", "false")
-    return F.coalesce(low == F.lit("true"), F.lit(False)), ok
-
+    if isinstance(data_type, T.StringType):
+        return raw, F.lit(True)
+    if isinstance(data_type, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        value = trimmed.try_cast(data_type)
+        return value, raw.isNull() | (trimmed.rlike(INTEGER_TEXT) & value.isNotNull())
+    if isinstance(data_type, (T.FloatType, T.DoubleType, T.DecimalType)):
+        value = trimmed.try_cast(data_type)
+        return value, raw.isNull() | (trimmed.rlike(NUMBER_TEXT) & value.isNotNull())
+    if isinstance(data_type, T.BooleanType):
+        low = F.lower(trimmed)
+        return low == F.lit("true"), raw.isNull() | low.isin("true", "false")
+    if isinstance(data_type, T.TimestampNTZType):
+        value = trimmed.try_cast(data_type)
+        return value, raw.isNull() | (trimmed.rlike(ISO_LOCAL_DATE_TIME) & value.isNotNull())
+    if isinstance(data_type, T.DateType):
+        value = trimmed.try_cast(data_type)
+        return value, raw.isNull() | (trimmed.rlike(ISO_LOCAL_DATE) & value.isNotNull())
+    if isinstance(data_type, (T.ArrayType, T.MapType, T.StructType)):
+        value = F.from_json(raw, data_type)
+        return value, raw.isNull() | value.isNotNull()
+    value = trimmed.try_cast(data_type)
+    return value, raw.isNull() | value.isNotNull()
+
+
+def decode_json(value: str | Column, schema: T.StructType,
+                defaults: dict[str, object] | None = None) -> Column:
+    """Decode a JSON payload into ``schema`` by a strict object mapper's rules.
+
+    Returns a struct ``ok boolean, record <schema>``.  The payload must be
+    one JSON object with no field outside ``schema``; each present field
+    must fit its type; a missing or null field reads as its entry in
+    ``defaults`` (the zero of a primitive), else null.  A null payload or the
+    JSON literal ``null`` is decodable and gives a null record.  Anything
+    else (truncated text, an unknown field, a value of the wrong type) makes
+    ``ok`` false.
+    """
+    defaults = defaults or {}
+    text = payload_text(value)
+    literal_null = F.trim(text) == F.lit("null")
+    parsed, decodable = _object_shape(text, schema.fieldNames())
+    fields = []
+    for field in schema.fields:
+        typed, fits = _typed_field(parsed[field.name], field.dataType)
+        if field.name in defaults:
+            typed = F.coalesce(typed, F.lit(defaults[field.name]).cast(field.dataType))
+        fields.append(typed.alias(field.name))
+        decodable = decodable & fits
+    is_null = text.isNull() | literal_null
+    return F.struct(
+        (is_null | F.coalesce(decodable, F.lit(False))).alias("ok"),
+        F.when(~is_null & decodable, F.struct(*fields)).alias("record"))
 
-def _local_time_field(raw: Column) -> tuple[Column, Column]:
-    """ISO local date-time text; fraction digits beyond microseconds are cut."""
-    trimmed = F.trim(raw)
-    value = trimmed.try_cast("timestamp_ntz")
-    ok = raw.isNull() | (trimmed.rlike(ISO_LOCAL_DATE_TIME) & value.isNotNull())
-    return value, ok
 
+# The alert payload; a missing change, up or price reads as 0, false, 0.0.
+ALERT_JSON = T.StructType([
+    T.StructField("name", T.StringType()),
+    T.StructField("change", T.IntegerType()),
+    T.StructField("up", T.BooleanType()),
+    T.StructField("price", T.DoubleType()),
+    T.StructField("timestamp", T.TimestampNTZType()),
+])
+ALERT_DEFAULTS = {"change": 0, "up": False, "price": 0.0}
 
-ALERT_FIELDS = ["name", "change", "up", "price", "timestamp"]
-QUANTITY_FIELDS = ["product", "quantity", "timestamp"]
+# The quantity payload; a missing quantity or timestamp reads as 0.
+QUANTITY_JSON = T.StructType([
+    T.StructField("product", T.StringType()),
+    T.StructField("quantity", T.IntegerType()),
+    T.StructField("timestamp", T.LongType()),
+])
+QUANTITY_DEFAULTS = {"quantity": 0, "timestamp": 0}
 
 
 def decode_alert(value: str | Column) -> Column:
@@ -115,21 +165,12 @@ def decode_alert(value: str | Column) -> Column:
     alert_time>``.  ``ok`` is false for an undecodable payload.  A null
     payload or the JSON literal ``null`` is decodable and gives a null alert.
     """
-    text = payload_text(value)
-    literal_null = F.trim(text) == F.lit("null")
-    parsed, shaped = _object_shape(text, ALERT_FIELDS)
-    change, change_ok = _int_field(parsed["change"], "int")
-    up, up_ok = _bool_field(parsed["up"])
-    price, price_ok = _double_field(parsed["price"])
-    alert_time, time_ok = _local_time_field(parsed["timestamp"])
-    decodable = shaped & change_ok & up_ok & price_ok & time_ok
-    alert = F.struct(parsed["name"].alias("name"), change.alias("change"),
-                     up.alias("up"), price.alias("price"),
-                     alert_time.alias("alert_time"))
-    is_null = text.isNull() | literal_null
-    return F.struct(
-        (is_null | F.coalesce(decodable, F.lit(False))).alias("ok"),
-        F.when(~is_null & decodable, alert).alias("alert"))
+    d = decode_json(value, ALERT_JSON, ALERT_DEFAULTS)
+    r = d["record"]
+    alert = F.struct(r["name"].alias("name"), r["change"].alias("change"),
+                     r["up"].alias("up"), r["price"].alias("price"),
+                     r["timestamp"].alias("alert_time"))
+    return F.struct(d["ok"].alias("ok"), F.when(r.isNotNull(), alert).alias("alert"))
 
 
 def decode_quantity(value: str | Column) -> Column:
@@ -138,26 +179,25 @@ def decode_quantity(value: str | Column) -> Column:
     Returns a struct ``ok boolean, event struct<product, quantity,
     payload_timestamp>``; numbers outside their type are undecodable.
     """
-    text = payload_text(value)
-    literal_null = F.trim(text) == F.lit("null")
-    parsed, shaped = _object_shape(text, QUANTITY_FIELDS)
-    quantity, quantity_ok = _int_field(parsed["quantity"], "int")
-    stamp, stamp_ok = _int_field(parsed["timestamp"], "bigint")
-    decodable = shaped & quantity_ok & stamp_ok
-    event = F.struct(parsed["product"].alias("product"),
-                     quantity.alias("quantity"),
-                     stamp.alias("payload_timestamp"))
-    is_null = text.isNull() | literal_null
-    return F.struct(
-        (is_null | F.coalesce(decodable, F.lit(False))).alias("ok"),
-        F.when(~is_null & decodable, event).alias("event"))
+    d = decode_json(value, QUANTITY_JSON, QUANTITY_DEFAULTS)
+    r = d["record"]
+    event = F.struct(r["product"].alias("product"), r["quantity"].alias("quantity"),
+                     r["timestamp"].alias("payload_timestamp"))
+    return F.struct(d["ok"].alias("ok"), F.when(r.isNotNull(), event).alias("event"))
+
+
+def encode_json(record: Column) -> Column:
+    """Encode a struct as UTF-8 JSON bytes; null fields are written as null.
+
+    Zone-less times are written as ISO-8601 with their microseconds.
+    """
+    text = F.to_json(record, {"ignoreNullFields": "false",
+                              "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
+    return F.encode(text, "UTF-8")
 
 
 def encode_alert(name, change, up, price, alert_time) -> Column:
     """Encode alert fields as UTF-8 JSON bytes; null fields are written as null."""
-    body = F.struct(_col(name).alias("name"), _col(change).alias("change"),
-                    _col(up).alias("up"), _col(price).alias("price"),
-                    _col(alert_time).alias("timestamp"))
-    text = F.to_json(body, {"ignoreNullFields": "false",
-                            "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
-    return F.encode(text, "UTF-8")
+    return encode_json(F.struct(_col(name).alias("name"), _col(change).alias("change"),
+                                _col(up).alias("up"), _col(price).alias("price"),
+                                _col(alert_time).alias("timestamp")))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from eventide.operators.aggregates import count_per_key
 from eventide.operators.scans import SUM, Measure, running, time_block
 from eventide.operators.taps import tap
-from eventide.operators.transforms import allow_list, lower_key_value
+from eventide.operators.transforms import allow_list, lower_key_value, rekey
 from eventide.plans.inputs import FLAVOR_CHOICES, text_log
 from eventide.session import job_folder
 from eventide.sources.logs import TEXT_LOG, distinct_records, ingest_log
@@ -32,8 +32,7 @@ def valid_choices(log: DataFrame, distinct: bool = True) -> DataFrame:
     """
     lowered = lower_key_value(log)
     valid = allow_list(lowered, "value", FLAVORS)
-    rekeyed = valid.select(F.col("value").alias("flavor"), F.col("key").alias("user"),
-                           "ts", "partition", "seq")
+    rekeyed = rekey(valid, "value", "key", "flavor", "user")
     return distinct_records(rekeyed) if distinct else rekeyed
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.aggregates import count_per_key
 from eventide.operators.scans import SUM, Measure, running, time_block
-from eventide.operators.transforms import allow_list
+from eventide.operators.transforms import allow_list, rekey
 from eventide.plans.inputs import SURVEY_VOTES, text_log
 from eventide.session import job_folder
 from eventide.sources.logs import TEXT_LOG, distinct_records, ingest_log
@@ -31,8 +31,7 @@ def valid_votes(log: DataFrame, distinct: bool = True) -> DataFrame:
     to drop.
     """
     valid = allow_list(log, "value", LANGUAGES)
-    rekeyed = valid.select(F.lower("value").alias("language"), F.lower("key").alias("user"),
-                           "ts", "partition", "seq")
+    rekeyed = rekey(valid, F.lower("value"), F.lower("key"), "language", "user")
     return distinct_records(rekeyed) if distinct else rekeyed
 
 

@@ -109,3 +109,38 @@ def test_republished_log_keeps_keys_together_in_arrival_order(spark, sf_dir):
     assert len(seen) == log.select("key").distinct().count()
     payload = json.loads(log.first().value.decode("utf-8"))
     assert set(payload) == {"name", "change", "up", "price", "timestamp"}
+
+
+def test_generic_json_decoder_takes_any_struct(spark):
+    from decimal import Decimal
+
+    from pyspark.sql import types as T
+
+    from eventide.functions.codecs import decode_json, encode_json
+
+    schema = T.StructType([
+        T.StructField("id", T.LongType()),
+        T.StructField("amount", T.DecimalType(10, 2)),
+        T.StructField("day", T.DateType()),
+        T.StructField("tags", T.ArrayType(T.StringType())),
+        T.StructField("attrs", T.MapType(T.StringType(), T.IntegerType())),
+    ])
+    cases = [
+        ('{"id": 9007199254740993, "amount": "12.50", "day": "2026-03-02", '
+         '"tags": ["a", "b"], "attrs": {"x": 1}}', True),
+        ('{"id": 1}', True),
+        ('{"id": 1.5}', False),
+        ('{"day": "2026-3-2"}', False),
+        ('{"tags": "not a list"}', False),
+        ('{"id": 1, "other": 2}', False),
+    ]
+    df = spark.createDataFrame([(t.encode(),) for t, _ in cases], "value binary")
+    out = df.select(decode_json("value", schema, {"id": 0}).alias("d")).collect()
+    assert [r.d.ok for r in out] == [ok for _, ok in cases]
+    first = out[0].d.record
+    assert (first.id, first.amount, first.day.isoformat(), first.tags, first.attrs) == \
+        (9007199254740993, Decimal("12.50"), "2026-03-02", ["a", "b"], {"x": 1})
+    back = df.limit(1).select(decode_json("value", schema).alias("d")) \
+        .select(encode_json(F.col("d.record")).alias("v")) \
+        .select(decode_json("v", schema).alias("d")).first().d
+    assert back.ok and back.record == first
