@@ -69,6 +69,8 @@ CASES = {
                                     {"flavor_choices": TEXT_LOG}, None),
     "worst_price_drop_stream": (jobs.worst_price_drop_stream, alerts.worst_price_drop,
                                 {"price_alerts": BINARY_LOG}, None),
+    "worst_drop_fold_stream": (jobs.worst_drop_fold_stream, alerts.custom_fold_worst_drop,
+                               {"price_alerts": BINARY_LOG}, None),
     "ingest_price_alerts_stream": (jobs.ingest_price_alerts_stream, decoding.decode_price_alerts,
                                    {"price_alerts": BINARY_LOG}, None),
     "latest_metric_table_stream": (jobs.latest_metric_table_stream, metrics.latest_metric_table,
