@@ -58,25 +58,24 @@ def running(df: DataFrame, group: list[str], order: list[str | Column],
     bucket); without it the scan is a single window per group, which suits
     groups known to be small.  Group columns must not be null.
 
-    With ``distinct_rows``, repeated rows of ``df`` are dropped as part of
-    the scan: rows are hashed by (group, block), which sends the copies of a
-    row to the same task, and made distinct there.  The input then needs no
-    shuffle of its own to drop repeats, and both levels of the scan share
-    the one exchange.
+    With ``distinct_rows``, repeated rows of ``df`` are dropped first, by a
+    distinct that collapses copies on each task before its shuffle: even if
+    one row's copies were a third of the input, no task would receive more
+    than one copy from each upstream task.  (Hashing the copies straight to
+    their (group, block) task would save that shuffle but send all of them
+    to one task.)
     """
     order_cols = _order_cols(order)
     inclusive = Window.unboundedPreceding, Window.currentRow
+    if distinct_rows:
+        df = df.distinct()
     if block is None:
-        if distinct_rows:
-            df = df.repartition(*group).distinct()
         w = Window.partitionBy(*group).orderBy(*order_cols).rowsBetween(*inclusive)
         return df.withColumns({name: _within(m, w) for name, m in measures.items()})
 
     blk = "_scan_block"
     rows = df.withColumn(blk, block)
     keys = [*group, blk]
-    if distinct_rows:
-        rows = rows.repartition(*keys).distinct()
     w = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(*inclusive)
     scanned = rows.withColumns({name: _within(m, w) for name, m in measures.items()})
     # Block totals are read from the scanned rows (for LAST, the running value
