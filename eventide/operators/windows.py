@@ -128,12 +128,14 @@ def late_records(df: DataFrame, size_ms: int, grace_ms: int = 0, key: str = "key
 
 def window_changelog(df: DataFrame, size_ms: int, hop_ms: int | None = None,
                      key: str = "key", value: str = "value", ts: str = "ts",
-                     block_width: int | None = None, distinct_rows: bool = False) -> DataFrame:
+                     block_width: int | None = 1 << 16,
+                     distinct_rows: bool = False) -> DataFrame:
     """After each record, the running sum of every window that holds it.
 
     One row per (record, window), ordered within a key and window by offset.
-    A window holds only ``size`` of one key's time, so its running sum is a
-    single window scan unless ``block_width`` asks for the two-level form.
+    The running sum is the two-level scan over blocks of ``block_width``
+    offsets, so even a window holding a large share of the log is spread
+    over tasks; ``block_width=None`` scans each window whole.
     """
     pairs = with_windows(df, size_ms, hop_ms, ts)
     block = offset_block("seq", block_width) if block_width else None
@@ -282,7 +284,7 @@ def sliding_window_pairs(df: DataFrame, size_ms: int, key: str = "key", ts: str
 
 
 def sliding_changelog(df: DataFrame, size_ms: int, key: str = "key", ts: str = "ts",
-                      value: str = "value") -> DataFrame:
+                      value: str = "value", block_width: int = 1 << 16) -> DataFrame:
     """After each record, every sliding window it updates or brings into being.
 
     Records of a key arrive in offset order.  A window exists once it is
@@ -294,8 +296,9 @@ def sliding_changelog(df: DataFrame, size_ms: int, key: str = "key", ts: str = "
     window carries the total of :func:`sliding_sum`.
 
     Built from the window/record pairs: a running sum per window in offset
-    order, kept from the window's first offset on, plus one row for a window
-    that a record outside it brings into being.
+    order (the two-level scan over blocks of ``block_width`` offsets), kept
+    from the window's first offset on, plus one row for a window that a
+    record outside it brings into being.
     """
     pairs = sliding_window_pairs(df, size_ms, key, ts, value)
     windows = pairs.groupBy("key", "end_ms").agg(F.min("seq").alias("first_seq"))
@@ -306,9 +309,9 @@ def sliding_changelog(df: DataFrame, size_ms: int, key: str = "key", ts: str = "
                  .join(windows, ["key", "end_ms"])
                  .select("key", "end_ms", F.greatest("anchor", "first_seq").alias("born")))
     births = left.unionByName(right).groupBy("key", "end_ms").agg(F.min("born").alias("born"))
-    w = (Window.partitionBy("key", "end_ms").orderBy("seq")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    running_pairs = pairs.withColumn("running_total", F.sum("value").over(w)) \
+    running_pairs = running(pairs, ["key", "end_ms"], ["seq"],
+                            {"running_total": Measure(SUM, F.col("value"))},
+                            block=offset_block("seq", block_width)) \
         .join(births, ["key", "end_ms"])
     updates = running_pairs.where(F.col("seq") >= F.col("born")).select(
         "key", "end_ms", "partition", "seq", "running_total")

@@ -172,14 +172,26 @@ def brute_changelog(rows, size):
     return out
 
 
-@pytest.mark.parametrize("seed", [12, 13])
-def test_sliding_changelog_matches_arrivals(spark, seed):
+@pytest.mark.parametrize("seed,block", [(12, 1 << 16), (13, 3)])
+def test_sliding_changelog_matches_arrivals(spark, seed, block):
     rows = keyed_log(seed)
     got = Counter((r.key, int(r.window_start.timestamp() * 1000),
                    int(r.window_end.timestamp() * 1000), r.partition, r.seq, r.running_total)
-                  for r in windows.sliding_changelog(to_df(spark, rows), SIZE).collect())
+                  for r in windows.sliding_changelog(to_df(spark, rows), SIZE,
+                                                     block_width=block).collect())
     assert got == brute_changelog(rows, SIZE)
     last = {}
     for k, s, e, p, q, total in sorted(got, key=lambda x: x[4]):
         last[(k, s, e)] = total
     assert last == brute_sliding(rows, SIZE)
+
+
+def test_window_changelog_blocks_match_single_scan(spark):
+    rows = [r for r in keyed_log(21, 200) if r[1] is not None]
+    df = to_df(spark, rows)
+
+    def as_set(d):
+        return {(r.key, r.window_start, r.partition, r.seq, r.running_total) for r in d.collect()}
+
+    whole = windows.window_changelog(df, SIZE, 20, block_width=None)
+    assert as_set(windows.window_changelog(df, SIZE, 20, block_width=4)) == as_set(whole)
