@@ -172,7 +172,7 @@ def republish_alerts_by_name(spark: SparkSession, folder: str,
                                           "source_seq")
 
 
-# Reference SQL (DuckDB), as tests of the jobs above.
+# Expected-result SQL (DuckDB), as tests of the jobs above.
 DECODE_METRIC_EVENTS_SQL = DECODED_METRIC_EVENTS_SQL
 
 DECODE_METRIC_PAIRS_SQL = f"""

@@ -109,7 +109,7 @@ def ingest_flavor_choices(spark: SparkSession, folder: str) -> DataFrame:
     return ingest_log(spark, folder, FLAVOR_CHOICES, posixpath.join(out, "table"), TEXT_LOG)
 
 
-# Reference SQL (DuckDB) over the raw log, as tests of the jobs above.  Both
+# Expected-result SQL (DuckDB) over the raw log, as tests of the jobs above.  Both
 # key and value are lower-cased with Unicode's default mapping (DuckDB needs
 # the dotted capital I mapped first).
 VALID_CHOICES_SQL = """

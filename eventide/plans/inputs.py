@@ -121,7 +121,7 @@ def quantity_readings(spark: SparkSession, folder: str, distinct: bool = True) -
     return distinct_records(q) if distinct else q
 
 
-# Reference SQL (DuckDB): the decoded logs, stated with DuckDB's own JSON and
+# Expected-result SQL (DuckDB): the decoded logs, stated with DuckDB's own JSON and
 # blob functions rather than Spark's, as tests of the decoders above.
 
 _INT32_SQL = """CASE WHEN octet_length(value) = 4 THEN

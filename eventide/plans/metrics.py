@@ -75,7 +75,7 @@ def latest_metric_table(spark: SparkSession, folder: str) -> DataFrame:
     return latest_metric_rows(metric_side(spark, folder, METRICS_TWO, keep_null_values=True))
 
 
-# Reference SQL (DuckDB), as tests of the jobs above.  Each side is the decoded
+# Expected-result SQL (DuckDB), as tests of the jobs above.  Each side is the decoded
 # topic with its time ``t`` in epoch milliseconds; null keys are dropped.
 _SIDES = f"""
 one AS (SELECT *, epoch_us(ts) // 1000 AS t FROM ({decoded_metrics_sql(METRICS_ONE)}) a

@@ -78,7 +78,7 @@ def ingest_survey_votes(spark: SparkSession, folder: str) -> DataFrame:
     return ingest_log(spark, folder, SURVEY_VOTES, posixpath.join(out, "table"), TEXT_LOG)
 
 
-# Reference SQL (DuckDB) over the raw log, as tests of the jobs above.  DuckDB
+# Expected-result SQL (DuckDB) over the raw log, as tests of the jobs above.  DuckDB
 # lower-cases a dotted capital I without its combining dot, so it is mapped
 # first to keep Unicode's default lower-casing.
 UNICODE_LOWER_KEY = "lower(replace(key, 'İ', 'i' || chr(775)))"

@@ -200,7 +200,7 @@ def stamp_quantity_event_time(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB), as tests of the jobs above.  Readings carry ``t``,
+# Expected-result SQL (DuckDB), as tests of the jobs above.  Readings carry ``t``,
 # their time in epoch milliseconds.
 
 def tumbling_sum_sql(readings: str) -> str:
