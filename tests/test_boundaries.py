@@ -88,9 +88,11 @@ def test_worst_drop_later_arrival_wins_ties(spark):
     changes = sorted((r.seq, r.kept_seq) for r in
                      alerts.worst_drop_changes(drops, block_width=2).collect())
     assert changes == [(1, 1), (3, 1), (4, 4), (5, 5)]
-    folded = {r.key: r.seq for r in
-              alerts.custom_fold_worst_drop_rows(drops, block_width=2).collect()}
-    assert folded == worst
+    for fanout in (1024, 2):
+        folded = {r.key: r.seq for r in
+                  alerts.custom_fold_worst_drop_rows(drops, block_width=1,
+                                                     fanout=fanout).collect()}
+        assert folded == worst
 
 
 WINDOW_INPUT = [("A", 1, 10000), ("A", 2, 12000), ("B", 9, 14999), ("A", 4, 15000),
@@ -201,3 +203,13 @@ def test_taps_report_without_changing_the_job(spark, sf_dir):
     assert entered.get["records_in"] == report.records_in
     assert passed.get["records_valid"] == report.records_valid
     assert passed.get["records_counted"] == report.records_counted
+
+
+def test_fold_tree_on_the_alert_log(spark, sf_dir):
+    """Small blocks and fan-out make every key merge through several runs."""
+    drops = alerts.steep_price_drops(spark, sf_dir)
+    cols = [c for c in alerts.ALERT_SCHEMA.fieldNames()]
+    folded = alerts.custom_fold_worst_drop_rows(drops, block_width=500, fanout=3)
+    want = alerts.worst_drop(drops)
+    assert sorted(tuple(r) for r in folded.select(*cols).collect()) == \
+        sorted(tuple(r) for r in want.select(*cols).collect())
