@@ -110,6 +110,17 @@ def _typed_field(raw: Column, data_type: T.DataType) -> tuple[Column, Column]:
     return value, raw.isNull() | value.isNotNull()
 
 
+def _scalar_text(text: Column, name: str, raw: Column) -> Column:
+    """False when a text field holds a JSON object or array, which a strict
+    mapper does not turn into text.  Spark reads both as their JSON text, so
+    a value that starts like one is parsed again as a map and as an array;
+    other values need no second parse."""
+    looks_nested = F.trim(raw).startswith("{") | F.trim(raw).startswith("[")
+    as_map = F.from_json(text, f"`{name}` map<string,string>")[name]
+    as_array = F.from_json(text, f"`{name}` array<string>")[name]
+    return F.when(looks_nested, as_map.isNull() & as_array.isNull()).otherwise(F.lit(True))
+
+
 def decode_json(value: str | Column, schema: T.StructType,
                 defaults: dict[str, object] | None = None) -> Column:
     """Decode a JSON payload into ``schema`` by a strict object mapper's rules.
@@ -129,6 +140,8 @@ def decode_json(value: str | Column, schema: T.StructType,
     fields = []
     for field in schema.fields:
         typed, fits = _typed_field(parsed[field.name], field.dataType)
+        if isinstance(field.dataType, T.StringType):
+            fits = fits & _scalar_text(text, field.name, parsed[field.name])
         if field.name in defaults:
             typed = F.coalesce(typed, F.lit(defaults[field.name]).cast(field.dataType))
         fields.append(typed.alias(field.name))

@@ -186,7 +186,9 @@ WITH raw AS (
   FROM (SELECT *, decode(value) AS txt FROM raw)
 ), typed AS (
   SELECT *,
-    shaped AND {_int_ok('change', 'INTEGER')}
+    shaped AND coalesce(CASE WHEN json_valid(txt) THEN json_type(txt, '$.name') END
+               NOT IN ('OBJECT', 'ARRAY'), true)
+      AND {_int_ok('change', 'INTEGER')}
       AND ({_missing('up')} OR lower(s_up) IN ('true', 'false'))
       AND ({_missing('price')} OR (regexp_full_match(s_price, {_NUMBER})
                                    AND TRY_CAST(s_price AS DOUBLE) IS NOT NULL))
@@ -226,7 +228,9 @@ SELECT key,
   CASE WHEN NOT is_null THEN {_int_value('timestamp', 'BIGINT')} END AS payload_timestamp,
   ts, partition, seq
 FROM parsed
-WHERE is_null OR (shaped AND {_int_ok('quantity', 'INTEGER')}
+WHERE is_null OR (shaped AND coalesce(CASE WHEN json_valid(txt)
+                    THEN json_type(txt, '$.product') END NOT IN ('OBJECT', 'ARRAY'), true)
+                  AND {_int_ok('quantity', 'INTEGER')}
                   AND {_int_ok('timestamp', 'BIGINT')})
 """
 
