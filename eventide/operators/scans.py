@@ -9,8 +9,8 @@ whole group in one task, and a hot key can hold a third of all rows.
 or time buckets), so the scan runs in two levels:
 
 1. a running window within each (group, block);
-2. one small row per (group, block) with the block's total (the running
-   value at its last row), then an exclusive running total over the blocks
+2. one small row per (group, block) with the block's total, aggregated
+   partially on each task, then an exclusive running total over the blocks
    of a group (a group has few blocks, so this window is cheap), joined
    back to combine with the first level.
 
@@ -78,12 +78,12 @@ def running(df: DataFrame, group: list[str], order: list[str | Column],
     keys = [*group, blk]
     w = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(*inclusive)
     scanned = rows.withColumns({name: _within(m, w) for name, m in measures.items()})
-    # Block totals are read from the scanned rows (for LAST, the running value
-    # at the block's last row), so both levels read the same shuffled rows
-    # and Spark runs that exchange once.
+    # Block totals aggregate the rows partially on each task before a small
+    # shuffle; the rows' own upstream shuffle (the de-duplication, which
+    # stops column pruning) is shared with the scan.
     last_row = order_cols[0] if len(order_cols) == 1 else F.struct(*order_cols)
-    totals = scanned.groupBy(*keys).agg(
-        *[_block_total(m, F.col(name), last_row).alias(name) for name, m in measures.items()])
+    totals = rows.groupBy(*keys).agg(
+        *[_block_total(m, last_row).alias(name) for name, m in measures.items()])
     before = (Window.partitionBy(*group).orderBy(blk)
               .rowsBetween(Window.unboundedPreceding, -1))
     carry_keys = [f"_carry_key_{i}" for i in range(len(keys))]
@@ -111,12 +111,12 @@ def _within(m: Measure, w: Window) -> Column:
     raise ValueError(f"unknown scan kind {m.kind!r}")
 
 
-def _block_total(m: Measure, running_value: Column, last_row: Column) -> Column:
+def _block_total(m: Measure, last_row: Column) -> Column:
     if m.kind == SUM:
         return F.sum(m.expr)
     if m.kind == MAX:
         return F.max(m.expr)
-    return F.max_by(running_value, last_row)
+    return F.max_by(m.expr, F.when(m.expr.isNotNull(), last_row))
 
 
 def _carry(total: Column, kind: str, before: Window) -> Column:
