@@ -125,3 +125,57 @@ def test_decoder_agrees_with_plain_rules(spark, seed):
         else:
             a = row.d.alert
             assert (a.name, a.change, a.up, a.price, a.alert_time) == fields, text
+
+
+def expected_quantity(text):
+    """(decodable, fields or None) for a quantity payload, without Spark."""
+    if text is None or text.strip() == "null":
+        return True, None
+    try:
+        obj = json.loads(text)
+    except ValueError:
+        return False, None
+    if not isinstance(obj, dict) or set(obj) - {"product", "quantity", "timestamp"}:
+        return False, None
+    product = obj.get("product")
+    if isinstance(product, (dict, list)):
+        return False, None
+    if product is not None and not isinstance(product, str):
+        product = json.dumps(product)
+    out = [product]
+    for field, bits in (("quantity", 32), ("timestamp", 64)):
+        v = obj.get(field)
+        if v is None:
+            out.append(0)
+            continue
+        s = (v if isinstance(v, str) else json.dumps(v)).strip()
+        if not INT.fullmatch(s) or not -2**(bits - 1) <= int(s) < 2**(bits - 1):
+            return False, None
+        out.append(int(s))
+    return True, tuple(out)
+
+
+@pytest.mark.parametrize("seed", [3, 4])
+def test_quantity_decoder_agrees_with_plain_rules(spark, seed):
+    from eventide.functions.codecs import decode_quantity
+
+    rnd = random.Random(seed)
+    texts = []
+    for _ in range(400):
+        obj = {"product": rnd.choice(["bolt-1", "KIT", "ñ"]),
+               "quantity": rnd.choice([1, 9, 2**31 - 1, 2**31, -5, "7", " 8 ", 2.5, True]),
+               "timestamp": rnd.choice([0, 1772409600000, 2**63, "12", None])}
+        if rnd.random() < 0.2:
+            obj.pop(rnd.choice(list(obj)))
+        if rnd.random() < 0.1:
+            obj["time"] = 1
+        text = json.dumps(obj)
+        texts.append(text[:rnd.randrange(1, len(text))] if rnd.random() < 0.1 else text)
+    df = spark.createDataFrame([(t.encode("utf-8"),) for t in texts], "value binary")
+    got = df.select(decode_quantity("value").alias("d")).collect()
+    for text, row in zip(texts, got):
+        ok, fields = expected_quantity(text)
+        assert row.d.ok == ok, text
+        if fields is not None:
+            e = row.d.event
+            assert (e.product, e.quantity, e.payload_timestamp) == fields, text
