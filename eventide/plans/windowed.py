@@ -356,3 +356,20 @@ SELECT emit.key, epoch_ms(emit.e - {WINDOW_MS}) AS window_start, epoch_ms(emit.e
 FROM emit JOIN pairs p ON p.key = emit.key AND p.e = emit.e AND p.seq <= emit.seq
 GROUP BY emit.key, emit.e, emit.partition, emit.seq
 """
+
+# A reading defines its windows while they are open (end > stream time -
+# grace) and counts in every open window that holds it.
+SLIDING_SUM_LATE_AWARE_SQL = f"""
+WITH r AS (SELECT * FROM ({TIMED_READINGS_SQL}) x),
+ends AS (
+  SELECT DISTINCT key, t AS e FROM r WHERE t > st - {SLIDING_GRACE_MS}
+  UNION
+  SELECT DISTINCT key, t + {WINDOW_MS} + 1 AS e FROM r
+  WHERE t + {WINDOW_MS} + 1 > st - {SLIDING_GRACE_MS}
+)
+SELECT ends.key, epoch_ms(e - {WINDOW_MS}) AS window_start, epoch_ms(e) AS window_end,
+       sum(r.value)::BIGINT AS total
+FROM ends JOIN r ON r.key = ends.key AND r.t BETWEEN e - {WINDOW_MS} AND e
+                 AND e > r.st - {SLIDING_GRACE_MS}
+GROUP BY ends.key, e
+"""
