@@ -1,5 +1,6 @@
 """Small hand-built logs with known answers: case rules, ties, window edges,
-late data, deletes and join bounds."""
+late data, deletes and join bounds.  All names, keys and values here are
+made up for the tests."""
 
 from __future__ import annotations
 

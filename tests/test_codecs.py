@@ -12,6 +12,7 @@ from eventide.plans.decoding import encoded_alerts
 from eventide.plans.inputs import decode_alerts
 
 ALERT_CASES = [
+    # Made-up payloads, some deliberately truncated or malformed.
     # (payload text, decodable, expected alert fields or None)
     ('{"name":"ANT","change":40,"up":false,"price":6.3,"timestamp":"2026-03-02T00:00:09.140"}',
      True, ("ANT", 40, False, 6.3, dt.datetime(2026, 3, 2, 0, 0, 9, 140000))),

@@ -22,6 +22,7 @@ SIZE = 50
 
 
 def random_log(seed: int, n: int = 300, keys: str = "AAAABC", spread: int = 400):
+    """A made-up log: random keys, values (some null or extreme) and times."""
     rnd = random.Random(seed)
     rows, seqs = [], {}
     for _ in range(n):
