@@ -39,10 +39,15 @@ def append_stream(df: DataFrame, out_dir: str, checkpoint: str,
 
 def changelog_stream(df: DataFrame, out_dir: str, checkpoint: str,
                      trigger: dict | None = None) -> StreamingQuery:
-    """Append each micro-batch's updated rows, tagged with ``batch_id``."""
+    """Append each micro-batch's updated rows, tagged with ``batch_id``.
+
+    Rows also carry ``processed_at``, the micro-batch's processing time, for
+    logs and lineage; it is not part of the table's state.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
+             .withColumn("processed_at", F.current_timestamp()) \
              .write.mode("append").parquet(out_dir)
 
     return (df.writeStream.outputMode("update")
