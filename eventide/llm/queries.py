@@ -5,9 +5,13 @@ Every function takes the session and the folder that holds the tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from eventide.llm.decontaminate import find_benchmark_passages
 from eventide.llm.near_duplicates import near_duplicates
+from eventide.llm.quality import fit_quality, score_quality
+from eventide.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -17,3 +21,37 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose 5-word shingles are 85 % alike, and the one each keeps."""
     return near_duplicates(_table(spark, folder, "documents"), threshold=0.85)
+
+
+def _held_out(folds: int, fold: int) -> Column:
+    """Documents kept from learning: a fold by the CRC-32 of the id's decimal text."""
+    own = F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
+    return F.coalesce(own, F.lit(False))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance that each document is of good quality; a quarter is held out from learning."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    learned = ~_held_out(4, 2)
+    trusted = _table(spark, folder, "labels").where((F.col("quality") == 1) & learned)
+    model = fit_quality(docs.where(learned), trusted)
+    return score_quality(docs, model).select(
+        "doc_id", _held_out(4, 2).alias("held_out"), F.col("quality_score").alias("score"),
+        (F.col("quality_score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance that each document is toxic, and where; a fifth is held out from learning."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    labels = _table(spark, folder, "labels").where(~_held_out(5, 0)).select("doc_id", "toxic")
+    model = fit_toxicity(docs, labels)
+    return score_toxicity(docs, model).select(
+        "doc_id", _held_out(5, 0).alias("held_out"), F.col("toxic_score").alias("score"),
+        (F.col("toxic_score") >= 0.5).cast("int").alias("predicted"),
+        F.col("toxic_passages").alias("passages"))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every passage of a document that repeats a benchmark item."""
+    return find_benchmark_passages(_table(spark, folder, "documents"),
+                                   _table(spark, folder, "benchmark"))

@@ -24,6 +24,8 @@ LOWER = np.where((_bytes >= 65) & (_bytes <= 90), _bytes + 32, _bytes).astype(np
 SPACES = (_bytes == 32) | ((_bytes >= 9) & (_bytes <= 13))
 #: All but ASCII letters and the bytes of other alphabets: words without punctuation.
 NOT_LETTERS = ~(((LOWER >= 97) & (LOWER <= 122)) | (_bytes >= 128))
+#: All but ASCII letters and digits and the bytes of other alphabets.
+NOT_WORDS = NOT_LETTERS & ~((_bytes >= 48) & (_bytes <= 57))
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -78,19 +80,21 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return offsets - offsets[0], np.frombuffer(data, dtype=np.uint8)[offsets[0]:offsets[-1]]
 
 
+def word_spans(offsets: np.ndarray, data: np.ndarray,
+               separators: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray]:
+    """First byte of each word, and the byte after its last."""
+    gaps = np.append(separators[data], True)
+    edge = np.zeros(len(data) + 1, dtype=bool)
+    edge[offsets] = True
+    before = np.append(True, gaps[:-1]) | edge
+    return (np.flatnonzero(~gaps & before),
+            np.flatnonzero(~gaps[:-1] & (gaps | edge)[1:]) + 1)
+
+
 def word_hashes(offsets: np.ndarray, data: np.ndarray,
                 separators: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray]:
     """Hash of each word, lower-cased in A-Z, and each text's bounds among the words."""
-    gaps = separators[data]
-    after = np.ones(len(data) + 1, dtype=bool)
-    after[1:-1] = gaps[:-1]
-    after[offsets] = True
-    starts = np.flatnonzero(~gaps & after[:-1])
-    after[:-1] = gaps
-    after[offsets] |= True
-    # A word ends before a separator, the next text or the end of the data.
-    closes = after[1:] if len(data) else after[:0]
-    stops = np.flatnonzero(~gaps & closes) + 1
+    starts, stops = word_spans(offsets, data, separators)
     hashes = np.empty(len(starts), dtype=np.uint64)
     done = 0
     while done < len(starts):
