@@ -20,8 +20,8 @@ from eventide.session import ship_package
 CELLS = 1 << 20
 #: Weight of the Dirichlet prior: this share of the corpus-wide word counts is added to each class.
 PRIOR = 0.05
-#: Labelled documents that the final calibration reads at most.
-SAMPLE = 20_000
+#: Labelled documents that a fit reads at most, a fifth of them for the final calibration.
+SAMPLE = 100_000
 #: Passages expected by chance fewer times than this in a clean document are significant.
 SIGNIFICANT = 0.01
 
@@ -46,17 +46,20 @@ class ToxicityModel:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
     """Learn word scores and their calibration from ``labels (doc_id, toxic)``.
 
-    Four fifths of the labelled documents, all of them and whole, give the word
-    counts; the last fifth, up to ``sample`` documents, gives the calibration, as
-    words that only one document has would flatter the ones counted.  Rows whose id,
-    text or label is null teach nothing.
+    A fit reads up to ``sample`` labelled documents, taken by a hash of the id.  Four
+    fifths of them give the word counts and the last fifth the calibration, as words
+    that only one document has would flatter the ones counted.  Rows whose id, text
+    or label is null teach nothing.
     """
     ship_package()
+    order = F.xxhash64("doc_id", F.lit("toxicity"))
     labels = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
     labels = labels.groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
-    part = F.pmod(F.xxhash64("doc_id", F.lit("toxicity")), F.lit(5))
+    labels = labels.orderBy(order, "doc_id").limit(sample)
+    part = F.pmod(order, F.lit(5))
     known = docs.select("doc_id", "text").where("text IS NOT NULL")
-    counts = (known.join(labels.where(part > 0), "doc_id")
+    # The sample's bound keeps this broadcast below some megabytes.
+    counts = (known.join(F.broadcast(labels.where(part > 0)), "doc_id")
               .mapInArrow(_counted, "cell int, toxic long, clean long, " + ", ".join(
                   f"kinds{k} long" for k in range(4)))
               .groupBy("cell")
@@ -68,8 +71,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> To
     toxic[cells] = independent(counts.column("toxic").to_numpy(), counts.column("kinds").to_numpy())
     clean[cells] = counts.column("clean").to_numpy()
     model = score_words(toxic, clean)
-    held = F.broadcast(labels.where(part == 0).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
-    seen = (score_toxicity(known.join(held, "doc_id"), model)
+    seen = (score_toxicity(known.join(F.broadcast(labels.where(part == 0)), "doc_id"), model)
             .select("toxic", "toxic_evidence").toArrow())
     return calibrated(model, seen.column("toxic_evidence").to_numpy(),
                       np.array(seen.column("toxic").to_pylist(), dtype=bool))
