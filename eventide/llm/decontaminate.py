@@ -136,7 +136,19 @@ def _bits(hashes: np.ndarray) -> np.ndarray:
 
 
 def _packed(sums: np.ndarray, size: int) -> np.ndarray:
-    return np.packbits(sums * 2 > size, axis=1).view(np.uint64).ravel()
+    return np.packbits(sums > size // 2, axis=1).view(np.uint64).ravel()
+
+
+def _window_sums(sums: dict[int, np.ndarray], cells: int) -> np.ndarray:
+    """Sums over each run of ``cells`` grid cells, from those of its halves (3 is 2 and 1)."""
+    if cells not in sums:
+        first = 2 if cells == 3 else cells // 2
+        a, b = _window_sums(sums, first), _window_sums(sums, cells - first)
+        if cells * GRID > 255:
+            a = a.astype(np.uint16)
+        n = max(len(sums[1]) - cells + 1, 0)
+        sums[cells] = a[:n] + b[first:first + n]
+    return sums[cells]
 
 
 def _search(batches: Iterator[pa.RecordBatch], index: BenchmarkIndex,
@@ -187,14 +199,15 @@ def _candidates(hashes: np.ndarray, bounds: np.ndarray,
     if not edges[-1] or not index.windows:
         return set()
     at = np.arange(edges[-1]) * GRID + np.repeat(bounds[:-1] - edges[:-1] * GRID, cells)
-    bits = sum(_bits(hashes[at + k]) for k in range(GRID))
-    sums = np.zeros((len(bits) + 1, 64), dtype=np.int32)
-    np.cumsum(bits, axis=0, out=sums[1:])
+    cell = _bits(hashes[at])
+    for k in range(1, GRID):
+        cell += _bits(hashes[at + k])
+    sums = {1: cell}
     room = np.repeat(edges[1:], cells) - np.arange(edges[-1])
     found = set()
     for size, own in index.windows.items():
         first = np.flatnonzero(room >= size // GRID)
-        prints = _packed(sums[first + size // GRID] - sums[first], size)
+        prints = _packed(_window_sums(sums, size // GRID), size)[first]
         given, near = own.near(prints)
         doc = np.searchsorted(edges, first[given], side="right") - 1
         start = (first[given] - edges[doc]) * GRID - own.offset[near]
