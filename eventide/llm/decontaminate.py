@@ -90,22 +90,33 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame,
     and neither do empty texts and nulls.  Repeated items and documents give repeated rows.
     """
     ship_package()
-    benchmark = benchmark.select("item_id", "text").where("item_id IS NOT NULL AND text IS NOT NULL")
-    blocks = max(1, -(-benchmark.count() // ITEMS))
     kind = docs.schema["doc_id"].dataType.simpleString()
     item_kind = benchmark.schema["item_id"].dataType.simpleString()
-    docs = docs.select("doc_id", "text")
     out = None
-    for block in range(blocks):
-        part = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        index = index_benchmark(part.toArrow())
-        found = docs.mapInArrow(partial(_search, index=index, threshold=threshold),
-                                f"doc_id {kind}, item_id {item_kind}, start int, end int, "
-                                "similarity double")
+    for index in _indexes(benchmark):
+        found = docs.select("doc_id", "text").mapInArrow(
+            partial(_search, index=index, threshold=threshold),
+            f"doc_id {kind}, item_id {item_kind}, start int, end int, similarity double")
         out = found if out is None else out.union(found)
     return out
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """``docs`` without those that hold a benchmark passage, by the same rules, in one pass."""
+    ship_package()
+    for index in _indexes(benchmark):
+        docs = docs.mapInArrow(partial(_clean, index=index, threshold=threshold), docs.schema)
+    return docs
+
+
+def _indexes(benchmark: DataFrame) -> Iterator[BenchmarkIndex]:
+    items = benchmark.select("item_id", "text").where("item_id IS NOT NULL AND text IS NOT NULL")
+    blocks = max(1, -(-items.count() // ITEMS))
+    for block in range(blocks):
+        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
+        yield index_benchmark(part.toArrow())
+
+
 def index_benchmark(items: pa.Table) -> BenchmarkIndex:
     items = items.combine_chunks()
     column = items.column("text")
@@ -151,29 +162,46 @@ def _window_sums(sums: dict[int, np.ndarray], cells: int) -> np.ndarray:
     return sums[cells]
 
 
+def _clean(batches: Iterator[pa.RecordBatch], index: BenchmarkIndex,
+           threshold: float) -> Iterator[pa.RecordBatch]:
+    for batch in words.slices(batches):
+        offsets, data = words.text_bytes(batch.column("text"))
+        hashes, bounds = words.word_hashes(offsets, data, words.NOT_WORDS)
+        clean = np.ones(batch.num_rows, dtype=bool)
+        clean[[row[0] for row in _passages(hashes, bounds, index, threshold)]] = False
+        yield batch.filter(pa.array(clean))
+
+
+def _passages(hashes: np.ndarray, bounds: np.ndarray, index: BenchmarkIndex,
+              threshold: float) -> list[tuple[int, int, int, int, float]]:
+    """``(text, item, first word, last word + 1, similarity)`` of each confirmed passage."""
+    rows: list[tuple] = []
+    hits = sorted(_candidates(hashes, bounds, index))
+    if not hits:
+        return rows
+    shingles, shingle_bounds = words.shingle_hashes(hashes, bounds, SHINGLE)
+    for doc, item, start in hits:
+        last = min(start + int(index.lengths[item]), int(bounds[doc + 1] - bounds[doc]))
+        first = max(start, 0)
+        window = shingles[shingle_bounds[doc] + first:shingle_bounds[doc] + last - SHINGLE + 1]
+        alike = _similarity(np.unique(window), index, item)
+        if alike < threshold:
+            continue
+        if rows and rows[-1][:2] == (doc, item) and rows[-1][3] > first:
+            if rows[-1][4] >= alike:
+                continue  # the same passage, a word or so off
+            rows.pop()
+        rows.append((doc, item, first, last, alike))
+    return rows
+
+
 def _search(batches: Iterator[pa.RecordBatch], index: BenchmarkIndex,
             threshold: float) -> Iterator[pa.RecordBatch]:
     for batch in words.slices(batches):
         offsets, data = words.text_bytes(batch.column("text"))
         hashes, bounds = words.word_hashes(offsets, data, words.NOT_WORDS)
-        hits = sorted(_candidates(hashes, bounds, index))
-        rows: list[tuple] = []
-        shingles = None
+        rows = _passages(hashes, bounds, index, threshold)
         spans: tuple[int, np.ndarray, np.ndarray] | None = None
-        for doc, item, start in hits:
-            if shingles is None:
-                shingles, shingle_bounds = words.shingle_hashes(hashes, bounds, SHINGLE)
-            last = min(start + int(index.lengths[item]), int(bounds[doc + 1] - bounds[doc]))
-            first = max(start, 0)
-            window = shingles[shingle_bounds[doc] + first:shingle_bounds[doc] + last - SHINGLE + 1]
-            alike = _similarity(np.unique(window), index, item)
-            if alike < threshold:
-                continue
-            if rows and rows[-1][0] == doc and rows[-1][1] == item and rows[-1][3] > first:
-                if rows[-1][4] >= alike:
-                    continue  # the same passage, a word or so off
-                rows.pop()
-            rows.append((doc, item, first, last, alike))
         out = []
         for doc, item, first, last, alike in rows:
             if spans is None or spans[0] != doc:

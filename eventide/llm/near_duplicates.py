@@ -8,7 +8,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.llm import words
@@ -82,6 +82,18 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle: int = 5) -
                     F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept")))
 
 
+def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle: int = 5) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates, that of the smallest ``doc_id``.
+
+    Of rows that share both id and text one stays.  Rows with a null ``doc_id`` all stay.
+    """
+    kept = near_duplicates(docs, threshold, shingle).where("kept AND doc_id IS NOT NULL")
+    unique = docs.join(kept.select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    copies = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
+    unique = unique.withColumn("__copy", F.row_number().over(copies)).where("__copy = 1")
+    return unique.drop("__copy").union(docs.where("doc_id IS NULL"))
+
+
 def _confirmed(docs: DataFrame, sets: DataFrame, groups: DataFrame, threshold: float,
                shingle: int) -> DataFrame:
     """Links ``(a, b)`` that join up each linked part of the candidate groups."""

@@ -9,9 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.decontaminate import find_benchmark_passages
+from eventide.llm.language import fit_languages, identify_languages
+from eventide.llm.mixing import mix_sources
 from eventide.llm.near_duplicates import near_duplicates
+from eventide.llm.personal_data import KINDS, find_personal_data, fit_personal_data
 from eventide.llm.quality import fit_quality, score_quality
 from eventide.llm.toxicity import fit_toxicity, score_toxicity
+from eventide.llm.urls import Rule, filter_urls, fit_url_filter, starter_labels
+from eventide.llm.vector_search import nearest_vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -55,3 +60,58 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every passage of a document that repeats a benchmark item."""
     return find_benchmark_passages(_table(spark, folder, "documents"),
                                    _table(spark, folder, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best inner products of every twentieth embedding with all others."""
+    return nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, digest and list of the personal data in every document."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = find_personal_data(docs, fit_personal_data(docs))
+    exact = F.filter("personal_data", lambda span: span["pattern"])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda span: F.concat_ws(
+        ":", span["kind"], span["start"].cast("string"), span["end"].cast("string"))), ",")
+    count = lambda kind: F.size(F.filter(exact, lambda span: span["kind"] == kind)).cast("long")
+    return found.select("doc_id", *[count(kind).alias(f"n_{kind}") for kind in KINDS],
+                        F.sha2(listed(exact), 256).alias("base_sha256"),
+                        listed(F.col("personal_data")).alias("spans"))
+
+
+#: Sources that publish books and references rather than web pages.
+BOOK_SOURCES = [f"src{n}" for n in range(12, 20)]
+#: Weights of the mix: books count more than their size, and less common languages too.
+MIX = {("web",): 2, ("books",): 3, ("web", "en"): 3, ("books", "en"): 2}
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """A training mix of nine tenths of the corpus's size, weighted by domain, language and source."""
+    docs = _table(spark, folder, "documents")
+    return mix_sources(with_domain(docs), MIX, budget=0.9, seed=17)
+
+
+def with_domain(docs: DataFrame) -> DataFrame:
+    books = F.coalesce(F.col("source").isin(BOOK_SOURCES), F.lit(False))
+    return docs.withColumn("domain", F.when(books, "books").otherwise("web"))
+
+
+#: Allowed and blocked parts of the web that no model may overrule.
+URL_RULES = [Rule("org", "/", "allow"), Rule("example.org", "/es/", "block"),
+             Rule("example.org", "/en/1", "block"), Rule("com", "/fr/", "allow"),
+             Rule("com", "/de/", "block")]
+
+
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule if by one."""
+    pages = _table(spark, folder, "pages").select("page_id", "url")
+    model = fit_url_filter(starter_labels(spark))
+    return filter_urls(pages, URL_RULES, model).select(
+        "page_id", "host", "path", "rule", "verdict", "blocked_chance")
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every page, with the evidence of its markup, address and host."""
+    model = fit_languages(_table(spark, folder, "documents"))
+    return identify_languages(_table(spark, folder, "pages").select("page_id", "url", "html"), model)
