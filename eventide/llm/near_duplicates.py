@@ -63,7 +63,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle: int = 5) -
                   .agg(F.min("doc_id").alias("node"), F.first("lefts").alias("lefts"),
                        F.first("rights").alias("rights")), "sets")
 
-    keys = (sets.select("node", F.explode("lefts").alias("left"), "rights")
+    # Each row gives m * m keys, so the small table is dealt out before it grows.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = (sets.repartition(tasks).select("node", F.explode("lefts").alias("left"), "rights")
             .select("node", "left", F.explode("rights").alias("right"))
             .select("node", F.xxhash64("left", "right").alias("key")))
     tables = keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last"))
