@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from eventide.session import ship_package
 
 #: Vectors in a leaf page, children of an inner page, and vectors in one tree.
-PAGE = 256
+PAGE = 512
 FANOUT = 32
 TREE = 100_000
 #: Queries that one pass over the vectors answers.
@@ -30,6 +30,7 @@ class _Page:
     away: np.ndarray
     points: np.ndarray
     rows: np.ndarray | None = None
+    values: np.ndarray | None = None
     children: list[_Page] | None = None
     radii: np.ndarray | None = None
 
@@ -56,7 +57,7 @@ class MTree:
         center = points[np.linalg.norm(points - points.mean(axis=0), axis=1).argmin()]
         away = np.linalg.norm(points - center, axis=1)
         if len(rows) <= PAGE:
-            return _Page(center, float(away.max()), away, points, rows)
+            return _Page(center, float(away.max()), away, points, rows, points[:, :-1].copy())
         pivots = points[self.random.choice(len(rows), FANOUT, replace=False)]
         nearest = ((pivots ** 2).sum(axis=1) - 2 * points @ pivots.T).argmin(axis=1)
         if (nearest == nearest[0]).all():  # copies of one vector, or nearly
@@ -74,8 +75,9 @@ class MTree:
         """
         lifted = np.append(query, 0.0).astype(np.float64)
         base = float((lifted ** 2).sum()) + self.top
-        ids, scores = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-        reach = np.inf
+        ids, scores = np.zeros(0, dtype=np.int64), np.zeros(0)
+        query = query.astype(np.float64)  # sums of whole numbers stay exact up to 2 ** 53
+        reach, least_score = np.inf, -np.inf
         waiting = [(0.0, 0, self.root, float(np.linalg.norm(lifted - self.root.center)))]
         order = 1
         while waiting:
@@ -92,19 +94,25 @@ class MTree:
                         order += 1
                 self.computed += len(near)
                 continue
-            rows = page.rows[np.abs(distance - page.away) <= reach]
-            rows = rows[self.ids[rows] != own]
+            near = np.abs(distance - page.away) <= reach
+            rows, points = ((page.rows, page.values) if near.all()
+                            else (page.rows[near], page.values[near]))
             self.computed += len(rows)
-            ids = np.concatenate((ids, self.ids[rows]))
-            scores = np.concatenate((scores, self.vectors[rows] @ query))
-            if len(ids) > k:
+            new = points @ query
+            good = np.flatnonzero(new >= least_score)
+            good = good[self.ids[rows[good]] != own]
+            if not len(good):
+                continue
+            ids = np.concatenate((ids, self.ids[rows[good]]))
+            scores = np.concatenate((scores, new[good]))
+            if len(ids) >= k:
                 best = np.lexsort((ids, -scores))[:k]
                 ids, scores = ids[best], scores[best]
-            if len(ids) == k:
+                least_score = scores[-1]
                 # Rounding must not cut off a tie.
-                reach = np.sqrt(max(base - 2 * float(scores.min()), 0.0)) * (1 + 1e-9) + 1e-6
+                reach = np.sqrt(max(base - 2 * least_score, 0.0)) * (1 + 1e-9) + 1e-6
         best = np.lexsort((ids, -scores))
-        return ids[best], scores[best]
+        return ids[best], scores[best].astype(np.int64)
 
 
 def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20,
