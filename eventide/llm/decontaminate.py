@@ -67,7 +67,7 @@ class _Index:
 class BenchmarkIndex:
     """Items by number: id, word count, shingles with weights; and the window indexes by size."""
 
-    ids: list
+    ids: pa.Array
     lengths: np.ndarray
     shingles: list[np.ndarray]
     weights: list[np.ndarray]
@@ -138,7 +138,8 @@ def index_benchmark(items: pa.Table) -> BenchmarkIndex:
         at, item, offset = np.array(entries).T
         bits = _bits(hashes[at[:, None] + np.arange(size)].ravel()).reshape(len(at), size, 64)
         windows[size] = _Index(_packed(bits.sum(axis=1, dtype=np.int32), size), item, offset)
-    return BenchmarkIndex(items.column("item_id").to_pylist(), lengths, sets,
+    ids = pa.concat_arrays(items.column("item_id").chunks or [pa.nulls(0, pa.int64())])
+    return BenchmarkIndex(ids, lengths, sets,
                           [weight[np.searchsorted(every, s)] for s in sets], rare, windows)
 
 
@@ -209,14 +210,13 @@ def _search(batches: Iterator[pa.RecordBatch], index: BenchmarkIndex,
                 chars = np.concatenate(([0], np.cumsum((text & 0xC0) != 0x80)))
                 starts, stops = words.word_spans(np.array([0, len(text)]), text, words.NOT_WORDS)
                 spans = (doc, chars[starts], chars[stops])
-            out.append((batch.column("doc_id")[doc].as_py(), index.ids[item],
-                        int(spans[1][first]), int(spans[2][last - 1]), alike))
+            out.append((doc, item, spans[1][first], spans[2][last - 1], alike))
         if out:
-            yield pa.RecordBatch.from_pylist([dict(zip(
-                ["doc_id", "item_id", "start", "end", "similarity"], row)) for row in out],
-                pa.schema([("doc_id", batch.schema.field("doc_id").type),
-                           ("item_id", pa.infer_type(index.ids)), ("start", pa.int32()),
-                           ("end", pa.int32()), ("similarity", pa.float64())]))
+            doc, item, start, end, alike = map(np.array, zip(*out))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(doc)), index.ids.take(pa.array(item)),
+                 pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32)), pa.array(alike)],
+                ["doc_id", "item_id", "start", "end", "similarity"])
 
 
 def _candidates(hashes: np.ndarray, bounds: np.ndarray,

@@ -111,11 +111,13 @@ def fit_potentials(factor: np.ndarray, a: np.ndarray, b: np.ndarray,
     for k in (1, 2):
         np.add.at(pairs[k], (a[factor == k], b[factor == k]), n[factor == k])
     pairs += pairs.transpose(0, 2, 1)
-    pairs[2] += np.eye(labels) * 2  # repeats agree unless the corpus says otherwise
+    pairs[2] += np.eye(labels) * 20  # repeats agree unless the corpus says otherwise
     met = np.log(pairs / pairs.sum(axis=(1, 2), keepdims=True))
     alone = np.log(pairs.sum(axis=2) / pairs.sum(axis=(1, 2))[:, None])
     met -= alone[:, :, None] + alone[:, None, :]
-    return PersonalDataModel(np.log(shapes / shapes.sum(axis=1, keepdims=True)).astype(np.float32),
+    # Bounded, so that a labelled repeat can outweigh a mention's own form.
+    own = np.maximum(np.log(shapes / shapes.sum(axis=1, keepdims=True)), -3.5)
+    return PersonalDataModel(own.astype(np.float32),
                              np.clip(met[1], -1, 1), np.clip(met[2], -4, 4))
 
 
@@ -264,10 +266,12 @@ def _observed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for text in _texts(batch):
             mentions, labels = _mentions(text, pattern_spans(text))
-            labels = np.maximum(labels, 0)
-            seen = [(0, _shape(text[s:e]), int(labels[i])) for i, (s, e) in enumerate(mentions)]
-            seen += [(int(k) + 1, int(labels[i]), int(labels[j]))
-                     for (i, j), k in zip(*_edges(text, mentions))]
+            known = np.maximum(labels, 0)
+            seen = [(0, _shape(text[s:e]), int(known[i])) for i, (s, e) in enumerate(mentions)]
+            # A repeat that the patterns missed says nothing on whether repeats agree.
+            seen += [(int(k) + 1, int(known[i]), int(known[j]))
+                     for (i, j), k in zip(*_edges(text, mentions))
+                     if k == 0 or (labels[i] < 0) == (labels[j] < 0)]
             for key in seen:
                 counts[key] = counts.get(key, 0) + 1
     if counts:
