@@ -62,22 +62,6 @@ def payload_text(value: str | Column) -> Column:
     return _col(value).cast("string")
 
 
-def _object_shape(text: Column, fields: list[str]) -> tuple[Column, Column]:
-    """Parse ``text`` as a JSON object with every field read as raw text.
-
-    Returns the parsed struct and a flag that is true when the text is one
-    JSON object holding no field outside ``fields``.
-    """
-    schema = ", ".join(f"`{f}` string" for f in fields) + ", `_corrupt` string"
-    parsed = F.from_json(text, schema,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    keys = F.json_object_keys(text)
-    allowed = F.array(*[F.lit(f) for f in fields])
-    well_formed = (keys.isNotNull() & parsed["_corrupt"].isNull()
-                   & (F.size(F.array_except(keys, allowed)) == 0))
-    return parsed, well_formed
-
-
 def _typed_field(raw: Column, data_type: T.DataType) -> tuple[Column, Column]:
     """A field's raw JSON text as ``data_type``, and whether it fits that type.
 
@@ -113,43 +97,55 @@ def _typed_field(raw: Column, data_type: T.DataType) -> tuple[Column, Column]:
 def _scalar_text(text: Column, name: str, raw: Column) -> Column:
     """False when a text field holds a JSON object or array, which a strict
     mapper does not turn into text.  Spark reads both as their JSON text, so
-    a value that starts like one is parsed again as a map and as an array;
-    other values need no second parse."""
+    for a value that starts like one, the payload shows whether it was quoted."""
     looks_nested = F.trim(raw).startswith("{") | F.trim(raw).startswith("[")
-    as_map = F.from_json(text, f"`{name}` map<string,string>")[name]
-    as_array = F.from_json(text, f"`{name}` array<string>")[name]
-    return F.when(looks_nested, as_map.isNull() & as_array.isNull()).otherwise(F.lit(True))
+    return ~(F.coalesce(looks_nested, F.lit(False))
+             & text.rlike(rf'"\Q{name}\E"\s*:\s*[\[{{]'))
 
 
 def decode_json(value: str | Column, schema: T.StructType,
-                defaults: dict[str, object] | None = None) -> Column:
+                defaults: dict[str, object] | None = None, record: str = "record",
+                names: dict[str, str] | None = None) -> Column:
     """Decode a JSON payload into ``schema`` by a strict object mapper's rules.
 
-    Returns a struct ``ok boolean, record <schema>``.  The payload must be
-    one JSON object with no field outside ``schema``; each present field
-    must fit its type; a missing or null field reads as its entry in
-    ``defaults`` (the zero of a primitive), else null.  A null payload or the
-    JSON literal ``null`` is decodable and gives a null record.  Anything
-    else (truncated text, an unknown field, a value of the wrong type) makes
-    ``ok`` false.
+    Returns a struct ``ok boolean, <record> <schema>``, its fields renamed by
+    ``names``.  The payload must be one JSON object with no field outside
+    ``schema``; each present field must fit its type; a missing or null field
+    reads as its entry in ``defaults`` (the zero of a primitive), else null.  A
+    null payload or the JSON literal ``null`` is decodable and gives a null record.
+    Anything else (truncated text, an unknown field, a value of the wrong type)
+    makes ``ok`` false.
     """
-    defaults = defaults or {}
     text = payload_text(value)
-    literal_null = F.trim(text) == F.lit("null")
-    parsed, decodable = _object_shape(text, schema.fieldNames())
+    fields = ", ".join(f"`{f}` string" for f in schema.fieldNames()) + ", `_corrupt` string"
+    parsed = F.from_json(text, fields, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
+    payload = F.struct(text.alias("text"), parsed.alias("fields"),
+                       F.json_object_keys(text).alias("keys"))
+    # The lambda binds the parsed payload to a name; written out, every use of a
+    # field would parse the text again.
+    return F.transform(F.array(payload), lambda p: _decoded(p, schema, defaults or {}, record,
+                                                            names or {}))[0]
+
+
+def _decoded(payload: Column, schema: T.StructType, defaults: dict[str, object], record: str,
+             names: dict[str, str]) -> Column:
+    text, keys = payload["text"], payload["keys"]
+    allowed = F.array(*[F.lit(f) for f in schema.fieldNames()])
+    decodable = (keys.isNotNull() & payload["fields"]["_corrupt"].isNull()
+                 & (F.size(F.array_except(keys, allowed)) == 0))
     fields = []
     for field in schema.fields:
-        typed, fits = _typed_field(parsed[field.name], field.dataType)
+        raw = payload["fields"][field.name]
+        typed, fits = _typed_field(raw, field.dataType)
         if isinstance(field.dataType, T.StringType):
-            fits = fits & _scalar_text(text, field.name, parsed[field.name])
+            fits = fits & _scalar_text(text, field.name, raw)
         if field.name in defaults:
             typed = F.coalesce(typed, F.lit(defaults[field.name]).cast(field.dataType))
-        fields.append(typed.alias(field.name))
+        fields.append(typed.alias(names.get(field.name, field.name)))
         decodable = decodable & fits
-    is_null = text.isNull() | literal_null
-    return F.struct(
-        (is_null | F.coalesce(decodable, F.lit(False))).alias("ok"),
-        F.when(~is_null & decodable, F.struct(*fields)).alias("record"))
+    is_null = text.isNull() | (F.trim(text) == F.lit("null"))
+    return F.struct((is_null | F.coalesce(decodable, F.lit(False))).alias("ok"),
+                    F.when(~is_null & decodable, F.struct(*fields)).alias(record))
 
 
 # The alert payload; a missing change, up or price reads as 0, false, 0.0.
@@ -178,12 +174,7 @@ def decode_alert(value: str | Column) -> Column:
     alert_time>``.  ``ok`` is false for an undecodable payload.  A null
     payload or the JSON literal ``null`` is decodable and gives a null alert.
     """
-    d = decode_json(value, ALERT_JSON, ALERT_DEFAULTS)
-    r = d["record"]
-    alert = F.struct(r["name"].alias("name"), r["change"].alias("change"),
-                     r["up"].alias("up"), r["price"].alias("price"),
-                     r["timestamp"].alias("alert_time"))
-    return F.struct(d["ok"].alias("ok"), F.when(r.isNotNull(), alert).alias("alert"))
+    return decode_json(value, ALERT_JSON, ALERT_DEFAULTS, "alert", {"timestamp": "alert_time"})
 
 
 def decode_quantity(value: str | Column) -> Column:
@@ -192,11 +183,8 @@ def decode_quantity(value: str | Column) -> Column:
     Returns a struct ``ok boolean, event struct<product, quantity,
     payload_timestamp>``; numbers outside their type are undecodable.
     """
-    d = decode_json(value, QUANTITY_JSON, QUANTITY_DEFAULTS)
-    r = d["record"]
-    event = F.struct(r["product"].alias("product"), r["quantity"].alias("quantity"),
-                     r["timestamp"].alias("payload_timestamp"))
-    return F.struct(d["ok"].alias("ok"), F.when(r.isNotNull(), event).alias("event"))
+    return decode_json(value, QUANTITY_JSON, QUANTITY_DEFAULTS, "event",
+                       {"timestamp": "payload_timestamp"})
 
 
 def encode_json(record: Column) -> Column:

@@ -91,9 +91,8 @@ def running(df: DataFrame, group: list[str], order: list[str | Column],
         *[F.col(k).alias(c) for k, c in zip(keys, carry_keys)],
         *[_carry(F.col(name), m.kind, before).alias(f"_carry_{name}")
           for name, m in measures.items()])
-    # Null-safe equality infers no extra filter on one side, which keeps the
-    # two uses of the shuffled rows identical, so the exchange is reused.
-    on = [scanned[k].eqNullSafe(carries[c]) for k, c in zip(keys, carry_keys)]
+    # Plain equality on the scan's own keys: the rows are joined where they are.
+    on = [scanned[k] == carries[c] for k, c in zip(keys, carry_keys)]
     joined = scanned.join(carries, on=on, how="inner").drop(*carry_keys)
     return joined.withColumns({
         name: _combine(F.col(f"_carry_{name}"), F.col(name), m.kind)

@@ -7,8 +7,6 @@ look-alike letters do not.
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +15,8 @@ from eventide.operators.scans import SUM, Measure, running, time_block
 from eventide.operators.taps import tap
 from eventide.operators.transforms import allow_list, lower_key_value, rekey
 from eventide.plans.inputs import FLAVOR_CHOICES, text_log
-from eventide.session import job_folder
-from eventide.sources.logs import TEXT_LOG, distinct_records, ingest_log
+from eventide.sources.logs import TEXT_LOG, distinct_records
+from eventide.streaming.ingest import ingest_log
 
 # The flavors a choice may name, compared after lower-casing.
 FLAVORS = ("caramel", "hazelnut", "mocha", "peppermint")
@@ -105,8 +103,7 @@ def tap_flavor_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_flavor_choices(spark: SparkSession, folder: str) -> DataFrame:
     """Copy the choice log into a typed table below the session's checkpoint folder."""
-    out = job_folder(spark, "ingest_flavor_choices", folder)
-    return ingest_log(spark, folder, FLAVOR_CHOICES, posixpath.join(out, "table"), TEXT_LOG)
+    return ingest_log(spark, folder, FLAVOR_CHOICES, TEXT_LOG, "ingest_flavor_choices")
 
 
 # Expected-result SQL (DuckDB) over the raw log, as tests of the jobs above.  Both

@@ -8,8 +8,6 @@ are re-keyed by language, both sides lower-cased, and counted per language
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +15,8 @@ from eventide.operators.aggregates import count_per_key
 from eventide.operators.scans import SUM, Measure, running, time_block
 from eventide.operators.transforms import allow_list, rekey
 from eventide.plans.inputs import SURVEY_VOTES, text_log
-from eventide.session import job_folder
-from eventide.sources.logs import TEXT_LOG, distinct_records, ingest_log
+from eventide.sources.logs import TEXT_LOG, distinct_records
+from eventide.streaming.ingest import ingest_log
 
 # The languages a survey vote may name, in their only valid spelling.
 LANGUAGES = ("Go", "Java", "Python")
@@ -74,8 +72,7 @@ def vote_count_changelog(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_survey_votes(spark: SparkSession, folder: str) -> DataFrame:
     """Copy the vote log into a typed table below the session's checkpoint folder."""
-    out = job_folder(spark, "ingest_survey_votes", folder)
-    return ingest_log(spark, folder, SURVEY_VOTES, posixpath.join(out, "table"), TEXT_LOG)
+    return ingest_log(spark, folder, SURVEY_VOTES, TEXT_LOG, "ingest_survey_votes")
 
 
 # Expected-result SQL (DuckDB) over the raw log, as tests of the jobs above.  DuckDB

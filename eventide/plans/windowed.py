@@ -104,13 +104,6 @@ def sliding_quantity_sum(spark: SparkSession, folder: str) -> DataFrame:
     return windowed_sum(quantity_readings(spark, folder), "SL")
 
 
-def windowed_sum_entry(spark: SparkSession, folder: str) -> DataFrame:
-    """Entry point run with its defaults: tumbling sums of the integer log."""
-    return windowed_sum_by_mode(spark, folder, "TM", "int")
-
-
-# Changelogs -----------------------------------------------------------------
-
 def tumbling_sum_changelog(spark: SparkSession, folder: str) -> DataFrame:
     """After each reading, its tumbling window's running sum."""
     return windows.window_changelog(metric_readings(spark, folder, distinct=False), WINDOW_MS,

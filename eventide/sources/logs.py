@@ -95,27 +95,15 @@ def distinct_records_stream(df: DataFrame, horizon: str = "24 hours") -> DataFra
               .dropDuplicatesWithinWatermark(RECORD_ID))
 
 
-def ingest_log(spark: SparkSession, folder: str, table: str, out_dir: str,
-               schema: T.StructType = TEXT_LOG, horizon: str = "24 hours",
-               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Copy a topic log into a typed Parquet table, each record once.
-
-    The copy runs as an incremental stream with a checkpoint below
-    ``out_dir``: re-running it on the same input adds nothing, and a run that
-    stops midway resumes where it left off without writing a record twice.
-    Text is kept exactly as sent.  Returns the written table.
+def from_kafka(df: DataFrame, value_type: T.DataType = T.BinaryType()) -> DataFrame:
+    """Rows in a Kafka source's own columns as a topic log, in batch or as a stream.
+
+    ``offset`` becomes ``seq`` and ``timestamp`` ``ts``; keys, which Kafka holds as
+    bytes, are read as text, and so are values if ``value_type`` says so.
     """
-    source = read_log_stream(spark, folder, table, schema, max_files_per_trigger)
-    records = distinct_records_stream(source, horizon)
-    data = posixpath.join(out_dir, "data")
-    query = (records.select(*schema.fieldNames())
-             .writeStream.format("parquet")
-             .option("checkpointLocation", posixpath.join(out_dir, "_checkpoint"))
-             .outputMode("append")
-             .trigger(availableNow=True)
-             .start(data))
-    query.awaitTermination()
-    return spark.read.schema(schema).parquet(data)
+    return df.select(F.col("key").cast("string"), F.col("value").cast(value_type),
+                     F.col("timestamp").alias("ts"), F.col("partition").cast("int"),
+                     F.col("offset").cast("long").alias("seq"))
 
 
 def write_keyed_log(df: DataFrame, out_dir: str, partitions: int,
@@ -124,13 +112,14 @@ def write_keyed_log(df: DataFrame, out_dir: str, partitions: int,
     """Publish rows as a keyed log folder.
 
     Rows are hash-partitioned by key into ``partitions`` output partitions, so
-    all records of a key land in one partition, and each partition is written
-    in arrival order.  Each output partition is a sub-folder
-    ``partition=<n>``; within it, files hold the rows sorted by ``order``.
+    all records of a key land in one.  Each output partition is a sub-folder
+    ``partition=<n>``.  Rows are dealt to tasks by ranges of partition and
+    ``order``, so a large partition is many files, each in order and all of
+    one file's rows before those of the next.
     """
     target = F.pmod(F.hash(F.col(key)), F.lit(partitions))
     (df.withColumn("partition", target)
-       .repartition(partitions, "partition")
+       .repartitionByRange("partition", *order)
        .sortWithinPartitions("partition", *order)
        .write.mode("errorifexists")
        .partitionBy("partition")

@@ -49,7 +49,12 @@ def commit(spark: SparkSession, store: str, df: DataFrame,
            partition_by: list[str] | None = None) -> str:
     """Write ``df`` as the next snapshot of ``store``; returns its folder."""
     snaps = committed(spark, store)
-    n = snaps[-1][0] + 1 if snaps else 0
+    return commit_as(spark, store, snaps[-1][0] + 1 if snaps else 0, df, partition_by)
+
+
+def commit_as(spark: SparkSession, store: str, n: int, df: DataFrame,
+              partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as snapshot ``n`` of ``store``; returns its folder."""
     path = posixpath.join(store, f"snap-{n:010d}-{uuid.uuid4().hex}")
     writer = df.write.mode("errorifexists")
     if partition_by:

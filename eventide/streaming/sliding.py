@@ -4,8 +4,8 @@ Spark's ``window`` gives hopping windows only; windows anchored on records
 need the key's recent readings.  Each key keeps the readings that an open
 window can still include (time at or after ``watermark - size - 1``), and
 each micro-batch re-sums, with numpy over the sorted times, every window
-that its new readings fall in or create.  A window is closed once its end
-is at or before the watermark minus the grace; closed windows are not
+that its new readings fall in or create.  A window is closed once the latest
+time seen has reached its end plus the grace; closed windows are not
 emitted again.  The state per key is bounded by the watermark delay, not by
 the length of the log.
 """
@@ -51,7 +51,7 @@ def window_totals(times: np.ndarray, values: np.ndarray, size_ms: int,
     return ends[held], (prefix[hi] - prefix[lo])[held]
 
 
-def _make_step(size_ms: int, grace_ms: int):
+def _make_step(size_ms: int):
     def step(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         kept = np.array(json.loads(state.get[0]), dtype=np.int64).reshape(-1, 2) \
             if state.exists else np.empty((0, 2), dtype=np.int64)
@@ -68,7 +68,8 @@ def _make_step(size_ms: int, grace_ms: int):
         rows = pd.DataFrame(columns=OUTPUT_SCHEMA.fieldNames())
         if len(kept) and len(new_t):
             ends, totals = window_totals(kept[:, 0], kept[:, 1], size_ms, int(new_t.min()))
-            open_ = ends > watermark - grace_ms
+            # The watermark already lags by size and grace behind the latest time seen.
+            open_ = ends > watermark + size_ms
             ends, totals = ends[open_], totals[open_]
             rows = pd.DataFrame({
                 "key": key[0],
@@ -92,7 +93,7 @@ def watermark_delay(size_ms: int, grace_ms: int) -> str:
     return f"{size_ms + grace_ms} milliseconds"
 
 
-def sliding_sum_stream(readings: DataFrame, size_ms: int, grace_ms: int) -> DataFrame:
+def sliding_sum_stream(readings: DataFrame, size_ms: int) -> DataFrame:
     """Sliding-window sums of ``key, value, ts`` readings, as an update stream.
 
     ``readings`` must carry a watermark on ``ts`` of :func:`watermark_delay`,
@@ -101,5 +102,5 @@ def sliding_sum_stream(readings: DataFrame, size_ms: int, grace_ms: int) -> Data
     ship_package()
     timed = readings.where(F.col("key").isNotNull())
     return timed.select("key", "ts", "value").groupBy("key").applyInPandasWithState(
-        _make_step(size_ms, grace_ms), OUTPUT_SCHEMA, STATE_SCHEMA, "update",
+        _make_step(size_ms), OUTPUT_SCHEMA, STATE_SCHEMA, "update",
         GroupStateTimeout.EventTimeTimeout)
