@@ -225,9 +225,13 @@ def sliding_sum(df: DataFrame, size_ms: int, key: str = "key", value: str = "val
 def windowed_reduce(df: DataFrame, reducer: Callable[[Column, Column], Column] | Column,
                     size_ms: int, hop_ms: int | None = None, key: str = "key",
                     value: str = "value", ts: str = "ts", order: str = "seq",
-                    block_width: int = 1 << 16, name: str = "reduced") -> DataFrame:
+                    block_width: int = 1 << 16, name: str = "reduced",
+                    sliding: bool = False) -> DataFrame:
     """Reduce each key's values per window with a caller-supplied reducer.
 
+    Windows tumble, hop by ``hop_ms`` or, with ``sliding``, are the record-anchored
+    ones of :func:`sliding_sum`.
+
     ``reducer`` is either an aggregate ``Column`` (``F.max("value")``, a
     grouped-aggregate pandas UDF, ...) or a binary function of Columns
     ``(acc, x) -> Column`` applied in arrival order.  A binary reducer must be
@@ -235,7 +239,7 @@ def windowed_reduce(df: DataFrame, reducer: Callable[[Column, Column], Column] |
     offsets first, then the block results in order, so no window's values
     are gathered whole into one task.
     """
-    if isinstance(reducer, Column):
+    if isinstance(reducer, Column) and not sliding:
         return windowed_aggregate(df, reducer, size_ms, hop_ms, key, ts, name)
 
     def fold(items: Column) -> Column:
@@ -243,7 +247,17 @@ def windowed_reduce(df: DataFrame, reducer: Callable[[Column, Column], Column] |
         rest = F.slice(items, 2, F.greatest(F.size(items) - 1, F.lit(0)))
         return F.aggregate(rest, head, lambda acc, x: reducer(acc, x["v"]))
 
-    pairs = with_windows(df, size_ms, hop_ms, ts).withColumn("_blk", offset_block(order, block_width))
+    if sliding:
+        pairs = sliding_window_pairs(df, size_ms, key, ts, value).withColumn(
+            "window_start_ms", F.col("end_ms") - size_ms)
+        key, value = "key", "value"
+    else:
+        pairs = with_windows(df, size_ms, hop_ms, ts)
+    if isinstance(reducer, Column):
+        return pairs.groupBy("key", "window_start_ms").agg(reducer.alias(name)).select(
+            "key", _ts(F.col("window_start_ms")).alias("window_start"),
+            _ts(F.col("window_start_ms") + size_ms).alias("window_end"), name)
+    pairs = pairs.withColumn("_blk", offset_block(order, block_width))
     per_block = (pairs.groupBy(F.col(key).alias("key"), "window_start_ms", "_blk")
                       .agg(F.sort_array(F.collect_list(F.struct(F.col(order).alias("o"),
                                                                 F.col(value).alias("v"))))

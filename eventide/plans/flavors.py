@@ -7,6 +7,9 @@ look-alike letters do not.
 
 from __future__ import annotations
 
+import posixpath
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from eventide.operators.scans import SUM, Measure, running, time_block
 from eventide.operators.taps import tap
 from eventide.operators.transforms import allow_list, lower_key_value, rekey
 from eventide.plans.inputs import FLAVOR_CHOICES, text_log
+from eventide.session import job_folder
 from eventide.sources.logs import TEXT_LOG, distinct_records
 from eventide.streaming.ingest import ingest_log
 
@@ -65,22 +69,6 @@ def choice_count_changelog(spark: SparkSession, folder: str) -> DataFrame:
         "flavor", "user", "ts", "partition", "seq", "running_choices")
 
 
-def tap_counts(log: DataFrame) -> DataFrame:
-    """How many records entered the job, passed the allow-list, and were counted.
-
-    The three figures come from one pass over the de-duplicated log, as
-    conditional counts, so they cost one aggregation and never alter the
-    observed job's rows.
-    """
-    records = distinct_records(log.select("key", "value", "partition", "seq"))
-    lowered = F.lower("value")
-    valid = lowered.isin(list(FLAVORS))
-    return records.agg(
-        F.count(F.lit(1)).alias("records_in"),
-        F.count(F.when(valid, 1)).alias("records_valid"),
-        F.count(F.when(valid & F.col("key").isNotNull(), 1)).alias("records_counted"))
-
-
 def tapped_choice_counts(log: DataFrame) -> tuple[DataFrame, Observation, Observation]:
     """Choice counts with two taps: records entering and records valid.
 
@@ -97,8 +85,13 @@ def tapped_choice_counts(log: DataFrame) -> tuple[DataFrame, Observation, Observ
 
 
 def tap_flavor_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Records in, valid and counted for the flavor job, as one row."""
-    return tap_counts(text_log(spark, folder, FLAVOR_CHOICES))
+    """Run the choice counts and report their records in, valid and counted, as one row."""
+    counts, entered, passed = tapped_choice_counts(text_log(spark, folder, FLAVOR_CHOICES))
+    run_folder = posixpath.join(job_folder(spark, "tap_flavor_counts", folder), uuid.uuid4().hex)
+    counts.write.parquet(run_folder)  # the job's own output, as without the taps
+    seen = {**entered.get, **passed.get}
+    names = ["records_in", "records_valid", "records_counted"]
+    return spark.range(1).select(*[F.lit(seen[name]).cast("long").alias(name) for name in names])
 
 
 def ingest_flavor_choices(spark: SparkSession, folder: str) -> DataFrame:

@@ -153,6 +153,18 @@ def quantity_tumbling_late_aware(spark: SparkSession, folder: str) -> DataFrame:
                                          WINDOW_MS, distinct_rows=True)
 
 
+def quantity_hopping_late_aware(spark: SparkSession, folder: str) -> DataFrame:
+    """Hopping quantity sums that leave a late record out of each window already closed."""
+    return windows.late_aware_window_sum(quantity_readings(spark, folder, distinct=False),
+                                         WINDOW_MS, HOP_MS, distinct_rows=True)
+
+
+def quantity_sliding_late_aware(spark: SparkSession, folder: str) -> DataFrame:
+    """Sliding quantity sums with 500 ms grace that leave out late records."""
+    return windows.sliding_sum(quantity_readings(spark, folder, distinct=False), WINDOW_MS,
+                               grace_ms=SLIDING_GRACE_MS, distinct_rows=True)
+
+
 # Custom reducer -------------------------------------------------------------
 
 def largest_reading(acc: Column, x: Column) -> Column:
@@ -164,10 +176,10 @@ def windowed_custom_reduce(spark: SparkSession, folder: str,
                            reducer: Callable[[Column, Column], Column] = largest_reading,
                            mode: str = "TM") -> DataFrame:
     """Reduce readings per device and window with a caller-supplied reducer."""
-    hop = HOP_MS if mode == "HP" else None
-    if mode not in ("TM", "HP"):
-        raise ValueError(f"custom reducers run on TM or HP windows, not {mode!r}")
-    return windows.windowed_reduce(metric_readings(spark, folder), reducer, WINDOW_MS, hop)
+    if mode not in MODES:
+        raise ValueError(f"unknown window mode {mode!r}; expected one of {MODES}")
+    return windows.windowed_reduce(metric_readings(spark, folder), reducer, WINDOW_MS,
+                                   HOP_MS if mode == "HP" else None, sliding=mode == "SL")
 
 
 def stamped_quantities(spark: SparkSession, folder: str) -> DataFrame:
@@ -366,3 +378,8 @@ FROM ends JOIN r ON r.key = ends.key AND r.t BETWEEN e - {WINDOW_MS} AND e
                  AND e > r.st - {SLIDING_GRACE_MS}
 GROUP BY ends.key, e
 """
+
+QUANTITY_HOPPING_LATE_AWARE_SQL = HOPPING_SUM_LATE_AWARE_SQL.replace(
+    METRIC_READINGS_SQL, QUANTITY_READINGS_SQL)
+QUANTITY_SLIDING_LATE_AWARE_SQL = SLIDING_SUM_LATE_AWARE_SQL.replace(
+    METRIC_READINGS_SQL, QUANTITY_READINGS_SQL)

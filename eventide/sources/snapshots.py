@@ -45,19 +45,14 @@ def latest(spark: SparkSession, store: str) -> str | None:
     return snaps[-1][1] if snaps else None
 
 
-def commit(spark: SparkSession, store: str, df: DataFrame,
-           partition_by: list[str] | None = None) -> str:
+def commit(spark: SparkSession, store: str, df: DataFrame) -> str:
     """Write ``df`` as the next snapshot of ``store``; returns its folder."""
     snaps = committed(spark, store)
-    return commit_as(spark, store, snaps[-1][0] + 1 if snaps else 0, df, partition_by)
+    return commit_as(spark, store, snaps[-1][0] + 1 if snaps else 0, df)
 
 
-def commit_as(spark: SparkSession, store: str, n: int, df: DataFrame,
-              partition_by: list[str] | None = None) -> str:
+def commit_as(spark: SparkSession, store: str, n: int, df: DataFrame) -> str:
     """Write ``df`` as snapshot ``n`` of ``store``; returns its folder."""
     path = posixpath.join(store, f"snap-{n:010d}-{uuid.uuid4().hex}")
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return path

@@ -1,27 +1,29 @@
 """Streaming jobs and merges fed in slices must end where the batch job ends.
 
-Each log is cut into slices by record time; the slices arrive as separate
-files, one of them twice, and the job is stopped and restarted from its
-checkpoint between deliveries.
+Each log is cut into slices in the order its records arrived, so that some are
+late; the slices arrive as separate files, one of them twice, and the job is
+stopped and restarted from its checkpoint between deliveries.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from eventide.plans import alerts, decoding, flavors, merges, metrics, survey, windowed
-from eventide.sources.logs import BINARY_LOG, TEXT_LOG, read_log
+from eventide.sources.logs import BINARY_LOG, TEXT_LOG, from_kafka, read_log
 from eventide.streaming import jobs
 from tests.frames import assert_same_rows, spark_rows
 
 
 def slices(spark, sf_dir, table, schema):
-    log = read_log(spark, sf_dir, table, schema)
-    hour = F.hour("ts")
-    return [log.where(hour < 9), log.where((hour >= 9) & (hour < 17)), log.where(hour >= 17)]
+    log = read_log(spark, sf_dir, table, schema).coalesce(1)
+    place = log.withColumn("place", F.monotonically_increasing_id())
+    third = log.count() // 3 + 1
+    return [place.where(F.floor(F.col("place") / third) == i).drop("place") for i in range(3)]
 
 
 def deliver(parts, folder, table, upto):
@@ -47,15 +49,14 @@ def deliver(parts, folder, table, upto):
                 os.link(os.path.join(staged, f), os.path.join(log_dir, f"{name}-{f}"))
 
 
-def run_in_two_steps(spark, sf_dir, scratch, tables, job):
-    """Run the job on two slices, then restart it after the rest arrived."""
+def run_in_steps(spark, sf_dir, scratch, tables, job):
+    """Run the job after each delivery, restarted every time."""
     parts = {t: slices(spark, sf_dir, t, s) for t, s in tables.items()}
-    for t in tables:
-        deliver(parts[t], scratch, t, 2)
-    job(spark, scratch)
-    for t in tables:
-        deliver(parts[t], scratch, t, 3)
-    return job(spark, scratch)
+    for upto in (1, 2, 3):
+        for t in tables:
+            deliver(parts[t], scratch, t, upto)
+        result = job(spark, scratch)
+    return result
 
 
 TEXT = {"survey_votes": TEXT_LOG}
@@ -86,7 +87,9 @@ CASES = {
     "metrics_asof_left_join_stream": (jobs.metrics_asof_left_join_stream,
                                       metrics.metrics_asof_left_join,
                                       {"metrics_one": BINARY_LOG, "metrics_two": BINARY_LOG},
-                                      "asof"),
+                                      None),
+    "windowed_sum_entry": (jobs.windowed_sum_entry, windowed.tumbling_metric_sum,
+                           {"metric_events": BINARY_LOG}, None),
     "windowed_sum_stream": (jobs.windowed_sum_stream, windowed.tumbling_metric_sum,
                             {"metric_events": BINARY_LOG}, "TM"),
     "windowed_sum_stream_hopping": (jobs.windowed_sum_stream, windowed.hopping_quantity_sum,
@@ -99,11 +102,7 @@ CASES = {
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_stream_in_slices_ends_like_batch(name, spark, sf_dir, scratch):
     stream_job, batch_job, tables, mode = CASES[name]
-    if mode == "asof":
-        def job(s, folder, calls=[0]):
-            calls[0] += 1
-            return stream_job(s, folder, flush=calls[0] > 1)
-    elif mode in ("TM", "HP", "SL"):
+    if mode in ("TM", "HP", "SL"):
         # A grace longer than the latest arrival in the tables keeps every record.
         encoding = "json" if "quantity_events" in tables else "int"
 
@@ -111,7 +110,7 @@ def test_stream_in_slices_ends_like_batch(name, spark, sf_dir, scratch):
             return stream_job(s, folder, mode, encoding, grace="3 hours")
     else:
         job = stream_job
-    got_df = run_in_two_steps(spark, sf_dir, scratch, tables, job)
+    got_df = run_in_steps(spark, sf_dir, scratch, tables, job)
     want_df = batch_job(spark, sf_dir)
     cols = want_df.columns
     assert_same_rows(spark_rows(got_df, cols), spark_rows(want_df, cols), name)
@@ -141,6 +140,8 @@ def test_merges_in_any_order_equal_batch(spark, sf_dir, scratch):
     want = alerts.worst_price_drop(spark, sf_dir)
     assert_same_rows(spark_rows(merges.stored_worst_drops(spark, store), want.columns),
                      spark_rows(want, want.columns), "worst")
+    bad = merges.quarantined_alerts(spark, store)
+    assert bad.count() == bad.select("partition", "seq").distinct().count() > 0
 
 
 def test_windowed_sum_entry_modes(spark, sf_dir):
@@ -186,7 +187,7 @@ def test_stream_quarantine_holds_each_bad_record_once(spark, sf_dir, scratch):
     from eventide.plans.decoding import QUARANTINE, alert_outcomes
     from eventide.plans.inputs import PRICE_ALERTS
 
-    run_in_two_steps(spark, sf_dir, scratch, {PRICE_ALERTS: BINARY_LOG},
+    run_in_steps(spark, sf_dir, scratch, {PRICE_ALERTS: BINARY_LOG},
                      jobs.ingest_price_alerts_stream)
     got = jobs.alert_quarantine_table(spark, scratch)
     want = (alert_outcomes(read_log(spark, sf_dir, PRICE_ALERTS, BINARY_LOG))
@@ -194,3 +195,87 @@ def test_stream_quarantine_holds_each_bad_record_once(spark, sf_dir, scratch):
     cols = ["partition", "seq", "raw"]
     assert got.count() == got.select("partition", "seq").distinct().count()
     assert_same_rows(spark_rows(got, cols), spark_rows(want, cols), "quarantine")
+
+
+def made_up_log(spark, folder, table, rows, value_type="binary"):
+    """One more file of a log; rows are (key, value, second, partition, seq), made up for the test."""
+    frame = spark.createDataFrame(rows, "key string, value int, second double, partition int, seq long")
+    value = F.unhex(F.lpad(F.hex("value"), 8, "0")) if value_type == "binary" else F.lit("Java")
+    staged = os.path.join(folder, "made", f"{table}-{rows[0][4]}")
+    (frame.select("key", value.alias("value"), F.timestamp_seconds("second").alias("ts"), "partition", "seq")
+     .coalesce(1).write.parquet(staged))
+    os.makedirs(os.path.join(folder, f"{table}.parquet"), exist_ok=True)
+    for name in os.listdir(staged):
+        if name.endswith(".parquet"):
+            os.link(os.path.join(staged, name), os.path.join(folder, f"{table}.parquet", name))
+
+
+def test_votes_days_late_count_once(spark, scratch):
+    day = 86_400.0
+    eleven = ("a", 1, 7 * day, 0, 11)
+    for rows in ([("a", 1, 9 * day, 0, 10)], [eleven], [("a", 1, 2 * day, 0, 5), eleven]):
+        made_up_log(spark, scratch, "survey_votes", rows, "text")
+        ingested = survey.ingest_survey_votes(spark, scratch)
+        counts = jobs.survey_vote_counts_stream(spark, scratch)
+    assert sorted(row.seq for row in ingested.collect()) == [5, 10, 11]
+    assert [tuple(row) for row in counts.collect()] == [("java", 3)]
+
+
+def test_tumbling_windows_take_late_records_while_open(spark, scratch):
+    for seq, (second, value) in enumerate([(14.0, 1), (14.1, 1), (12.0, 2)]):
+        made_up_log(spark, scratch, "metric_events", [("a", value, second, 0, seq)])
+        state = jobs.windowed_sum_stream(spark, scratch, "TM")
+    assert [(row.window_end.timestamp(), row.total) for row in state.collect()] == [(15.0, 4)]
+
+
+def test_sliding_windows_leave_out_late_records(spark, scratch):
+    """One record a batch, so the stream's time is that of the late-aware batch sums."""
+    for seq, second in enumerate([14.0, 14.1, 9.4, 20.0, 15.3, 19.8]):
+        made_up_log(spark, scratch, "metric_events", [("a", 1 << seq, second, 0, seq)])
+        state = jobs.windowed_sum_stream(spark, scratch, "SL")
+    expected = windowed.sliding_sum_late_aware(spark, scratch)
+    totals = lambda frame: {row.window_end.timestamp(): row.total for row in frame.collect()}
+    assert totals(state) == totals(expected)
+    assert 15.3 not in totals(state)
+
+
+def test_asof_readings_become_final_once(spark, scratch):
+    hour = 3600.0
+    deliveries = [([("a", 1, 10 * hour, 0, 0)], [("a", 7, 9 * hour, 0, 0)]),
+                  ([("a", 2, 50 * hour, 0, 1)], [("a", 8, 49 * hour, 0, 1)]),
+                  ([("a", 3, 11 * hour, 0, 2)], [("a", 9, 49.5 * hour, 0, 2)])]
+    for one, two in deliveries:
+        made_up_log(spark, scratch, "metrics_one", one)
+        made_up_log(spark, scratch, "metrics_two", two)
+        found = jobs.metrics_asof_left_join_stream(spark, scratch)
+    pairs = lambda frame: sorted((row.metric_one, row.metric_two) for row in frame.collect())
+    assert pairs(found) == [(1, 7), (2, 9), (3, 7)] == pairs(metrics.metrics_asof_left_join(spark, scratch))
+    ended = jobs.metrics_asof_left_join_stream(spark, scratch, end_input=True)
+    assert pairs(ended) == pairs(found)
+    assert pairs(jobs.metrics_asof_left_join_stream(spark, scratch)) == pairs(found)
+
+
+def test_changelog_rows_carry_processing_time(spark, scratch):
+    before = dt.datetime.now() - dt.timedelta(seconds=1)
+    made_up_log(spark, scratch, "metric_events", [("a", 1, 14.0, 0, 0)])
+    jobs.windowed_sum_stream(spark, scratch)
+    base = jobs._base(spark, "windowed_sum_stream_TM_int_grace0", scratch)
+    stamps = [row.processed_at for row in spark.read.parquet(os.path.join(base, "out")).collect()]
+    assert stamps and all(before <= stamp <= dt.datetime.now() for stamp in stamps)
+
+
+def test_kafka_columns_give_the_same_counts(spark, sf_dir):
+    votes = read_log(spark, sf_dir, "survey_votes", TEXT_LOG)
+    kafka = votes.select(F.col("key").cast("binary"), F.col("value").cast("binary"), F.lit("t").alias("topic"),
+                         "partition", F.col("seq").alias("offset"), F.col("ts").alias("timestamp"))
+    counts = survey.vote_counts(survey.valid_votes(from_kafka(kafka, TEXT_LOG["value"].dataType)))
+    assert counts.exceptAll(survey.survey_vote_counts(spark, sf_dir)).count() == 0
+
+
+def test_custom_reducers_run_on_sliding_windows(spark, sf_dir):
+    largest = windowed.windowed_custom_reduce(spark, sf_dir, mode="SL")
+    total = windowed.windowed_custom_reduce(spark, sf_dir, lambda a, b: a + b, mode="SL")
+    cols = ["key", "window_start", "window_end"]
+    sums = windowed.sliding_metric_sum(spark, sf_dir)
+    assert_same_rows(spark_rows(total, [*cols, "reduced"]), spark_rows(sums, [*cols, "total"]), "sum")
+    assert largest.count() == sums.count()
