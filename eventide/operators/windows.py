@@ -137,11 +137,11 @@ def window_changelog(df: DataFrame, size_ms: int, hop_ms: int | None = None,
     offsets, so even a window holding a large share of the log is spread
     over tasks; ``block_width=None`` scans each window whole.
     """
-    pairs = with_windows(df, size_ms, hop_ms, ts)
+    # Repeats go before records are copied into their windows.
+    pairs = with_windows(df.distinct() if distinct_rows else df, size_ms, hop_ms, ts)
     block = offset_block("seq", block_width) if block_width else None
     out = running(pairs, [key, "window_start_ms"], ["seq"],
-                  {"running_total": Measure(SUM, F.col(value).cast("bigint"))}, block,
-                  distinct_rows=distinct_rows)
+                  {"running_total": Measure(SUM, F.col(value).cast("bigint"))}, block)
     return out.select(F.col(key).alias("key"),
                       _ts(F.col("window_start_ms")).alias("window_start"),
                       _ts(F.col("window_start_ms") + size_ms).alias("window_end"),

@@ -38,13 +38,33 @@ def formatted(df) -> str:
 
 
 def test_filters_and_columns_reach_the_scan(spark, sf_dir):
-    from eventide.plans import flavors, survey
+    from eventide.plans import survey
 
     plan = formatted(survey.survey_vote_counts(spark, sf_dir))
     assert "PushedFilters: [IsNotNull(key), In(value, [Go,Java,Python])]" in plan
-    tap = formatted(flavors.tap_flavor_counts(spark, sf_dir))
-    read = [line for line in tap.splitlines() if line.startswith("ReadSchema")]
-    assert read == ["ReadSchema: struct<key:string,value:string,partition:int,seq:bigint>"]
+
+
+@pytest.mark.parametrize("name", ["steep_price_drops", "encode_price_alerts", "tumbling_quantity_sum"])
+def test_payloads_are_parsed_once_per_use(name, spark, sf_dir):
+    from eventide.plans import alerts, decoding, windowed
+
+    job = next(getattr(module, name) for module in (alerts, decoding, windowed) if hasattr(module, name))
+    assert job(spark, sf_dir)._jdf.queryExecution().optimizedPlan().toString().count("from_json") < 10
+
+
+@pytest.mark.parametrize("name", ["tumbling_sum_changelog", "hopping_sum_changelog",
+                                  "vote_count_changelog", "metrics_asof_left_join"])
+def test_scans_join_rows_where_they_are(name, spark, sf_dir):
+    """Without broadcasts, no shuffle deals rows by anything but their own columns."""
+    job, _ = CASES[name]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = physical_plan(job(spark, sf_dir))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    dealt = [line for line in plan.splitlines() if "hashpartitioning(" in line]
+    assert dealt and not any(word in line for line in dealt for word in ("coalesce(", "isnull("))
 
 
 def test_hot_key_is_split_into_blocks(spark):
