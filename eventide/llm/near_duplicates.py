@@ -27,12 +27,13 @@ BLOCK_SHINGLES = 4_000_000
 _SKETCH = "doc_id long, n_shingles long, set_id long, lefts array<long>, rights array<long>"
 
 
-def halves_needed(threshold: float) -> int:
-    """Half keys on each side so that a pair at ``threshold`` meets with chance ``1 - 2 * MISS``."""
-    return max(1, math.ceil(math.log(MISS) / math.log(1 - threshold ** HALF + 1e-12)))
+def halves_needed(threshold: float, miss: float = MISS) -> int:
+    """Half keys on each side so that a pair at ``threshold`` meets with chance ``1 - 2 * miss``."""
+    return max(1, math.ceil(math.log(miss) / math.log(1 - threshold ** HALF + 1e-12)))
 
 
-def near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle: int = 5) -> DataFrame:
+def near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle: int = 5,
+                    miss: float = MISS) -> DataFrame:
     """Group the ``text`` of documents whose shingle sets have Jaccard similarity ``threshold``.
 
     Returns ``doc_id, n_shingles, component_id, kept``: one row per input row.
@@ -43,7 +44,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle: int = 5) -
     ``m * m`` independent keys.  Here two collections of ``m`` short half keys are
     hashed, and table ``(i, j)`` is keyed by left half ``i`` with right half ``j``
     (tensoring), so ``2 * m`` half keys serve all tables.  Texts with equal sets
-    are one candidate from the start.
+    are one candidate from the start.  A pair just at the threshold is overlooked with
+    a chance of about twice ``miss``, unless other texts join the two; more alike, less.
 
     *Confirming.*  Texts that meet in any table, directly or over others, form a
     candidate group; each group's full shingle sets are compared until every
@@ -56,7 +58,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle: int = 5) -
     """
     ship_package()
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    m = halves_needed(threshold)
+    m = halves_needed(threshold, miss)
     sketches = stored(docs.mapInArrow(partial(_sketch, shingle=shingle, m=m), _SKETCH), "sketches")
     full = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     sets = stored(full.groupBy("set_id", "n_shingles")

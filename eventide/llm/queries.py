@@ -25,7 +25,7 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose 5-word shingles are 85 % alike, and the one each keeps."""
-    return near_duplicates(_table(spark, folder, "documents"), threshold=0.85)
+    return near_duplicates(_table(spark, folder, "documents"), threshold=0.85, miss=0.0005)
 
 
 def _held_out(folds: int, fold: int) -> Column:
