@@ -62,19 +62,25 @@ def payload_text(value: str | Column) -> Column:
     return _col(value).cast("string")
 
 
-def _typed_field(raw: Column, data_type: T.DataType) -> tuple[Column, Column]:
+def _typed_field(raw: Column, data_type: T.DataType,
+                 bare_number: Column) -> tuple[Column, Column]:
     """A field's raw JSON text as ``data_type``, and whether it fits that type.
 
     A missing or null field fits and reads as null.  Numbers may be quoted
-    (the mapper coerces scalars from text), integers must be whole and in
-    range, date-times must be ISO-8601.
+    (the mapper coerces scalars from text) and must be in range.  For an integer
+    field, a fraction is cut towards zero if the payload has a ``bare_number``, not
+    quoted text.  Date-times must be ISO-8601.
     """
     trimmed = F.trim(raw)
     if isinstance(data_type, T.StringType):
         return raw, F.lit(True)
     if isinstance(data_type, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
-        value = trimmed.try_cast(data_type)
-        return value, raw.isNull() | (trimmed.rlike(INTEGER_TEXT) & value.isNotNull())
+        number = trimmed.try_cast("decimal(38,10)")
+        cut = F.when(number < 0, F.ceil(number)).otherwise(F.floor(number)).try_cast(data_type)
+        whole = trimmed.rlike(INTEGER_TEXT)
+        value = F.when(whole, trimmed.try_cast(data_type)).otherwise(cut)
+        fits = whole | (trimmed.rlike(NUMBER_TEXT) & bare_number)
+        return value, raw.isNull() | (fits & value.isNotNull())
     if isinstance(data_type, (T.FloatType, T.DoubleType, T.DecimalType)):
         value = trimmed.try_cast(data_type)
         return value, raw.isNull() | (trimmed.rlike(NUMBER_TEXT) & value.isNotNull())
@@ -136,7 +142,8 @@ def _decoded(payload: Column, schema: T.StructType, defaults: dict[str, object],
     fields = []
     for field in schema.fields:
         raw = payload["fields"][field.name]
-        typed, fits = _typed_field(raw, field.dataType)
+        bare_number = text.rlike(rf'"\Q{field.name}\E"\s*:\s*-?[0-9]')
+        typed, fits = _typed_field(raw, field.dataType, bare_number)
         if isinstance(field.dataType, T.StringType):
             fits = fits & _scalar_text(text, field.name, raw)
         if field.name in defaults:

@@ -162,13 +162,19 @@ def _missing(name: str) -> str:
     return f"(t_{name} IS NULL OR t_{name} = 'NULL')"
 
 
+def _cut(name: str, sql_type: str) -> str:
+    """An integer field's value; a bare number's fraction is cut towards zero."""
+    return (f"CASE WHEN t_{name} = 'DOUBLE' THEN TRY_CAST(trunc(TRY_CAST(s_{name} AS DOUBLE)) "
+            f"AS {sql_type}) ELSE TRY_CAST(s_{name} AS {sql_type}) END")
+
+
 def _int_ok(name: str, sql_type: str) -> str:
-    return (f"({_missing(name)} OR (regexp_full_match(s_{name}, {_INTEGER}) "
-            f"AND TRY_CAST(s_{name} AS {sql_type}) IS NOT NULL))")
+    return (f"({_missing(name)} OR ((t_{name} = 'DOUBLE' OR regexp_full_match(s_{name}, {_INTEGER})) "
+            f"AND {_cut(name, sql_type)} IS NOT NULL))")
 
 
 def _int_value(name: str, sql_type: str) -> str:
-    return f"CASE WHEN {_missing(name)} THEN 0 ELSE TRY_CAST(s_{name} AS {sql_type}) END"
+    return f"CASE WHEN {_missing(name)} THEN 0 ELSE {_cut(name, sql_type)} END"
 
 
 DECODED_ALERTS_SQL = f"""

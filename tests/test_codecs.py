@@ -130,7 +130,8 @@ def test_generic_json_decoder_takes_any_struct(spark):
         ('{"id": 9007199254740993, "amount": "12.50", "day": "2026-03-02", '
          '"tags": ["a", "b"], "attrs": {"x": 1}}', True),
         ('{"id": 1}', True),
-        ('{"id": 1.5}', False),
+        ('{"id": 1.5}', True),  # cut to 1
+        ('{"id": "1.5"}', False),
         ('{"day": "2026-3-2"}', False),
         ('{"tags": "not a list"}', False),
         ('{"id": 1, "other": 2}', False),
@@ -138,6 +139,7 @@ def test_generic_json_decoder_takes_any_struct(spark):
     df = spark.createDataFrame([(t.encode(),) for t, _ in cases], "value binary")
     out = df.select(decode_json("value", schema, {"id": 0}).alias("d")).collect()
     assert [r.d.ok for r in out] == [ok for _, ok in cases]
+    assert out[2].d.record.id == 1
     first = out[0].d.record
     assert (first.id, first.amount, first.day.isoformat(), first.tags, first.attrs) == \
         (9007199254740993, Decimal("12.50"), "2026-03-02", ["a", "b"], {"x": 1})

@@ -41,7 +41,7 @@ def expected(text):
     if change is None:
         change = 0
     else:
-        s = scalar(change).strip()
+        s = scalar(int(change) if isinstance(change, float) else change).strip()
         if not INT.fullmatch(s) or not -2**31 <= int(s) < 2**31:
             return False, None
         change = int(s)
@@ -148,6 +148,7 @@ def expected_quantity(text):
         if v is None:
             out.append(0)
             continue
+        v = int(v) if isinstance(v, float) else v
         s = (v if isinstance(v, str) else json.dumps(v)).strip()
         if not INT.fullmatch(s) or not -2**(bits - 1) <= int(s) < 2**(bits - 1):
             return False, None
