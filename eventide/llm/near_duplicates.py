@@ -8,7 +8,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm import words
@@ -50,7 +50,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle: int = 5,
     *Confirming.*  Texts that meet in any table, directly or over others, form a
     candidate group; each group's full shingle sets are compared until every
     pair is linked, in one linked part, or refuted.  A group beyond the block size
-    is compared block against block on many tasks, so none is dropped or capped.
+    is spread over many tasks, so none is dropped or capped.
 
     Empty texts and nulls have no shingles and link with nothing.  Rows that
     share a ``doc_id`` count as one document with several texts.  A row whose
@@ -93,27 +93,65 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle: int =
     """
     kept = near_duplicates(docs, threshold, shingle).where("kept AND doc_id IS NOT NULL")
     unique = docs.join(kept.select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
-    copies = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
-    unique = unique.withColumn("__copy", F.row_number().over(copies)).where("__copy = 1")
-    return unique.drop("__copy").union(docs.where("doc_id IS NULL"))
+    unique = unique.withColumn("__text", F.xxhash64("text")).dropDuplicates(["doc_id", "__text"])
+    return unique.drop("__text").union(docs.where("doc_id IS NULL"))
 
 
 def _confirmed(docs: DataFrame, sets: DataFrame, groups: DataFrame, threshold: float,
                shingle: int) -> DataFrame:
-    """Links ``(a, b)`` that join up each linked part of the candidate groups."""
-    members = groups.join(sets.select("node", "set_id", "n_shingles"), "node")
-    # One table row per group; blocks are pairs so that every two texts meet in a task.
-    sizes = members.groupBy("component").agg(
-        F.greatest(F.ceil(F.count("*") / BLOCK_TEXTS),
-                   F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.greatest(F.col("blocks") - 2, F.lit(0))))
-    members = (members.join(sizes, "component").withColumn("own", own).withColumn("other", other)
-               .withColumn("other", F.when(F.col("other") >= F.col("own"), F.col("other") + 1)
-                           .otherwise(F.col("other")))
-               .select("node", F.xxhash64("component", F.least("own", "other"),
-                                          F.greatest("own", "other")).alias("task")))
-    texts = docs.join(members, docs["doc_id"] == members["node"]).select("task", "node", "text")
+    """Links ``(a, b)`` that join up each linked part of the candidate groups.
+
+    A group within the block size is one task.  A larger one is dealt into blocks twice, by
+    two hashes, which joins up what is mostly alike.  Then only texts outside the group's
+    largest part still meet all others, so a group of near copies costs a few passes over
+    it, however large, and no pair goes unseen.
+    """
+    members = groups.join(sets.select("node", "n_shingles"), "node")
+    sizes = members.groupBy("component").agg(_blocks().alias("blocks"))
+    members = stored(members.join(sizes, "component"), "members")
+    turns = F.when(F.col("blocks") > 1, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    dealt = members.withColumn("turn", F.explode(turns))
+    block = F.pmod(F.xxhash64("turn", "node"), F.col("blocks"))
+    dealt = dealt.select("node", F.col("node").alias("part"),
+                         F.xxhash64("component", "turn", block).alias("task"))
+    links = stored(_compared(docs, dealt, threshold, shingle), "links")
+    large = members.where("blocks > 1")
+    if large.isEmpty():
+        return links
+    return links.union(_compared(docs, _left_over(large, links), threshold, shingle))
+
+
+def _blocks() -> Column:
+    """Blocks that the texts of a group need."""
+    return F.greatest(F.ceil(F.count("*") / BLOCK_TEXTS),
+                      F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+
+
+def _left_over(large: DataFrame, links: DataFrame) -> DataFrame:
+    """``(node, part, task)``: texts outside their group's largest part meet all of the group."""
+    own = links.join(large.select(F.col("node").alias("a")), "a", "left_semi")
+    parts = connected_components(own).withColumnRenamed("component", "part")
+    large = (large.join(parts, "node", "left")
+             .withColumn("part", F.coalesce("part", "node")))
+    main = (large.groupBy("component", "part").agg(F.count("*").alias("n"))
+            .groupBy("component").agg(F.max(F.struct("n", "part"))["part"].alias("main")))
+    large = large.join(main, "component")
+    apart = F.col("part") != F.col("main")
+    rests = large.where(apart).groupBy("component").agg(_blocks().alias("rests"))
+    large = large.join(rests, "component")
+    all_rests = F.sequence(F.lit(0), F.col("rests") - 1)
+    all_blocks = F.sequence(F.lit(0), F.col("blocks") - 1)
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    rest = F.pmod(F.xxhash64("node"), F.col("rests")).cast("int")
+    met = (large.withColumn("block", block).withColumn("rest", F.explode(all_rests))
+           .unionByName(large.where(apart).withColumn("rest", rest)
+                        .withColumn("block", F.explode(all_blocks))))
+    return met.select("node", "part", F.xxhash64("component", "block", "rest").alias("task")).distinct()
+
+
+def _compared(docs: DataFrame, dealt: DataFrame, threshold: float, shingle: int) -> DataFrame:
+    """Links between the texts that ``dealt (node, part, task)`` brings together in a task."""
+    texts = docs.join(dealt, docs["doc_id"] == dealt["node"]).select("task", "node", "part", "text")
     texts = texts.repartition("task").sortWithinPartitions("task", "node")
     return texts.mapInArrow(partial(_compare, threshold=threshold, shingle=shingle),
                             "a long, b long")
@@ -152,32 +190,35 @@ def _sketch(batches: Iterator[pa.RecordBatch], shingle: int, m: int) -> Iterator
 def _compare(batches: Iterator[pa.RecordBatch], threshold: float,
              shingle: int) -> Iterator[pa.RecordBatch]:
     """Rows sorted by task: gather one task's sets at a time and link them."""
-    task, nodes, sets = None, [], []
+    task, nodes, parts, sets = None, [], [], []
 
     def linked() -> pa.RecordBatch:
-        a, b = link_sets(nodes, sets, threshold)
+        a, b = link_sets(nodes, sets, threshold, parts)
         return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())],
                                           ["a", "b"])
 
     for batch in words.slices(batches):
         found, bounds = words.word_hashes(*words.text_bytes(batch.column("text")))
         hashes, bounds = words.shingle_hashes(found, bounds, shingle)
-        for i, (t, node) in enumerate(zip(batch.column("task").to_pylist(),
-                                          batch.column("node").to_pylist())):
+        for i, (t, node, part) in enumerate(zip(*(batch.column(name).to_pylist()
+                                                  for name in ("task", "node", "part")))):
             if t != task:
                 if len(nodes) > 1:
                     yield linked()
-                task, nodes, sets = t, [], []
+                task, nodes, parts, sets = t, [], [], []
             nodes.append(node)
+            parts.append(part)
             sets.append(np.unique(hashes[bounds[i]:bounds[i + 1]]))
     if len(nodes) > 1:
         yield linked()
 
 
-def link_sets(nodes: list[int], sets: list[np.ndarray],
-              threshold: float) -> tuple[list[int], list[int]]:
+def link_sets(nodes: list[int], sets: list[np.ndarray], threshold: float,
+              parts: list[int] | None = None) -> tuple[list[int], list[int]]:
     """Links that join up the parts of the graph of sets at least ``threshold`` alike.
 
+    Sets that ``parts`` gives the same number are known to be linked.
+
     Sets are compared with all others of near size in one vectorised step.  A set
     whose part already holds all of those is skipped; so are all sets of the
     largest part, as any link out of it is found from its other end.
@@ -188,7 +229,7 @@ def link_sets(nodes: list[int], sets: list[np.ndarray],
     _, flat = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True)
     starts = np.concatenate(([0], np.cumsum(sizes)))
     marked = np.zeros(int(flat.max()) + 1 if len(flat) else 1, dtype=np.uint8)
-    part = np.arange(len(sizes))
+    part = np.unique(nodes if parts is None else parts, return_inverse=True)[1][order]
     percent = round(threshold * 10000)
     a, b = [], []
     waiting = np.ones(len(sizes), dtype=bool)

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from eventide.llm import near_duplicates as module
 from eventide.llm import words
 from eventide.llm.components import connected_components
 from eventide.llm.near_duplicates import drop_near_duplicates, link_sets, near_duplicates
@@ -55,6 +56,21 @@ def test_groups_equal_all_pairs(spark, threshold):
     assert all(row.kept == (row.doc_id == row.component_id) for row in rows)
 
 
+def test_groups_larger_than_a_block(spark, monkeypatch):
+    monkeypatch.setattr(module, "BLOCK_TEXTS", 6)
+    texts = []
+    for k in range(3):
+        text = prose(k, 200)
+        texts += [edited(text, share, i) for i in range(12) for share in (0.005, 0.03)]
+        for i in range(25):  # a chain: only neighbours are alike
+            text = edited(text, 0.015, 100 * k + i)
+            texts.append(text)
+    expected = groups(texts, 0.8)
+    assert 3 < len(set(expected)) < len(texts) / 2
+    found = near_duplicates(documents(spark, texts), miss=0.0001).collect()
+    assert dict((row.doc_id, row.component_id) for row in found) == dict(enumerate(expected))
+
+
 def test_odd_rows_and_empty_table(spark):
     docs = odd_documents(spark)
     found = near_duplicates(docs).collect()
