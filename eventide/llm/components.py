@@ -23,8 +23,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     before = None
     while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("least"))
-        least = least.withColumn("least", F.least("a", "least"))
+        # As a table of its own it leaves Spark free to split the neighbours of a hub in the join.
+        least = stored(both.groupBy("a").agg(F.least("a", F.min("b")).alias("least")), "least")
         large = (both.join(least, "a").where("b > a")
                  .select(F.col("b").alias("a"), F.col("least").alias("b")).distinct())
         least = large.groupBy("a").agg(F.min("b").alias("least"))
