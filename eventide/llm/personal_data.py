@@ -182,7 +182,9 @@ def infer(text: str, mentions: list[tuple[int, int]], labels: np.ndarray,
     """Label beliefs of each mention by loopy sum-product message passing.
 
     Neighbours form the chain.  Skip edges join each mention to the next like it,
-    however far away: equal digits, but for a prefix, or equal letters.
+    however far away: equal digits, but for a prefix, or equal letters.  Mentions so
+    joined share the evidence of the most telling one, since a repeat without its prefix
+    is no sign against the number, however often it stands there.
     """
     own = model.traits[[_shape(text[s:e]) for s, e in mentions]].astype(np.float64)
     known = np.flatnonzero(labels >= 0)
@@ -191,6 +193,11 @@ def infer(text: str, mentions: list[tuple[int, int]], labels: np.ndarray,
     edges, kinds = _edges(text, mentions)
     if not len(edges):
         return own
+    telling = own[:, 1:].max(axis=1) - own[:, 0]
+    repeats = edges[kinds == 1]
+    for i, j in (*repeats, *repeats[::-1, ::-1]):
+        if telling[i] > telling[j]:
+            own[j], telling[j] = own[i], telling[i]
     source = np.concatenate((edges[:, 0], edges[:, 1]))
     target = np.concatenate((edges[:, 1], edges[:, 0]))
     back = np.roll(np.arange(len(source)), len(edges))

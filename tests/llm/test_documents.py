@@ -88,6 +88,22 @@ def test_field_adds_what_patterns_miss(spark):
     assert masked[60] == "<PHONE> <IP>" and masked[63] == texts[63]
 
 
+@pytest.mark.parametrize("gap", [2, 90])
+def test_every_repeat_of_a_number_is_found(spark, gap):
+    # Invented numbers: 555 is kept for fiction.
+    full, plain = "+1 (706) 555-1000", "(706) 555-1000"
+    taught = [f"{prose(i, 9)} +1 (706) 555-{1000 + i} {prose(i, 5)} and 10.1.2.{i}" for i in range(60)]
+    taught += [f"{plain} {prose(i, 90)}" for i in range(60)]
+    between = f" {prose(1, gap)} "
+    texts = [between.join(order) for order in ([full, *[plain] * 5], [*[plain] * 5, full],
+                                               [plain, plain, full, plain, plain, plain],
+                                               [full + " 190.137.223.204", *[plain] * 5])]
+    model = fit_personal_data(documents(spark, taught))
+    rows = mask_personal_data(documents(spark, [*texts, between.join([plain] * 5)]), model).collect()
+    masked = {row.doc_id: row.text for row in rows}
+    assert [masked[i].count("<PHONE>") for i in range(5)] == [6, 6, 6, 6, 0]
+
+
 def test_personal_data_of_odd_rows(spark):
     docs = odd_documents(spark)
     for taught in (docs, none(docs)):
