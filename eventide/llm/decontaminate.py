@@ -15,7 +15,8 @@ from eventide.llm import words
 from eventide.session import ship_package
 
 SHINGLE = 5
-#: Document windows start at every fourth word; each item is indexed from four offsets.
+#: Document windows start at every fourth word; each item is indexed from four offsets at
+#: its start and four at its end.
 GRID = 4
 #: Window sizes in words; an item takes the largest that fits it from all four offsets.
 SIZES = [4, 8, 12, 16, 24, 32, 48, 64, 96, 128, 192, 256, 384, 512, 1024]
@@ -65,11 +66,13 @@ class _Index:
 
 @dataclass
 class BenchmarkIndex:
-    """Items by number: id, word count, shingles with weights; and the window indexes by size."""
+    """Items by number: id, word count, shingles with first places and weights; and the window
+    indexes by size."""
 
     ids: pa.Array
     lengths: np.ndarray
     shingles: list[np.ndarray]
+    places: list[np.ndarray]
     weights: list[np.ndarray]
     rare: float
     windows: dict[int, _Index]
@@ -83,7 +86,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame,
     bounds in characters.  Words count in any case and punctuation.  SimHash
     fingerprints of item-sized windows find the candidates; a passage then needs a
     weighted Jaccard similarity of ``threshold`` over 5-word shingles with its item,
-    where shingles that many items share weigh less.
+    where shingles that many items share weigh less.  Its bounds are those that make it
+    most like the item, so it may be longer or shorter.
 
     Items are searched for in blocks, each in one pass over the documents, so their number
     is unbounded.  Items with a null id or under ``LEAST_WORDS`` words match nothing,
@@ -124,14 +128,18 @@ def index_benchmark(items: pa.Table) -> BenchmarkIndex:
     hashes, bounds = words.word_hashes(*words.text_bytes(column), words.NOT_WORDS)
     lengths = np.diff(bounds)
     shingles, shingle_bounds = words.shingle_hashes(hashes, bounds, SHINGLE)
-    sets = [np.unique(shingles[a:b]) for a, b in zip(shingle_bounds[:-1], shingle_bounds[1:])]
+    own = [np.unique(shingles[a:b], return_index=True)
+           for a, b in zip(shingle_bounds[:-1], shingle_bounds[1:])]
+    sets = [each for each, _ in own]
     every, holders = np.unique(np.concatenate(sets or [shingles]), return_counts=True)
     rare = float(np.log1p(len(sets)))
     weight = np.log1p(len(sets) / np.maximum(holders, 1))
     by_size: dict[int, list[tuple[int, int, int]]] = {}
     for item in np.flatnonzero(lengths >= LEAST_WORDS):
         size = max(s for s in SIZES if s + GRID - 1 <= lengths[item])
-        for offset in range(GRID):
+        spare = int(lengths[item]) - size
+        # Also at the item's end, as a changed word may fall into the windows at its start.
+        for offset in {*range(GRID), *range(spare - GRID + 1, spare + 1)}:
             by_size.setdefault(size, []).append((int(bounds[item]) + offset, int(item), offset))
     windows = {}
     for size, entries in by_size.items():
@@ -139,7 +147,7 @@ def index_benchmark(items: pa.Table) -> BenchmarkIndex:
         bits = _bits(hashes[at[:, None] + np.arange(size)].ravel()).reshape(len(at), size, 64)
         windows[size] = _Index(_packed(bits.sum(axis=1, dtype=np.int32), size), item, offset)
     ids = pa.concat_arrays(items.column("item_id").chunks or [pa.nulls(0, pa.int64())])
-    return BenchmarkIndex(ids, lengths, sets,
+    return BenchmarkIndex(ids, lengths, sets, [places for _, places in own],
                           [weight[np.searchsorted(every, s)] for s in sets], rare, windows)
 
 
@@ -182,13 +190,16 @@ def _passages(hashes: np.ndarray, bounds: np.ndarray, index: BenchmarkIndex,
         return rows
     shingles, shingle_bounds = words.shingle_hashes(hashes, bounds, SHINGLE)
     for doc, item, start in hits:
-        last = min(start + int(index.lengths[item]), int(bounds[doc + 1] - bounds[doc]))
-        first = max(start, 0)
-        window = shingles[shingle_bounds[doc] + first:shingle_bounds[doc] + last - SHINGLE + 1]
-        alike = _similarity(np.unique(window), index, item)
+        length, own = int(index.lengths[item]), shingles[shingle_bounds[doc]:shingle_bounds[doc + 1]]
+        low = max(start - length, 0)
+        near = own[low:max(start + 2 * length, 0)]
+        first, last = _most_alike(near, start - low, index, item, threshold)
+        first, last = first + low, last + low
+        alike = _similarity(np.unique(own[first:last]), index, item)
         if alike < threshold:
             continue
-        if rows and rows[-1][:2] == (doc, item) and rows[-1][3] > first:
+        last = min(last + SHINGLE - 1, int(bounds[doc + 1] - bounds[doc]))
+        if rows and rows[-1][:2] == (doc, item) and rows[-1][3] > first and rows[-1][2] < last:
             if rows[-1][4] >= alike:
                 continue  # the same passage, a word or so off
             rows.pop()
@@ -243,6 +254,38 @@ def _candidates(hashes: np.ndarray, bounds: np.ndarray,
     return found
 
 
+def _most_alike(shingles: np.ndarray, start: int, index: BenchmarkIndex, item: int,
+                threshold: float) -> tuple[int, int]:
+    """Bounds of the run of ``shingles`` most like the item, which should begin near ``start``.
+
+    If no run reaches ``threshold``, any run may be returned.  The largest sum of what a run
+    shares less ``level`` times what is foreign in it belongs to a run above ``level``, if
+    there is one; its similarity is the next level (Dinkelbach's method).
+    """
+    own, weights = index.shingles[item], index.weights[item]
+    place = np.minimum(np.searchsorted(own, shingles), len(own) - 1)
+    shared = own[place] == shingles
+    # Of a shingle's repeats, the one nearest to its place in the item counts.
+    due = start + np.where(shared, index.places[item][place], len(own) // 2)
+    order = np.argsort(np.abs(np.arange(len(shingles)) - due), kind="stable")
+    counted = np.zeros(len(shingles), dtype=bool)
+    counted[order[np.unique(shingles[order], return_index=True)[1]]] = True
+    gain = np.where(shared & counted, weights[place], 0.0)
+    cost = np.where(~shared & counted, index.rare, 0.0)
+    best, level, total = (0, 0), threshold, weights.sum()
+    while True:
+        sums = np.concatenate(([0.0], np.cumsum(gain - level * cost)))
+        last = int(np.argmax(sums - np.minimum.accumulate(sums)))
+        first = last - int(np.argmin(sums[last::-1]))
+        alike = gain[first:last].sum() / (total + cost[first:last].sum())
+        if best != (0, 0) and alike <= level + 1e-9:
+            return best
+        best = first, last
+        if alike <= level:
+            return best
+        level = alike
+
+
 def _similarity(window: np.ndarray, index: BenchmarkIndex, item: int) -> float:
     own, weights = index.shingles[item], index.weights[item]
     shared = weights[np.isin(own, window, assume_unique=True)]

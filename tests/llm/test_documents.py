@@ -34,6 +34,25 @@ def test_benchmark_passages_at_any_place(spark):
     assert sorted(row.doc_id for row in clean.collect()) == [*range(10), 47]
 
 
+def test_benchmark_passages_with_a_word_more_or_less(spark):
+    items = {i: prose(2000 + i, n).lower().strip(".") for i, n in enumerate([24, 36, 42, 46, 49])}
+    copies = []
+    for k, item in items.items():
+        parts = item.split()
+        for at in (2, len(parts) - 2, *[len(parts) // 2] * (len(parts) >= 46)):
+            copies += [(k, " ".join([*parts[:at], "qua", *parts[at:]])),
+                       (k, " ".join(parts[:at] + parts[at + 1:]))]
+    copies.append((3, f"{items[3]} {items[3]}"))
+    texts = [f"{prose(i, 30 + i % 4)} {copy} {prose(i + 90, 31)}" for i, (_, copy) in enumerate(copies)]
+    bench = spark.createDataFrame([*items.items()], "item_id int, text string")
+    found = find_benchmark_passages(documents(spark, texts), bench).collect()
+    assert (sorted((row.doc_id, row.item_id) for row in found)
+            == sorted([*((i, k) for i, (k, _) in enumerate(copies)), (len(copies) - 1, 3)]))
+    twice = [texts[row.doc_id][row.start:row.end] for row in found if row.doc_id == len(copies) - 1]
+    assert twice == [items[3]] * 2
+    assert drop_contaminated(documents(spark, texts), bench).count() == 0
+
+
 def test_benchmark_search_of_odd_rows(spark):
     docs, bench = odd_documents(spark), spark.createDataFrame([(1, prose(7))], "item_id int, text string")
     assert [row.doc_id for row in find_benchmark_passages(docs, bench).collect()] == [5, 5]
