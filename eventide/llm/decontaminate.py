@@ -23,7 +23,7 @@ SIZES = [4, 8, 12, 16, 24, 32, 48, 64, 96, 128, 192, 256, 384, 512, 1024]
 #: Fingerprints at most this many of 64 bits apart are always found: four blocks of 16
 #: bits cannot all differ in two bits or more.
 RADIUS = 7
-#: Items with fewer words are everyday phrases rather than benchmark content.
+#: Items with fewer words are too short for windows and compared word by word.
 LEAST_WORDS = GRID + 3
 #: Items searched for in one pass over the documents.
 ITEMS = 10_000
@@ -66,8 +66,8 @@ class _Index:
 
 @dataclass
 class BenchmarkIndex:
-    """Items by number: id, word count, shingles with first places and weights; and the window
-    indexes by size."""
+    """Items by number: id, word count, shingles with first places and weights; the window
+    indexes by size; and by word count the sorted hashes of short items with their numbers."""
 
     ids: pa.Array
     lengths: np.ndarray
@@ -76,6 +76,7 @@ class BenchmarkIndex:
     weights: list[np.ndarray]
     rare: float
     windows: dict[int, _Index]
+    short: dict[int, tuple[np.ndarray, np.ndarray]]
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame,
@@ -90,8 +91,9 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame,
     most like the item, so it may be longer or shorter.
 
     Items are searched for in blocks, each in one pass over the documents, so their number
-    is unbounded.  Items with a null id or under ``LEAST_WORDS`` words match nothing,
-    and neither do empty texts and nulls.  Repeated items and documents give repeated rows.
+    is unbounded.  Items under ``LEAST_WORDS`` words match wherever exactly their words
+    follow each other, so an item of one common word matches most documents.  Items with
+    a null id match nothing, and neither do empty texts and nulls.  Repeated items and documents give repeated rows.
     """
     ship_package()
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -146,9 +148,17 @@ def index_benchmark(items: pa.Table) -> BenchmarkIndex:
         at, item, offset = np.array(entries).T
         bits = _bits(hashes[at[:, None] + np.arange(size)].ravel()).reshape(len(at), size, 64)
         windows[size] = _Index(_packed(bits.sum(axis=1, dtype=np.int32), size), item, offset)
+    short = {}
+    for size in range(1, LEAST_WORDS):
+        item = np.flatnonzero(lengths == size)
+        if len(item):
+            runs, run_bounds = words.shingle_hashes(hashes, bounds, size)
+            keys = runs[run_bounds[item]]
+            order = np.argsort(keys, kind="stable")
+            short[size] = keys[order], item[order]
     ids = pa.concat_arrays(items.column("item_id").chunks or [pa.nulls(0, pa.int64())])
     return BenchmarkIndex(ids, lengths, sets, [places for _, places in own],
-                          [weight[np.searchsorted(every, s)] for s in sets], rare, windows)
+                          [weight[np.searchsorted(every, s)] for s in sets], rare, windows, short)
 
 
 def _bits(hashes: np.ndarray) -> np.ndarray:
@@ -185,9 +195,10 @@ def _passages(hashes: np.ndarray, bounds: np.ndarray, index: BenchmarkIndex,
               threshold: float) -> list[tuple[int, int, int, int, float]]:
     """``(text, item, first word, last word + 1, similarity)`` of each confirmed passage."""
     rows: list[tuple] = []
+    exact = _short_passages(hashes, bounds, index)
     hits = sorted(_candidates(hashes, bounds, index))
     if not hits:
-        return rows
+        return sorted(exact)
     shingles, shingle_bounds = words.shingle_hashes(hashes, bounds, SHINGLE)
     for doc, item, start in hits:
         length, own = int(index.lengths[item]), shingles[shingle_bounds[doc]:shingle_bounds[doc + 1]]
@@ -204,6 +215,19 @@ def _passages(hashes: np.ndarray, bounds: np.ndarray, index: BenchmarkIndex,
                 continue  # the same passage, a word or so off
             rows.pop()
         rows.append((doc, item, first, last, alike))
+    return sorted(rows + exact)
+
+
+def _short_passages(hashes: np.ndarray, bounds: np.ndarray,
+                    index: BenchmarkIndex) -> list[tuple[int, int, int, int, float]]:
+    rows: list[tuple] = []
+    for size, (own, items) in index.short.items():
+        runs, run_bounds = words.shingle_hashes(hashes, bounds, size)
+        at = np.flatnonzero(np.isin(runs, own))
+        low, high = np.searchsorted(own, runs[at]), np.searchsorted(own, runs[at], side="right")
+        docs = np.searchsorted(run_bounds, at, side="right") - 1
+        for doc, first, a, b in zip(docs.tolist(), (at - run_bounds[docs]).tolist(), low, high):
+            rows += [(doc, item, first, first + size, 1.0) for item in items[a:b].tolist()]
     return rows
 
 

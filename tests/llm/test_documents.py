@@ -53,6 +53,18 @@ def test_benchmark_passages_with_a_word_more_or_less(spark):
     assert drop_contaminated(documents(spark, texts), bench).count() == 0
 
 
+def test_short_benchmark_items_match_word_by_word(spark):
+    items = ["Qua?", "qua quo", "Who saw qua quo?", "who saw the old qua today", "who saw the old qua today"]
+    texts = ["who saw qua, quo", f"{prose(1)} Who saw the old qua today? {prose(2)}", "who saw the qua", "quo", ""]
+    docs = documents(spark, texts)
+    bench = spark.createDataFrame([*enumerate(items)], "item_id int, text string")
+    found = find_benchmark_passages(docs, bench).collect()
+    assert sorted((row.doc_id, row.item_id, texts[row.doc_id][row.start:row.end]) for row in found) == [
+        (0, 0, "qua"), (0, 1, "qua, quo"), (0, 2, "who saw qua, quo"), (1, 0, "qua"),
+        (1, 3, "Who saw the old qua today"), (1, 4, "Who saw the old qua today"), (2, 0, "qua")]
+    assert sorted(row.doc_id for row in drop_contaminated(docs, bench).collect()) == [3, 4]
+
+
 def test_benchmark_search_of_odd_rows(spark):
     docs, bench = odd_documents(spark), spark.createDataFrame([(1, prose(7))], "item_id int, text string")
     assert [row.doc_id for row in find_benchmark_passages(docs, bench).collect()] == [5, 5]
