@@ -30,7 +30,7 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group whose 5-word shingles are four fifths alike."""
-    return drop_near_duplicates(docs, threshold=0.8)
+    return drop_near_duplicates(docs, threshold=0.8, miss=0.0005)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

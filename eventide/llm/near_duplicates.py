@@ -86,12 +86,13 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle: int = 5,
                     F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept")))
 
 
-def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle: int = 5) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle: int = 5,
+                         miss: float = MISS) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, that of the smallest ``doc_id``.
 
     Of rows that share both id and text one stays.  Rows with a null ``doc_id`` all stay.
     """
-    kept = near_duplicates(docs, threshold, shingle).where("kept AND doc_id IS NOT NULL")
+    kept = near_duplicates(docs, threshold, shingle, miss).where("kept AND doc_id IS NOT NULL")
     unique = docs.join(kept.select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
     unique = unique.withColumn("__text", F.xxhash64("text")).dropDuplicates(["doc_id", "__text"])
     return unique.drop("__text").union(docs.where("doc_id IS NULL"))

@@ -177,6 +177,16 @@ def test_mix_of_odd_rows(spark):
     assert mix_sources(docs, {("en",): 0, ("fr",): 0, (None,): 0}, 1.0, levels=("lang",)).count() == 0
 
 
+def test_pipeline_finds_pairs_just_at_the_threshold(spark):
+    # These pairs share 40 of 50 shingles and no key of a search that overlooks 0.4 % of such pairs.
+    texts = []
+    for seed in (44, 416, 571, 896, 1748, 1889, 1962, 2006):
+        start = prose(10_000 + seed, 49).split()
+        texts += [" ".join(start), " ".join(start[:44] + prose(50_000 + seed, 5).split())]
+    kept = corpus_pipeline.without_near_duplicates(spark, documents(spark, texts), "")
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(0, len(texts), 2))
+
+
 def test_pipeline_stages(spark):
     folder = data_dir("sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
