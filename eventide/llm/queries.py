@@ -5,15 +5,20 @@ Every function takes the session and the folder that holds the tables.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.llm.alignment import align_texts, count_links, rate_links
+from eventide.llm.bpe import decode_texts, encode_texts
 from eventide.llm.decontaminate import find_benchmark_passages
 from eventide.llm.language import fit_languages, identify_languages
 from eventide.llm.mixing import mix_sources
 from eventide.llm.near_duplicates import near_duplicates
 from eventide.llm.personal_data import KINDS, find_personal_data, fit_personal_data
 from eventide.llm.quality import fit_quality, score_quality
+from eventide.llm.storage import stored
 from eventide.llm.toxicity import fit_toxicity, score_toxicity
 from eventide.llm.urls import Rule, filter_urls, fit_url_filter, starter_labels
 from eventide.llm.vector_search import nearest_vectors
@@ -115,3 +120,31 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every page, with the evidence of its markup, address and host."""
     model = fit_languages(_table(spark, folder, "documents"))
     return identify_languages(_table(spark, folder, "pages").select("page_id", "url", "html"), model)
+
+
+def _tokenizer(name: str, folder: str | None) -> bytes:
+    """A tokenizer file, read once and sent to the tasks."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
+def document_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Token ids of every document, and what they decode to, as digests."""
+    vocabulary = _tokenizer("byte_bpe_50k.json", tokenizers).decode()
+    encoded = encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), vocabulary)
+    encoded = encoded.withColumn("ids_sha256", F.sha2("tokens", 256))
+    return decode_texts(encoded, vocabulary).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str,
+                        tokenizers: str | None = None) -> DataFrame:
+    """How each document's tokens line up between two tokenizers, and how usual its links are."""
+    files = (_tokenizer("byte_bpe_50k.json", tokenizers).decode(),
+             _tokenizer("piece_bpe_32k.model", tokenizers))
+    aligned = align_texts(_table(spark, folder, "documents").select("doc_id", "text"), *files)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = stored(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned")
+    counts = stored(count_links(aligned, *files), "link-counts")
+    return rate_links(aligned, counts, *files).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
