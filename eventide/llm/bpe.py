@@ -21,7 +21,9 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
                       r"|\s+(?!\S)|\s+")
 #: Words remembered by a task, and the characters that a remembered word has at most.
 REMEMBERED, SHORT = 500_000, 48
+#: A heap entry is a pair's rank above the place of its first symbol.
 _PLACE = 40
+_PLACES, _NEVER = (1 << _PLACE) - 1, -(1 << _PLACE)
 
 _ENCODED = {"n_tokens": T.LongType(), "tokens": T.BinaryType()}
 
@@ -101,7 +103,7 @@ class Encoder:
         self.size = len(ids)
         self.byte_ids = [n for _, n in sorted((byte, ids[c]) for c, byte in byte_of.items())]
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
-        self.ranks = {ids[a] * self.size + ids[b]: rank for rank, (a, b) in enumerate(pairs)}
+        self.ranks = {ids[a] * self.size + ids[b]: rank << _PLACE for rank, (a, b) in enumerate(pairs)}
         self.merged = [ids[a + b] for a, b in pairs]
         self.words = _Words(self)
         self.library = Tokenizer.from_str(vocabulary).pre_tokenizer
@@ -145,32 +147,35 @@ class Encoder:
     def merge(self, word: bytes) -> list[int]:
         """Ids of one word, by merging its best-ranked pair until none is left."""
         symbols = [self.byte_ids[byte] for byte in word]
-        ranks, size, n = self.ranks, self.size, len(symbols)
+        rank_of, merged, size, n = self.ranks.get, self.merged, self.size, len(symbols)
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
-        heap = []
-        for i in range(n - 1):
-            rank = ranks.get(symbols[i] * size + symbols[i + 1])
-            if rank is not None:
-                heap.append(rank << _PLACE | i)
+        # The entry that holds for the pair starting at each symbol, below zero if it can't merge.
+        live = [rank_of(a * size + b, _NEVER) + i
+                for i, (a, b) in enumerate(zip(symbols, symbols[1:]))]
+        heap = [entry for entry in live if entry >= 0]
         heapify(heap)
         while heap:
             entry = heappop(heap)
-            rank, i = entry >> _PLACE, entry & (1 << _PLACE) - 1
-            j = after[i]
-            if symbols[i] < 0 or j == n or ranks.get(symbols[i] * size + symbols[j]) != rank:
+            i = entry & _PLACES
+            if live[i] != entry:
                 continue
-            symbols[i], symbols[j] = self.merged[rank], -1
+            j = after[i]
+            symbol = symbols[i] = merged[entry >> _PLACE]
+            symbols[j] = -1
             after[i] = right = after[j]
             if right < n:
+                live[j] = _NEVER
                 before[right] = i
-                rank = ranks.get(symbols[i] * size + symbols[right])
-                if rank is not None:
-                    heappush(heap, rank << _PLACE | i)
+                live[i] = entry = rank_of(symbol * size + symbols[right], _NEVER) + i
+                if entry >= 0:
+                    heappush(heap, entry)
+            else:
+                live[i] = _NEVER
             left = before[i]
             if left >= 0:
-                rank = ranks.get(symbols[left] * size + symbols[i])
-                if rank is not None:
-                    heappush(heap, rank << _PLACE | left)
+                live[left] = entry = rank_of(symbols[left] * size + symbol, _NEVER) + left
+                if entry >= 0:
+                    heappush(heap, entry)
         return [symbol for symbol in symbols if symbol >= 0]
 
 
