@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
 from itertools import count
 
 import numpy as np
@@ -15,11 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.llm import words
-from eventide.llm.bpe import Encoder, token_bytes
+from eventide.llm.bpe import SPLIT, Encoder, token_bytes
 from eventide.session import ship_package
 
 #: A link's tokens in one number: A's id above, B's id in the lower half.
 HALF = 32
+#: Bytes of text that are aligned at once and share a block.
+BLOCK_BYTES = 2 << 20
 
 _ALIGNED = {"n_a": T.LongType(), "n_b": T.LongType(), "n_groups": T.LongType(),
             "n_links": T.LongType(), "groups": T.StringType(), "block": T.LongType(),
@@ -137,6 +140,34 @@ def piece_bytes(model) -> list[bytes]:
     return [spell(n) for n in range(model.vocab_size())]
 
 
+def _vocabulary_encoder(spelled: list[bytes], vocabulary: str):
+    """Ids of a text by the vocabulary, whose ids must count its merges in order.
+
+    The library gives up on white space of more than about a million characters in a row;
+    such a text takes this package's own encoder.
+    """
+    import tiktoken
+
+    spec = json.loads(vocabulary)
+    special = {added["id"] for added in spec["added_tokens"]}
+    merges = [pair if isinstance(pair, str) else " ".join(pair) for pair in spec["model"]["merges"]]
+    ids = [spec["model"]["vocab"][pair.replace(" ", "")] for pair in merges]
+    if ids != sorted(ids):
+        raise ValueError("token ids that don't follow the order of merges")
+    ranks = {token: n for n, token in enumerate(spelled) if token and n not in special}
+    encoding = tiktoken.Encoding("vocabulary", pat_str=SPLIT.pattern, mergeable_ranks=ranks,
+                                 special_tokens={})
+    patient = cache(lambda: Encoder(vocabulary, special=False))
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return encoding.encode_to_numpy(text, disallowed_special=())
+        except ValueError:
+            return np.frombuffer(patient().encode(text), "<u4")
+
+    return encode
+
+
 def _lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(_starts(counts), pa.int32()), pa.array(values))
 
@@ -147,35 +178,34 @@ def _starts(counts: np.ndarray) -> np.ndarray:
 
 def _aligned(batches: Iterator[pa.RecordBatch], vocabulary: str,
              pieces: bytes) -> Iterator[pa.RecordBatch]:
-    encoder, model = Encoder(vocabulary, special=False), _piece_model(pieces)
-    spelled = piece_bytes(model)
-    a_lengths = np.array([len(token) for token in token_bytes(vocabulary)])
-    b_lengths = np.array([len(piece) for piece in spelled])
+    a_spelled, model = token_bytes(vocabulary), _piece_model(pieces)
+    encode, b_spelled = _vocabulary_encoder(a_spelled, vocabulary), piece_bytes(model)
+    a_lengths, b_lengths = (np.array(list(map(len, spelled)), np.int32)
+                            for spelled in (a_spelled, b_spelled))
     same = same_bytes(vocabulary, pieces)
     written = [f"{n}{end}" for size, ends in ((len(a_lengths), ",|"), (len(b_lengths), ",;"))
                for end in ends for n in range(size)]
     blocks = count(TaskContext.get().partitionId() << HALF)
-    for batch in words.slices(batches):
+    none = np.zeros(0, np.int32)
+    for batch in words.slices(batches, limit=BLOCK_BYTES):
         texts = [text or "" for text in batch.column("text").to_pylist()]
-        in_a, in_b = [], []
-        for text, b_ids in zip(texts, model.encode(texts, num_threads=1)):
+        in_a, in_b = [none], [none]
+        for text in texts:
+            ids = model.encode(text)
             # A's tokens always spell the text, as every byte has a token.
-            if not text or b"".join(map(spelled.__getitem__, b_ids)) != b" " + text.encode():
-                in_a.append(b"")
-                in_b.append([])
-            else:
-                in_a.append(encoder.encode(" " + text))
-                in_b.append(b_ids)
-        a = np.frombuffer(b"".join(in_a), "<u4").astype(np.int64)
-        b = np.array([n for ids in in_b for n in ids], np.int64)
-        n_a, n_b = np.array([len(ids) // 4 for ids in in_a]), np.array([len(ids) for ids in in_b])
+            fits = text and b"".join(map(b_spelled.__getitem__, ids)) == b" " + text.encode()
+            in_a.append(encode(" " + text).astype(np.int32) if fits else none)
+            in_b.append(np.array(ids, np.int32) if fits else none)
+        n_a, n_b = (np.array(list(map(len, ids[1:])), np.int64) for ids in (in_a, in_b))
+        a, b = np.concatenate(in_a), np.concatenate(in_b)
         a_ends, b_ends = np.cumsum(a_lengths[a]), np.cumsum(b_lengths[b])
         total = int(a_ends[-1]) if len(a) else 0
         ends_a, ends_b = np.zeros((2, total + 1), bool)
         ends_a[a_ends] = ends_b[b_ends] = True
         cuts, ends = ends_a & ends_b, ends_a | ends_b
         # How many groups, A tokens, B tokens and links end at each byte or before.
-        groups, as_, bs, links = (np.cumsum(marks) for marks in (cuts, ends_a, ends_b, ends))
+        groups, as_, bs, links = (np.cumsum(marks, dtype=np.int32 if total < 1 << 31 else np.int64)
+                                  for marks in (cuts, ends_a, ends_b, ends))
 
         # Between two ends of any token lies the common part of one A and one B token.
         at = np.flatnonzero(ends) - 1
@@ -205,7 +235,7 @@ def _aligned(batches: Iterator[pa.RecordBatch], vocabulary: str,
              pa.array(np.diff(links[texts_end]), pa.int64()), pa.array(lines, pa.string()),
              pa.array(np.full(len(texts), next(blocks)), pa.int64()),
              _lists(a_of[exact].astype(np.int32), per_text(exact)),
-             _lists((a_of << HALF | b_of)[~exact], per_text(~exact))],
+             _lists((a_of.astype(np.int64) << HALF | b_of)[~exact], per_text(~exact))],
             [*batch.schema.names[:column], *_ALIGNED])
 
 

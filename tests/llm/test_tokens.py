@@ -133,8 +133,10 @@ def test_alignment_keeps_its_contract(spark, scratch, vocabulary):
 
 
 def test_alignment_of_odd_documents(spark, scratch):
-    docs = odd_documents(spark)
+    spaces = documents(spark, [" " * 1_500_000 + "a"]).withColumn("score", F.lit(""))
+    docs = odd_documents(spark).union(spaces)
     rows = tokenizer_alignment(spark, saved(docs, scratch)).collect()
+    assert max(r.n_links for r in rows) > 90_000
     assert sorted(str(r.doc_id) for r in rows) == sorted(str(r.doc_id) for r in docs.collect())
     assert all((r.n_links == 0) == (r.groups_sha256 == "") for r in rows)
     empty = saved(none(docs), f"{scratch}/empty")
