@@ -22,7 +22,7 @@ from eventide.session import ship_package
 #: A link's tokens in one number: A's id above, B's id in the lower half.
 HALF = 32
 #: Bytes of text that are aligned at once and share a block.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 
 _ALIGNED = {"n_a": T.LongType(), "n_b": T.LongType(), "n_groups": T.LongType(),
             "n_links": T.LongType(), "groups": T.StringType(), "block": T.LongType(),
