@@ -242,34 +242,113 @@ def windowed_reduce(df: DataFrame, reducer: Callable[[Column, Column], Column] |
     if isinstance(reducer, Column) and not sliding:
         return windowed_aggregate(df, reducer, size_ms, hop_ms, key, ts, name)
 
-    def fold(items: Column) -> Column:
-        head = F.element_at(items, 1)["v"]
-        rest = F.slice(items, 2, F.greatest(F.size(items) - 1, F.lit(0)))
-        return F.aggregate(rest, head, lambda acc, x: reducer(acc, x["v"]))
-
+    if sliding and not isinstance(reducer, Column):
+        return sliding_reduce(df, {name: reducer}, size_ms, key, value, ts, order, block_width)
     if sliding:
         pairs = sliding_window_pairs(df, size_ms, key, ts, value).withColumn(
             "window_start_ms", F.col("end_ms") - size_ms)
-        key, value = "key", "value"
+        reduced = pairs.groupBy("key", "window_start_ms").agg(reducer.alias(name))
     else:
-        pairs = with_windows(df, size_ms, hop_ms, ts)
-    if isinstance(reducer, Column):
-        return pairs.groupBy("key", "window_start_ms").agg(reducer.alias(name)).select(
-            "key", _ts(F.col("window_start_ms")).alias("window_start"),
-            _ts(F.col("window_start_ms") + size_ms).alias("window_end"), name)
-    pairs = pairs.withColumn("_blk", offset_block(order, block_width))
-    per_block = (pairs.groupBy(F.col(key).alias("key"), "window_start_ms", "_blk")
-                      .agg(F.sort_array(F.collect_list(F.struct(F.col(order).alias("o"),
-                                                                F.col(value).alias("v"))))
-                           .alias("items"))
-                      .select("key", "window_start_ms", "_blk", fold(F.col("items")).alias("v")))
-    per_window = (per_block.groupBy("key", "window_start_ms")
-                           .agg(F.sort_array(F.collect_list(F.struct(F.col("_blk").alias("o"),
-                                                                     F.col("v")))).alias("items")))
-    return per_window.select(
-        "key", _ts(F.col("window_start_ms")).alias("window_start"),
-        _ts(F.col("window_start_ms") + size_ms).alias("window_end"),
-        fold(F.col("items")).alias(name))
+        pairs = with_windows(df, size_ms, hop_ms, ts).withColumn("key", F.col(key))
+        reduced = _reduce_groups(pairs, ["key", "window_start_ms"], {name: reducer}, value, order,
+                                 block_width)
+    return reduced.select("key", _ts(F.col("window_start_ms")).alias("window_start"),
+                          _ts(F.col("window_start_ms") + size_ms).alias("window_end"), name)
+
+
+Reducer = Callable[[Column, Column], Column]
+
+
+def _reduce_groups(df: DataFrame, groups: list[str], reducers: dict[str, Reducer], value: str,
+                   order: str, block_width: int) -> DataFrame:
+    """Reduce each group's values in order: first per block of offsets, then the blocks."""
+    def fold(name: str, field: str) -> Column:
+        items = F.col("items")
+        rest = F.slice(items, 2, F.greatest(F.size(items) - 1, F.lit(0)))
+        return F.aggregate(rest, F.element_at(items, 1)[field],
+                           lambda acc, x: reducers[name](acc, x[field])).alias(name)
+
+    def collected(rank: str, *fields: str) -> Column:
+        return F.sort_array(F.collect_list(F.struct(F.col(rank).alias("_rank"), *fields))).alias("items")
+
+    per_block = (df.withColumn("_blk", offset_block(order, block_width)).groupBy(*groups, "_blk")
+                   .agg(collected(order, F.col(value).alias("_value")))
+                   .select(*groups, "_blk", *[fold(name, "_value") for name in reducers]))
+    return (per_block.groupBy(*groups).agg(collected("_blk", *reducers))
+                     .select(*groups, *[fold(name, name) for name in reducers]))
+
+
+def sliding_reduce(df: DataFrame, reducers: dict[str, Reducer], size_ms: int, key: str = "key",
+                   value: str = "value", ts: str = "ts", order: str = "seq",
+                   block_width: int = 1 << 16) -> DataFrame:
+    """Reduce the values of every sliding window of :func:`sliding_sum`, one column per reducer.
+
+    A reducer makes one value out of two Columns.  It must be associative and commutative and
+    give no null, but need not be reversible: a sum can take back what leaves a window, a
+    largest value can't.
+
+    Time is cut into blocks one window long, so that a window is the end of one block and the
+    start of the next.  In each block the results from its start up to every reading, and from
+    every reading to its end, are found by doubling: each step joins a result with the one that
+    lies twice as far off as the step before.  Two such results, one from each block, give any
+    window, so no window is paired with its readings.  Readings of the same key and millisecond
+    are reduced first, which bounds a block at ``size_ms + 1`` rows however hot its key is.
+    """
+    width, names = size_ms + 1, list(reducers)
+    timed = df.where(F.col(key).isNotNull()).select(
+        F.col(key).alias("key"), _millis(ts).alias("_t"), F.col(order).alias("_o"),
+        F.col(value).alias("_v"))
+    rows = _reduce_groups(timed, ["key", "_t"], reducers, "_v", "_o", block_width).withColumns({
+        "_block": F.floor(F.col("_t") / F.lit(width)).cast("bigint"),
+        "_at": F.pmod(F.col("_t"), F.lit(width)).cast("int")})
+
+    def joined(name: str, earlier: Column, later: Column) -> Column:
+        """The result of two adjacent stretches, of which either may be missing."""
+        return F.when(earlier.isNull(), later).when(later.isNull(), earlier).otherwise(
+            reducers[name](earlier, later))
+
+    in_time = Window.partitionBy("key", "_block").orderBy("_at")
+    rows = rows.withColumns({f"{side}{name}": F.col(name) for side in ("_up_", "_on_")
+                             for name in names})
+    step = 1
+    while step < width:
+        rows = rows.withColumns(
+            {f"_up_{n}": joined(n, F.lag(f"_up_{n}", step).over(in_time), F.col(f"_up_{n}"))
+             for n in names}
+            | {f"_on_{n}": joined(n, F.col(f"_on_{n}"), F.lead(f"_on_{n}", step).over(in_time))
+               for n in names})
+        step *= 2
+    rows = rows.withColumns({f"_next_{n}": F.lead(f"_on_{n}").over(in_time) for n in names})
+
+    # Each reading at t asks the block before for what [t - size, t] holds of it, and the block
+    # after for its part of [t + 1, t + size + 1].
+    def place(kind: int, block: Column, at: Column, mine: str) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), block.alias("block"), at.alias("at"),
+                        *[F.col(f"{mine}{n}").alias(f"mine_{n}") for n in names],
+                        *[(F.col(f"{side}{n}") if kind == 0 else F.lit(None)).alias(f"{side}{n}")
+                          for side in ("_up_", "_on_") for n in names])
+
+    block, at = F.col("_block"), F.col("_at")
+    points = rows.select("key", F.inline(F.array(
+        place(0, block, at, "_up_"), place(1, block - 1, at + 1, "_up_"),
+        place(2, block + 1, at, "_next_"))))
+    upto = Window.partitionBy("key", "block").orderBy("at", "kind")
+    back = Window.partitionBy("key", "block").orderBy(F.desc("at"), "kind")
+    found = points.withColumns(
+        {f"_up_{n}": F.last(f"_up_{n}", ignorenulls=True).over(upto) for n in names}
+        | {"_last": F.last(F.when(F.col("kind") == 0, F.col("at")), ignorenulls=True).over(upto)}) \
+        .withColumns({f"_on_{n}": F.last(f"_on_{n}", ignorenulls=True).over(back) for n in names})
+    left = F.col("kind") == 1
+    end = F.when(left, (F.col("block") + 1) * width + F.col("at") - 1).otherwise(
+        F.col("block") * width + F.col("at"))
+    results = {n: F.when(left, joined(n, F.col(f"_on_{n}"), F.col(f"mine_{n}"))).otherwise(
+        joined(n, F.col(f"mine_{n}"), F.col(f"_up_{n}"))) for n in names}
+    # A window after a reading may be empty, or the one that ends at a later reading.
+    real = left | (~F.col("_last").eqNullSafe(F.col("at")) & F.col("result").isNotNull())
+    windows = found.where("kind > 0").withColumn("result", results[names[0]]).where(real)
+    return windows.select("key", _ts(end - size_ms).alias("window_start"),
+                          _ts(end).alias("window_end"),
+                          *[column.alias(n) for n, column in results.items()])
 
 
 def sliding_window_pairs(df: DataFrame, size_ms: int, key: str = "key", ts: str = "ts",

@@ -182,6 +182,14 @@ def windowed_custom_reduce(spark: SparkSession, folder: str,
                                    HOP_MS if mode == "HP" else None, sliding=mode == "SL")
 
 
+def sliding_metric_range(spark: SparkSession, folder: str,
+                         lowest: windows.Reducer = F.least,
+                         highest: windows.Reducer = F.greatest) -> DataFrame:
+    """Lowest and highest reading per device in record-anchored 5 s sliding windows."""
+    return windows.sliding_reduce(metric_readings(spark, folder),
+                                  {"lowest": lowest, "highest": highest}, WINDOW_MS)
+
+
 def stamped_quantities(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded quantity events timed by record time, the payload time overwritten.
 
@@ -249,6 +257,8 @@ GROUP BY ends.key, e
 """
 
 
+SLIDING_METRIC_RANGE_SQL = sliding_sum_sql(METRIC_READINGS_SQL).replace(
+    "sum(r.value)::BIGINT AS total", "min(r.value) AS lowest, max(r.value) AS highest")
 TUMBLING_METRIC_SUM_SQL = tumbling_sum_sql(METRIC_READINGS_SQL)
 HOPPING_METRIC_SUM_SQL = hopping_sum_sql(METRIC_READINGS_SQL)
 SLIDING_METRIC_SUM_SQL = sliding_sum_sql(METRIC_READINGS_SQL)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -39,6 +40,17 @@ def job_folder(spark: SparkSession, job: str, source: str) -> str:
     return posixpath.join(checkpoint_root(spark), "eventide", job, digest)
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder below the shared one, and return a reader of it.
+
+    For frames that several steps read: they are computed once, and survive lost executors.
+    """
+    spark = df.sparkSession
+    path = posixpath.join(checkpoint_root(spark), "eventide", name, uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def ship_package(*funcs) -> None:
     """Let Python workers run this package's functions without installing it.
 

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventide.sources import snapshots
+
 RECORD_ID = ["partition", "seq"]
 
 
@@ -39,8 +41,14 @@ def table_path(folder: str, table: str) -> str:
 
 def read_log(spark: SparkSession, folder: str, table: str,
              schema: T.StructType = TEXT_LOG) -> DataFrame:
-    """Read one topic log from ``folder`` with an explicit schema (no inference)."""
-    return spark.read.schema(schema).parquet(table_path(folder, table))
+    """Read one topic log from ``folder`` with an explicit schema (no inference).
+
+    The log is a Parquet file, a folder of them, or a table that a stream keeps there
+    (:mod:`eventide.sources.records`), of which only committed batches are read.
+    """
+    path = table_path(folder, table)
+    stored = [part.path for part in snapshots.committed(spark, path)]
+    return spark.read.schema(schema).parquet(*stored or [path])
 
 
 def read_log_stream(spark: SparkSession, folder: str, table: str,
@@ -96,7 +104,7 @@ def distinct_records_stream(df: DataFrame, horizon: str = "24 hours") -> DataFra
 
 
 def from_kafka(df: DataFrame, value_type: T.DataType = T.BinaryType()) -> DataFrame:
-    """Rows in a Kafka source's own columns as a topic log, in batch or as a stream.
+    """One topic's rows in a Kafka source's own columns as a log, in batch or as a stream.
 
     ``offset`` becomes ``seq`` and ``timestamp`` ``ts``; keys, which Kafka holds as
     bytes, are read as text, and so are values if ``value_type`` says so.
