@@ -15,8 +15,7 @@ RANGES = 4096
 
 def word_count(text: Column) -> Column:
     """Words between white space; none in a null or blank text."""
-    trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
-    return F.when(F.length(trimmed) > 0, F.size(F.split(trimmed, r"\s+"))).otherwise(0)
+    return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0))
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[tuple, float], budget: float,
@@ -70,8 +69,13 @@ def leaf_budgets(supply: DataFrame, weights: Mapping[tuple, float], budget: floa
 
     Among siblings the budget rises like water, by weight, until each is full.  A node can
     hold what all leaves below it can, so a shortage stays among siblings while they have room.
+    Leaves that a weight of 0 shuts, at whatever depth, have no room for any node above them.
     """
-    leaves = supply.withColumn("room", F.col("supply") * max_epochs)
+    shut = F.lit(False)
+    for node, value in weights.items():
+        if not value:
+            shut = shut | _all([F.col(c).eqNullSafe(F.lit(part)) for c, part in zip(path, node)])
+    leaves = supply.withColumn("room", F.when(shut, 0).otherwise(F.col("supply") * max_epochs))
     parents = None
     for depth in range(1, len(path) + 1):
         own, above = path[:depth], path[:depth - 1]

@@ -2,13 +2,14 @@
 
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from eventide.llm.decontaminate import drop_contaminated, find_benchmark_passages
-from eventide.llm.mixing import mix_sources, word_count
+from eventide.llm.mixing import leaf_budgets, mix_sources, word_count
 from eventide.llm.personal_data import (KINDS, find_personal_data, fit_personal_data,
                                         mask_personal_data, pattern_spans)
 from tests.conftest import data_dir
@@ -168,6 +169,53 @@ def test_mix_meets_weights_and_keeps_shortages_among_siblings(spark):
     assert again.exceptAll(mixed).count() == 0 == mixed.exceptAll(again).count()
 
 
+def filled(tree, weights, given, epochs, node=()):
+    """Budgets of the leaves below ``node``: siblings fill up by weight, the fullest first."""
+    depth = len(node)
+    if depth == 3:
+        return {node: given}
+    def room(child):
+        return sum(size * epochs for leaf, size in tree.items() if leaf[:depth + 1] == child
+                   and all(weights.get(leaf[:n], 1) for n in range(1, 4)))
+
+    open_ = {child: room(child) for child in {leaf[:depth + 1] for leaf in tree if leaf[:depth] == node}}
+    share = dict.fromkeys(open_, 0.0)
+    wanted = {child for child, most in open_.items() if most and weights.get(child, 1)}
+    while wanted:
+        rise = given / sum(weights.get(child, 1) for child in wanted)
+        full = {child for child in wanted if open_[child] <= weights.get(child, 1) * rise}
+        for child in full or wanted:
+            share[child] = open_[child] if full else weights.get(child, 1) * rise
+        given -= sum(share[child] for child in full)
+        wanted = wanted - full if full else set()
+    return {leaf: n for child in open_ for leaf, n in
+            filled(tree, weights, share[child], epochs, child).items()}
+
+
+def test_budgets_equal_a_plain_version_on_random_trees(spark):
+    pick = random.Random(4)
+    path = ["level0", "level1", "level2"]
+    for _ in range(12):
+        tree = {(pick.choice("ab"), pick.choice("xyz"), str(n)): pick.randint(1, 400)
+                for n in range(pick.randint(1, 12))}
+        nodes = sorted({leaf[:n] for leaf in tree for n in (1, 2, 3)})
+        weights = {node: pick.choice([0, 0, 1, 2, 5]) for node in pick.sample(nodes, len(nodes) // 2)}
+        budget, epochs = pick.choice([0.3, 1.0, 2.5]), pick.choice([1, 3])
+        supply = spark.createDataFrame([(*leaf, n) for leaf, n in tree.items()],
+                                       "level0 string, level1 string, level2 string, supply long")
+        got = leaf_budgets(supply, weights, budget, path, epochs).collect()
+        want = filled(tree, weights, sum(tree.values()) * budget, epochs)
+        assert {tuple(r[c] for c in path): round(r.budget, 6) for r in got} == {
+            leaf: round(n, 6) for leaf, n in want.items()}, (tree, weights, budget, epochs)
+
+
+def test_words_of_a_text_with_a_million_spaces(spark):
+    text = F.concat(F.lit("a"), F.repeat(F.lit(" "), 1_000_000), F.lit("b"))
+    started = time.monotonic()
+    assert spark.range(20).select(F.sum(word_count(text))).first()[0] == 40
+    assert time.monotonic() - started < 20
+
+
 def test_mix_of_odd_rows(spark):
     docs = odd_documents(spark).withColumn("whole", F.lit(1)).withColumn("cut", F.lit("x"))
     mixed = mix_sources(docs, {}, budget=0.5, levels=("lang", "source"))
