@@ -15,16 +15,40 @@ from pyspark.sql import functions as F
 CELLS = 1 << 12
 LENGTHS = [3, 4, 5]
 
-#: Words of made-up addresses to block, and of others to allow, to start a filter with.
-BLOCKED_WORDS = """adult ads-track banner-ads bet-online buy-followers casino casino-win cheap-meds
-cheap-pills click-bait clicktrack crack-serial escort free-bets free-money fake-watches jackpot
-keygen link-farm loan-shark lottery-win payday-loan pills-shop poker-cash popunder porn pharma-deal
-slots-bonus spam-farm spam-links warez xxx-videos adult-x""".split()
-ALLOWED_WORDS = """academy archive atlas baker biology bridge chemistry city council daily forum
-garden geology harbour health history hospital journal kitchen language library lyceum market
-mathematics meadow museum music nation nature news ocean orchard philosophy physics poetry press
-railway recipes research river school science station stories theatre thinking tradition university
-village weather wiki winter workshop writing then other thing that nation option""".split()
+#: Words that junk addresses are made of, by kind, to start a filter with.
+BLOCKED_WORDS = {
+    "gambling": "baccarat bets betting bingo blackjack bookmaker casino gamble jackpot lottery poker "
+                "roulette slots sportsbook wager",
+    "adult": "adult camgirls dating-sex erotic escort fetish hookup milf naked nude porn sexy striptease "
+             "webcam-girls xxx",
+    "pharmacy": "diet-pills drugstore meds no-prescription painkillers pharma pills rx-online steroids "
+                "supplements tablets viagra weight-loss",
+    "advertising": "ad-server adclick ads affiliate banners clickbait clicks doubleclick impressions "
+                   "popads popunder popups redirect sponsored tracker tracking traffic-exchange",
+    "spam": "backlinks buy-followers bulk-mail doorway free-likes link-exchange linkfarm mass-mailer "
+            "seo-links spam spamming unsolicited",
+    "money": "binary-options cash-advance crypto-doubler debt-relief fast-cash forex-signals "
+             "get-rich loans money-fast payday quick-money",
+    "piracy": "crack cracked cracks full-download keygen nulled pirated serials torrents warez",
+    "fakes": "cheap-watches counterfeit discount-handbags fake-id fakes imitation knock-off outlet-sale "
+             "replica replicas"}
+#: Words of ordinary addresses.
+ALLOWED_WORDS = """academy advice airport animals archive art astronomy atlas audio baker bakery beach
+bicycle biology birds books boats bridge calendar camera castle cathedral chemistry children choir
+cinema city classics clinic club coast coffee college concert cooking council craft culture daily
+dance dentist design dictionary doctors download economics education energy engineering events family
+farm farmers fashion festival film fishing flowers football forest forum freedom furniture gallery
+garden geology glass government guide harbour harvest health hiking history holiday hospital hotel
+house insurance island journal journey justice kids kitchen lake language law learning letters
+library living lyceum magazine maps market mathematics meadow medicine meeting mountain museum music
+nature news ocean orchard orchestra painting paper parents park parliament pharmacology philosophy
+photo physics piano pictures plants poetry postcards pottery press programming quilt radio railway
+reading recipes research restaurant river road running sailing school science shop singing society
+software space sports stadium station stories street studio summer swimming teachers tea theatre
+thinking tickets tours tradition train travel university valley video village walking water weather
+wedding wiki wildlife wine winter women wood workshop yoga youth""".split()
+#: Share of the web's addresses that junk is taken to make up.
+JUNK_SHARE = 0.35
 
 
 @dataclass(frozen=True)
@@ -50,13 +74,20 @@ def url_parts(url: Column) -> tuple[Column, Column]:
     return F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), path
 
 
-def starter_labels(spark: SparkSession) -> DataFrame:
-    """A small labelled table ``(url, blocked)`` of made-up addresses: each word in some forms."""
-    word = F.explode(F.array(*[F.struct(F.lit(word).alias("word"), F.lit(blocked).alias("blocked"))
-                               for words, blocked in ((BLOCKED_WORDS, 1.0), (ALLOWED_WORDS, 0.0))
-                               for word in words]))
+def starter_labels(spark: SparkSession, without: str | None = None) -> DataFrame:
+    """A small labelled table ``(url, blocked)`` of made-up addresses: each word in some forms.
+
+    ``without`` leaves out a kind of junk, to see how well a filter takes to what it never met.
+    """
+    blocked = [word for kind, listed in BLOCKED_WORDS.items() if kind != without
+               for word in listed.split()]
+    word = F.explode(F.array(*[F.struct(F.lit(word).alias("word"), F.lit(label).alias("blocked"))
+                               for listed, label in ((blocked, 1.0), (ALLOWED_WORDS, 0.0))
+                               for word in listed]))
     forms = [("https://www.", ".example.com/en/", "?page=2"), ("http://", ".example.org/de/", ".html"),
-             ("https://m.", ".example.net/fr/", "/"), ("http://blog.", ".example.com/es/", "#top")]
+             ("https://m.", ".example.net/fr/", "/"), ("http://blog.", ".example.com/es/", "#top"),
+             ("http://best-", ".example.net/en/", ""), ("https://", "-online.example.com/fr/", ""),
+             ("http://my", "24.example.org/es/", ""), ("https://the-", "-site.example.com/de/", "")]
     number = F.abs(F.xxhash64("word")) % 9000
     urls = [F.concat(F.lit(a), "word", F.lit(b), (number + i).cast("string"), F.lit(c))
             for i, (a, b, c) in enumerate(forms)]
@@ -64,8 +95,11 @@ def starter_labels(spark: SparkSession) -> DataFrame:
             .select(F.explode(F.array(*urls)).alias("url"), "blocked"))
 
 
-def fit_url_filter(labelled: DataFrame) -> PipelineModel:
-    """Train on a small table ``(url, blocked)``, with ``blocked`` 1 or 0; null rows teach nothing."""
+def fit_url_filter(labelled: DataFrame, junk_share: float = JUNK_SHARE) -> PipelineModel:
+    """Train on a small table ``(url, blocked)``, with ``blocked`` 1 or 0; null rows teach nothing.
+
+    Rows are weighted as if junk made up ``junk_share`` of them, whatever its part in the table.
+    """
     stages, columns = [], []
     for part in ("host", "path"):
         for n in LENGTHS:
@@ -74,9 +108,13 @@ def fit_url_filter(labelled: DataFrame) -> PipelineModel:
                        HashingTF(numFeatures=CELLS, binary=True, inputCol=f"{part}{n}",
                                  outputCol=columns[-1])]
     stages += [VectorAssembler(inputCols=columns, outputCol="features"),
-               LogisticRegression(labelCol="blocked", regParam=0.005, maxIter=40)]
+               LogisticRegression(labelCol="blocked", weightCol="weight", regParam=0.005, maxIter=40)]
     rows = labelled.where("url IS NOT NULL AND blocked IS NOT NULL")
-    return Pipeline(stages=stages).fit(rows.select(*_characters(F.col("url")), "blocked"))
+    junk = rows.agg(F.avg("blocked")).first()[0] or 0.0
+    weight = F.lit(1.0) if junk in (0, 1) else F.when(
+        F.col("blocked") == 1, junk_share / junk).otherwise((1 - junk_share) / (1 - junk))
+    return Pipeline(stages=stages).fit(
+        rows.select(*_characters(F.col("url")), "blocked", weight.alias("weight")))
 
 
 def filter_urls(pages: DataFrame, rules: list[Rule], model: PipelineModel) -> DataFrame:

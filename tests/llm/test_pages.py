@@ -22,7 +22,7 @@ def test_url_rules_and_model(spark):
              ("http://example.org", "example.org", "", None, "allow"),
              ("http://notexample.org/es/", "notexample.org", "/es/", "org/", "allow"),
              ("http://a.com/de/x#/y", "a.com", "/de/x", "com/de/", "block"),
-             ("http://mega-casino-win.example.net/en/7", "mega-casino-win.example.net", "/en/7", None, "block"),
+             ("http://mega-casino-night.example.net/en/7", "mega-casino-night.example.net", "/en/7", None, "block"),
              ("http://village-museum.example.net/en/7", "village-museum.example.net", "/en/7", None, "allow"),
              ("no address", "", "", None, None), (None, "", "", None, None),
              ("x://y?://z/", "y", "", None, None)]
@@ -36,6 +36,20 @@ def test_url_rules_and_model(spark):
     assert filter_urls(none(pages), [], model).count() == 0
 
 
+def test_url_model_on_names_it_never_met(spark):
+    # Made-up names; their compounds are in no list, and neither are the ordinary words.
+    junk = ["lucky-slots", "pokerstarz", "hot-nude-pics", "discountpills", "banner-tracker",
+            "get-backlinks", "paydayloan", "keygens4u", "replica-bags", "sexcams"]
+    good = ["old-maps", "farmhouse-cooking", "citylibrary", "bird-watching", "stadium-tours",
+            "mathcircle", "pianolessons", "adriatic-sailing", "peaceful-gardens", "open-lectures"]
+    names = [(f"https://{name}.example.net/en/1", name) for name in junk + good]
+    pages = spark.createDataFrame(names, "url string, name string")
+    found = {row.name: row.verdict
+             for row in filter_urls(pages, [], fit_url_filter(starter_labels(spark))).collect()}
+    assert sum(found[name] == "block" for name in junk) >= 8
+    assert sum(found[name] == "allow" for name in good) >= 9
+
+
 def test_warc_records_round_trip(spark):
     body = "<html lang=fr><title>T</title><p>Caf\u00e9 &amp; th\u00e9</p></html>".encode("latin-1")
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=latin-1\r\nX-Made-Up: 1\r\n\r\n"
