@@ -84,8 +84,10 @@ def with_stream_time(df: DataFrame, partition: str = "partition", seq: str = "se
     """Add ``stream_time``: the largest ``ts`` of the partition up to this offset.
 
     With ``distinct_rows``, repeated records are dropped within the scan's
-    shuffle instead of in one of their own.
+    shuffle instead of in one of their own.  Rows that have a ``stream_time`` keep it.
     """
+    if "stream_time" in df.columns:
+        return df
     return running(df, [partition], [seq], {"stream_time": Measure(MAX, F.col(ts))},
                    block=offset_block(seq, block_width), distinct_rows=distinct_rows)
 

@@ -24,6 +24,7 @@ from eventide.operators.transforms import event_time_from_record
 from eventide.plans.inputs import (DECODED_QUANTITIES_SQL, METRIC_READINGS_SQL,
                                    QUANTITY_READINGS_SQL, metric_readings, quantities,
                                    quantity_readings)
+from eventide.session import written
 from eventide.sources.logs import distinct_records
 
 # Window size, intended hop and sliding grace of the stream apps, in ms.
@@ -141,6 +142,36 @@ def sliding_sum_late_aware(spark: SparkSession, folder: str) -> DataFrame:
                                grace_ms=SLIDING_GRACE_MS, distinct_rows=True)
 
 
+def late_aware_sum(readings: DataFrame, mode: str, distinct_rows: bool = False) -> DataFrame:
+    """Sums in the given mode without late records; sliding windows have 500 ms of grace."""
+    if mode == "SL":
+        return windows.sliding_sum(readings, WINDOW_MS, grace_ms=SLIDING_GRACE_MS,
+                                   distinct_rows=distinct_rows)
+    if mode not in MODES:
+        raise ValueError(f"unknown window mode {mode!r}; expected one of {MODES}")
+    return windows.late_aware_window_sum(readings, WINDOW_MS, HOP_MS if mode == "HP" else None,
+                                         distinct_rows=distinct_rows)
+
+
+def late_quantity_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """What late records cost each product: full sums beside those of a live job, in all modes.
+
+    ``live_total`` is null for a window that only late records fill.
+    """
+    # Decoded once; six sums read it.
+    readings = written(quantity_readings(spark, folder), "quantity-readings")
+    window = ["key", "window_start", "window_end"]
+    out = None
+    for mode in MODES:
+        full = windowed_sum(readings, mode).withColumnRenamed("total", "full_total")
+        live = late_aware_sum(readings, mode).withColumnRenamed("total", "live_total")
+        both = full.join(live, window, "left").select(
+            F.lit(mode).alias("mode"), *window, "full_total", "live_total",
+            (F.col("full_total") - F.coalesce("live_total", F.lit(0))).alias("missing"))
+        out = both if out is None else out.unionByName(both)
+    return out
+
+
 def late_record_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every reading left out of its tumbling window, with the stream time that closed it."""
     return windows.late_records(metric_readings(spark, folder, distinct=False), WINDOW_MS,
@@ -393,3 +424,13 @@ QUANTITY_HOPPING_LATE_AWARE_SQL = HOPPING_SUM_LATE_AWARE_SQL.replace(
     METRIC_READINGS_SQL, QUANTITY_READINGS_SQL)
 QUANTITY_SLIDING_LATE_AWARE_SQL = SLIDING_SUM_LATE_AWARE_SQL.replace(
     METRIC_READINGS_SQL, QUANTITY_READINGS_SQL)
+
+LATE_QUANTITIES_SQL = " UNION ALL ".join(f"""
+SELECT '{mode}' AS mode, f.key, f.window_start, f.window_end, f.total AS full_total,
+       l.total AS live_total, f.total - coalesce(l.total, 0) AS missing
+FROM ({full}) f LEFT JOIN ({live}) l
+  ON l.key = f.key AND l.window_start = f.window_start AND l.window_end = f.window_end
+""" for mode, full, live in (
+    ("TM", TUMBLING_QUANTITY_SUM_SQL, QUANTITY_TUMBLING_LATE_AWARE_SQL),
+    ("HP", HOPPING_QUANTITY_SUM_SQL, QUANTITY_HOPPING_LATE_AWARE_SQL),
+    ("SL", SLIDING_QUANTITY_SUM_SQL, QUANTITY_SLIDING_LATE_AWARE_SQL)))
