@@ -9,10 +9,14 @@ time, ``TTO`` joins the current values of both topics read as tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventide.operators import joins
+from eventide.operators.neighbours import with_neighbour
+from eventide.operators.scans import LAST, Measure, running, time_block
 from eventide.operators.tables import latest_by_key
 from eventide.plans.inputs import METRICS_ONE, METRICS_TWO, decoded_metrics_sql, metric_side
+from eventide.session import written
 
 # Largest time between two readings that the interval join pairs, in ms.
 JOIN_WITHIN_MS = 3_000
@@ -75,6 +79,71 @@ def latest_metric_table(spark: SparkSession, folder: str) -> DataFrame:
     return latest_metric_rows(metric_side(spark, folder, METRICS_TWO, keep_null_values=True))
 
 
+def value_history(two: DataFrame, block_ms: int = 600_000) -> DataFrame:
+    """From when to when each meter had which value.
+
+    ``two`` holds updates as ``key, value, ts, partition, seq``; a null value deletes.  Of
+    several at one time the last by ``(seq, partition)`` counts, and one that repeats the
+    current value starts no period.  Late and repeated records take the place of their time.
+    """
+    block = time_block(F.unix_millis("ts"), block_ms)
+    latest = F.max_by(F.struct("value"), F.struct("seq", "partition"))
+    at = two.where("key IS NOT NULL").groupBy("key", "ts").agg(latest.alias("v")).select("key", "ts", "v.*")
+    before = with_neighbour(at, "key", "ts", ["value"], block, "before")
+    changes = before.where(~F.col("value").eqNullSafe(F.col("before.value"))).drop("before")
+    periods = with_neighbour(changes, "key", "ts", ["ts"], block, "next", after=True)
+    return periods.where("value IS NOT NULL").select(
+        "key", F.col("value").alias("metric"), F.col("ts").alias("valid_from"),
+        F.col("next.ts").alias("valid_to"))
+
+
+def meter_value_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The side-2 metric log written as a history table, for lookups at any past moment."""
+    two = metric_side(spark, folder, METRICS_TWO, keep_null_values=True, distinct=False)
+    return written(value_history(two), "meter_value_history")
+
+
+def topic_outages(one: DataFrame, two: DataFrame, within_ms: int = JOIN_WITHIN_MS,
+                  block_ms: int = 600_000) -> DataFrame:
+    """Unbroken runs of readings of one side that have none of the other side near them.
+
+    Near is at most ``within_ms`` before or after.  Each side's readings are summed up by
+    spans of that length, so a reading looks at three spans of the other side, not at its readings.
+    """
+    time = F.unix_millis("ts")
+    sides = one.select("key", "ts", F.lit(1).alias("side")).unionByName(
+        two.select("key", "ts", F.lit(2).alias("side")))
+    at = (sides.where("key IS NOT NULL").groupBy("key", "side", "ts").agg(F.count(F.lit(1)).alias("n"))
+          .withColumn("span", F.floor(time / within_ms)))
+    spans = at.groupBy("key", "side", "span").agg(F.min(time).alias("first"), F.max(time).alias("last"))
+    move = F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))).alias("move")
+    seen = (spans.select("*", move)
+            .groupBy("key", (3 - F.col("side")).alias("side"), (F.col("span") + F.col("move")).alias("span"))
+            .agg(F.max(F.when(F.col("move") == 1, F.col("last"))).alias("before"),
+                 F.max(F.col("move") == 0).alias("beside"),
+                 F.min(F.when(F.col("move") == -1, F.col("first"))).alias("after")))
+    near = (F.col("beside") | F.coalesce(time - F.col("before") <= within_ms, F.lit(False))
+            | F.coalesce(F.col("after") - time <= within_ms, F.lit(False)))
+    # Readings at one moment are all lone on one side, or none of them is.
+    moments = (at.join(seen, ["key", "side", "span"], "left")
+               .withColumn("lone", F.when(F.coalesce(near, F.lit(False)), 0).otherwise(F.col("side")))
+               .groupBy("key", "ts").agg(F.max("lone").alias("lone"), F.sum("n").alias("n")))
+    # The last moment that broke a side's run tells its runs apart.
+    breaks = {f"broken_{side}": Measure(LAST, F.when(F.col("lone") != side, F.col("ts")))
+              for side in (1, 2)}
+    runs = running(moments, ["key"], ["ts"], breaks, time_block(time, block_ms)).where("lone > 0")
+    broken = F.when(F.col("lone") == 1, F.col("broken_1")).otherwise(F.col("broken_2"))
+    return (runs.groupBy("key", "lone", broken.alias("broken"))
+            .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.sum("n").alias("readings"))
+            .select("key", (3 - F.col("lone")).alias("silent_side"), "first_ts", "last_ts", "readings"))
+
+
+def meter_topic_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches in which a meter reported on one of its two topics only."""
+    return topic_outages(metric_side(spark, folder, METRICS_ONE, keep_null_values=False),
+                         metric_side(spark, folder, METRICS_TWO, keep_null_values=False))
+
+
 # Expected-result SQL (DuckDB), as tests of the jobs above.  Each side is the decoded
 # topic with its time ``t`` in epoch milliseconds; null keys are dropped.
 _SIDES = f"""
@@ -147,3 +216,26 @@ latest AS (SELECT key, arg_max_null({{'metric': metric, 'ts': ts, 'seq': seq}},
            FROM two GROUP BY key)
 SELECT key, r.metric AS metric, r.ts AS ts, r.seq AS seq FROM latest WHERE r.metric IS NOT NULL
 """
+
+VALUE_HISTORY_SQL = f"""
+WITH {_SIDES},
+latest AS (SELECT key, ts, arg_max_null(metric, {{'s': seq, 'p': partition}}) AS metric
+       FROM two GROUP BY key, ts),
+changes AS (SELECT * FROM (SELECT *, lag(metric) OVER (PARTITION BY key ORDER BY ts) AS before FROM latest)
+            WHERE metric IS DISTINCT FROM before),
+periods AS (SELECT *, lead(ts) OVER (PARTITION BY key ORDER BY ts) AS valid_to FROM changes)
+SELECT key, metric, ts AS valid_from, valid_to FROM periods WHERE metric IS NOT NULL
+"""
+
+TOPIC_OUTAGES_SQL = f"""
+WITH {_SIDES},
+r AS (SELECT key, ts, t, 1 AS side FROM one WHERE metric IS NOT NULL
+      UNION ALL SELECT key, ts, t, 2 FROM two WHERE metric IS NOT NULL),
+lone AS (SELECT *, CASE WHEN EXISTS (SELECT 1 FROM r o WHERE o.key = r.key AND o.side <> r.side
+                                     AND o.t BETWEEN r.t - {JOIN_WITHIN_MS} AND r.t + {JOIN_WITHIN_MS})
+                   THEN 0 ELSE side END AS lone FROM r),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY key ORDER BY ts, side)
+               - row_number() OVER (PARTITION BY key, lone ORDER BY ts, side) AS run FROM lone)
+SELECT key, 3 - lone AS silent_side, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS readings
+FROM numbered WHERE lone > 0 GROUP BY key, lone, run
+"""
