@@ -17,8 +17,6 @@ from eventide.llm import words
 from eventide.session import ship_package
 
 KINDS = ["email", "ip", "card", "phone"]
-#: Documents that a fit reads at most.
-SAMPLE = 20_000
 #: Neighbouring mentions within this many characters influence each other.
 NEAR = 100
 
@@ -84,17 +82,16 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return emails + ips + cards + phones
 
 
-def fit_personal_data(docs: DataFrame, sample: int = SAMPLE) -> PersonalDataModel:
-    """Learn the field's potentials from what the patterns find in up to ``sample`` documents.
+def fit_personal_data(docs: DataFrame) -> PersonalDataModel:
+    """Learn the field's potentials from what the patterns find in all of ``docs``.
 
     Each factor is fitted by itself (piecewise training): traits by their share of each
     label, pairs of neighbours and of repeats by how often labels meet against chance.
+    Repeated documents count each time; empty texts and nulls teach nothing.
     """
     ship_package()
-    order = F.xxhash64("doc_id", F.lit("personal"))
-    chosen = docs.where("doc_id IS NOT NULL").select("doc_id").orderBy(order, "doc_id").limit(sample)
-    counts = (docs.select("doc_id", "text").join(F.broadcast(chosen.distinct()), "doc_id")
-              .mapInArrow(_observed, "factor int, a int, b int, n long")
+    # One row for each shape and label, or pair of labels, at most.
+    counts = (docs.select("text").mapInArrow(_observed, "factor int, a int, b int, n long")
               .groupBy("factor", "a", "b").agg(F.sum("n").alias("n")).toArrow())
     return fit_potentials(*[counts.column(c).to_numpy() for c in ("factor", "a", "b", "n")])
 
@@ -126,7 +123,8 @@ def find_personal_data(docs: DataFrame, model: PersonalDataModel) -> DataFrame:
 
     ``pattern`` tells exact matches from those that the field adds: numbers run together
     or lacking a prefix, spelled-out addresses, and mentions like one labelled elsewhere in
-    the document.  They never overlap an exact match.  Empty texts and nulls have none.
+    the document.  They never overlap an exact match.  Empty texts and nulls have none, and
+    repeated rows each have their own.
     A column named ``personal_data`` is replaced.
     """
     ship_package()
@@ -178,32 +176,38 @@ def _mentions(text: str,
 
 
 def infer(text: str, mentions: list[tuple[int, int]], labels: np.ndarray,
-          model: PersonalDataModel, rounds: int = 10) -> np.ndarray:
+          model: PersonalDataModel, rounds: int = 40) -> np.ndarray:
     """Label beliefs of each mention by loopy sum-product message passing.
 
-    Neighbours form the chain.  Skip edges join each mention to the next like it,
-    however far away: equal digits, but for a prefix, or equal letters.  Mentions so
-    joined share the evidence of the most telling one, since a repeat without its prefix
-    is no sign against the number, however often it stands there.
+    Neighbours form the chain.  Skip edges join all mentions of one number or address,
+    however far apart, to a node that stands for it, so that evidence on any of them
+    reaches all others in two steps.  How a number looks where it is written most fully
+    is evidence on that node; a repeat, which may lack its prefix, has none of its own.
     """
     own = model.traits[[_shape(text[s:e]) for s, e in mentions]].astype(np.float64)
+    groups = _groups(text, mentions)
+    members = np.bincount(groups)
+    repeated = np.flatnonzero(members[groups] > 1)
+    hubs = np.cumsum(members > 1) - 1 + len(mentions)
+    digits = np.array([_digits(text[s:e]) for s, e in mentions])
+    order = np.lexsort((-digits, groups))
+    fullest = order[np.append(True, np.diff(groups[order]) > 0)]
+    evidence = own[fullest[members > 1]]
+    own[repeated] = 0
     known = np.flatnonzero(labels >= 0)
     own[known] = -30
     own[known, labels[known]] = 0
-    edges, kinds = _edges(text, mentions)
-    if not len(edges):
-        return own
-    telling = own[:, 1:].max(axis=1) - own[:, 0]
-    repeats = edges[kinds == 1]
-    for i, j in (*repeats, *repeats[::-1, ::-1]):
-        if telling[i] > telling[j]:
-            own[j], telling[j] = own[i], telling[i]
+    chain = _neighbours(mentions, groups)
+    own = np.concatenate((own, evidence))
+    edges = np.concatenate((chain, np.column_stack((repeated, hubs[groups[repeated]]))))
+    kinds = np.repeat([0, 1], [len(chain), len(repeated)])
     source = np.concatenate((edges[:, 0], edges[:, 1]))
     target = np.concatenate((edges[:, 1], edges[:, 0]))
     back = np.roll(np.arange(len(source)), len(edges))
+    # Both kinds of potential are symmetric, so they serve messages either way.
     factors = np.stack((model.neighbours, model.repeats))[np.concatenate((kinds, kinds))]
     messages = np.zeros((len(source), own.shape[1]))
-    for _ in range(rounds):
+    for _ in range(rounds if len(edges) else 0):
         beliefs = own.copy()
         np.add.at(beliefs, target, messages)
         out = (beliefs[source] - messages[back])[:, :, None] + factors
@@ -212,28 +216,49 @@ def infer(text: str, mentions: list[tuple[int, int]], labels: np.ndarray,
         out -= out.max(axis=1, keepdims=True)
         moved = np.abs(out - messages).max()
         messages = (messages + out) / 2
-        if moved < 1e-3:
+        if moved < 1e-4:
             break
     beliefs = own.copy()
     np.add.at(beliefs, target, messages)
-    return beliefs
-
-
-def _edges(text: str, mentions: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray]:
-    edges, kinds, last = [], [], {}
-    for i, (start, end) in enumerate(mentions):
-        if i and start - mentions[i - 1][1] <= NEAR:
-            edges.append((i - 1, i))
-            kinds.append(0)
-        piece = text[start:end]
-        digits = re.sub(r"[^0-9]", "", piece)
-        letters = re.sub(r"[^a-z0-9]|\bat\b|\bdot\b", "", piece.lower())
-        like = digits[-9:] if len(digits) >= len(letters) else letters
-        if like in last:
-            edges.append((last[like], i))
-            kinds.append(1)
-        last[like] = i
-    return np.array(edges, dtype=np.int64).reshape(-1, 2), np.array(kinds, dtype=np.int64)
+    return beliefs[:len(mentions)]
+
+
+def _neighbours(mentions: list[tuple[int, int]], groups: np.ndarray) -> np.ndarray:
+    """Pairs of mentions that follow each other closely and are not of one number."""
+    bounds = np.array(mentions, dtype=np.int64).reshape(-1, 2)
+    first = np.flatnonzero((bounds[1:, 0] - bounds[:-1, 1] <= NEAR) & (groups[1:] != groups[:-1]))
+    return np.column_stack((first, first + 1))
+
+
+def _groups(text: str, mentions: list[tuple[int, int]]) -> np.ndarray:
+    """The number or address that each mention is of, numbered from 0.
+
+    Numbers are compared whole.  Only a phone number's prefix, up to three digits after its
+    plus, may be missing or stand as a zero.
+    """
+    pieces = [text[start:end] for start, end in mentions]
+    names = [_name(piece) for piece in pieces]
+    short: dict[str, str] = {}
+    for piece, name in zip(pieces, names):
+        if piece.startswith("+"):
+            for cut in range(1, 4):
+                if len(name) - cut >= 7:
+                    short.setdefault(name[cut:], name)
+    numbers: dict[str, int] = {}
+    out = []
+    for piece, name in zip(pieces, names):
+        if not piece.startswith("+"):
+            name = short.get(name) or name[:1] == "0" and short.get(name[1:]) or name
+        out.append(numbers.setdefault(name, len(numbers)))
+    return np.array(out, dtype=np.int64)
+
+
+def _name(piece: str) -> str:
+    """A mention's digits, or what it is known by if it has letters or is an IP address."""
+    if piece.count(".") == 3 and _is_address(piece):
+        return piece
+    letters = re.sub(r"[^a-z0-9]|\bat\b|\bdot\b", "", piece.lower())
+    return letters if re.search("[a-z]", letters) else re.sub(r"[^0-9]", "", piece)
 
 
 def _shape(piece: str) -> int:
@@ -275,10 +300,15 @@ def _observed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             mentions, labels = _mentions(text, pattern_spans(text))
             known = np.maximum(labels, 0)
             seen = [(0, _shape(text[s:e]), int(known[i])) for i, (s, e) in enumerate(mentions)]
-            # A repeat that the patterns missed says nothing on whether repeats agree.
-            seen += [(int(k) + 1, int(known[i]), int(known[j]))
-                     for (i, j), k in zip(*_edges(text, mentions))
-                     if k == 0 or (labels[i] < 0) == (labels[j] < 0)]
+            groups = _groups(text, mentions)
+            seen += [(1, int(known[i]), int(known[j])) for i, j in _neighbours(mentions, groups)]
+            last: dict[int, int] = {}
+            for j, group in enumerate(groups.tolist()):
+                i = last.get(group, j)
+                # A repeat that the patterns missed says nothing on whether repeats agree.
+                if i < j and (labels[i] < 0) == (labels[j] < 0):
+                    seen.append((2, int(known[i]), int(known[j])))
+                last[group] = j
             for key in seen:
                 counts[key] = counts.get(key, 0) + 1
     if counts:

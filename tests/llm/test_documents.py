@@ -1,16 +1,20 @@
 """Benchmark passages, personal data, mixing and the whole pipeline on made-up documents."""
 
+import itertools
 import random
 import re
 import time
+from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from eventide.llm.decontaminate import drop_contaminated, find_benchmark_passages
 from eventide.llm.mixing import leaf_budgets, mix_sources, word_count
-from eventide.llm.personal_data import (KINDS, find_personal_data, fit_personal_data,
+from eventide.llm.personal_data import (KINDS, _groups, _mentions, _shape, all_spans,
+                                        find_personal_data, fit_personal_data, infer,
                                         mask_personal_data, pattern_spans)
 from tests.conftest import data_dir
 from tests.llm.rows import documents, none, odd_documents, prose
@@ -136,6 +140,48 @@ def test_every_repeat_of_a_number_is_found(spark, gap):
     assert [masked[i].count("<PHONE>") for i in range(5)] == [6, 6, 6, 6, 0]
 
 
+def test_beliefs_equal_full_enumeration(spark):
+    # Invented numbers, far enough apart that the field has no loops.
+    texts = [f"{prose(i, 9)} +1 (706) 555-{1000 + i} {prose(i, 5)} and 10.1.2.{i}" for i in range(60)]
+    model = fit_personal_data(documents(spark, [*texts, *[f"(706) 555-1000 {prose(i)}" for i in range(60)]]))
+    gap = f" {prose(3, 90)} "
+    full, plain = "+1 (706) 555-1000", "(706) 555-1000"
+    for text in (gap.join([full, plain, plain]), gap.join([plain, "10.1.2.3", full]) + " 190.137.223.204"):
+        mentions, labels = _mentions(text, pattern_spans(text))
+        like = [i for i, (a, b) in enumerate(mentions) if text[a:b].endswith(plain)]
+        form = max(like, key=lambda i: mentions[i][1] - mentions[i][0])
+        shape = model.traits[_shape(text[slice(*mentions[form])])]
+        near = [i for i in range(1, len(mentions)) if mentions[i][0] - mentions[i - 1][1] <= 100]
+        chance = np.zeros((len(mentions), 5))
+        for *kinds, hub in itertools.product(range(5), repeat=len(mentions) + 1):
+            if any(label not in (-1, kind) for kind, label in zip(kinds, labels)):
+                continue
+            score = shape[hub] + sum(model.repeats[hub, kinds[i]] for i in like)
+            score += sum(model.neighbours[kinds[i - 1], kinds[i]] for i in near)
+            score += sum(model.traits[_shape(text[slice(*mentions[i])]), kinds[i]]
+                         for i in range(len(mentions)) if i not in like and labels[i] < 0)
+            chance[range(len(mentions)), kinds] += np.exp(score)
+        beliefs = np.exp(infer(text, mentions, labels, model, rounds=200))
+        assert np.allclose(beliefs / beliefs.sum(axis=1, keepdims=True),
+                           chance / chance.sum(axis=1, keepdims=True), atol=1e-3)
+        found = [span for span in all_spans(text, model) if span[0] == 4]
+        assert len(found) == len(like)
+        # Without the potentials of repeats, nothing tells that a plain one is a phone number.
+        loose = replace(model, repeats=np.zeros((5, 5)))
+        assert len([span for span in all_spans(text, loose) if span[0] == 4]) < len(like)
+
+
+def test_only_whole_numbers_are_repeats():
+    # Invented numbers.
+    pieces = ["+44 20 7946 0000", "020 7946 0000", "20 7946 0000", "4111111111111111", "111111111",
+              "4111 1111 1111 1111", "10.1.23.4", "10.12.3.4"]
+    text, mentions = " ".join(pieces), []
+    for piece in pieces:
+        at = text.index(piece, mentions[-1][1] if mentions else 0)
+        mentions.append((at, at + len(piece)))
+    assert _groups(text, mentions).tolist() == [0, 0, 0, 1, 2, 1, 3, 4]
+
+
 def test_personal_data_of_odd_rows(spark):
     docs = odd_documents(spark)
     for taught in (docs, none(docs)):
