@@ -62,8 +62,9 @@ def identify_languages(pages: DataFrame, model: LanguageModel) -> DataFrame:
     prior leans on its domain's, and that on all pages', the more the fewer pages it has;
     a page's own text is left out of it.
 
-    An empty page is judged by the rest of the evidence.  Null columns count as empty.  If the
-    model knows no language, ``language`` is null.
+    An empty page is judged by the rest of the evidence.  Null columns count as empty, and
+    other columns are left out.  Repeated rows count each time.  Of languages that are equally
+    likely, the first by name is taken.  If the model knows no language, ``language`` is null.
     """
     ship_package()
     n = len(model.languages)
@@ -85,11 +86,12 @@ def identify_languages(pages: DataFrame, model: LanguageModel) -> DataFrame:
 
     sums = [F.sum(F.col("text")[i]).alias(f"s{i}") for i in range(n)]
     total = F.array(*[f"s{i}" for i in range(n)])
-    everywhere = rows.agg(*sums).first()
+    pages_read, *everywhere = rows.agg(F.count(F.lit(1)), *sums).first()
     everywhere = [value or 0.0 for value in everywhere]
     for name in ("declared", "suffix", "domain", "host"):
-        held = rows.groupBy(name).agg(*sums).select(name, total.alias(f"{name}_sums"))
-        rows = rows.join(held, name)
+        held = (rows.groupBy(name).agg(F.count(F.lit(1)).alias("pages"), *sums)
+                .select(F.col(name).alias("_name"), "pages", total.alias("_sums")))
+        rows = _with_sums(rows, name, held, pages_read)
 
     beliefs = []
     for i in range(n):
@@ -114,6 +116,22 @@ def identify_languages(pages: DataFrame, model: LanguageModel) -> DataFrame:
         F.when(F.col("declared") != "", F.col("declared")).alias("declared_language"))
 
 
+def _with_sums(rows: DataFrame, name: str, held: DataFrame, pages: int) -> DataFrame:
+    """Add each row's group sums without dealing a large group's rows to one task.
+
+    Groups with over a thousandth of all pages are a thousand at most, and are broadcast.  Their
+    rows take keys of their own in the join with the other groups, so that they stay spread.
+    """
+    large = F.col("pages") * 1000 > pages
+    few = F.broadcast(held.where(large).select(F.col("_name").alias("_large"), F.col("_sums").alias("_most")))
+    rows = rows.join(few, F.col(name) == F.col("_large"), "left")
+    key = F.when(F.col("_large").isNull(), F.col(name)).otherwise(
+        F.concat(F.lit("\n"), F.xxhash64("page_id", "host").cast("string")))
+    rows = rows.join(held.where(~large).drop("pages"), key == F.col("_name"), "left")
+    return rows.withColumn(f"{name}_sums", F.coalesce("_most", "_sums")).drop(
+        "_large", "_most", "_name", "_sums")
+
+
 def _smoothed(sums: str, i: int, wider: Column, n: int) -> Column:
     """Share of language ``i`` among other pages of a group, leaning on the wider group's."""
     others = F.greatest(F.col(sums)[i] - F.col("text")[i], F.lit(0.0))

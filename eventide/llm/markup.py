@@ -13,7 +13,9 @@ LINES = ["address", "article", "aside", "blockquote", "br", "dd", "div", "dl", "
 
 _TAG = re.compile(r"<(/?)([A-Za-z][A-Za-z0-9-]*)")
 _CLOSE = {name: re.compile(rf"</{name}", re.IGNORECASE) for name in HIDDEN}
-_LANG = re.compile(r"<html\b[^>]{0,2000}?\blang\s*=\s*[\"']?([A-Za-z]{2,3})", re.IGNORECASE)
+#: A comment, or the attributes of the ``html`` element.
+_ROOT = re.compile(r"<!--.*?(?:-->|\Z)|<html(?=[\s/>])([^>]*)", re.IGNORECASE | re.DOTALL)
+_LANG = re.compile(r"(?<![\w-])lang\s*=\s*[\"']?([A-Za-z]{2,3})", re.IGNORECASE)
 
 
 def visible_text(page: str) -> str:
@@ -49,6 +51,7 @@ def visible_text(page: str) -> str:
 
 
 def declared_language(page: str) -> str | None:
-    """Main part of the ``lang`` attribute of the ``html`` element, in lower case."""
-    found = _LANG.search(page, 0, 10_000)
+    """Main part of the ``lang`` attribute of the first ``html`` element, in lower case."""
+    root = next((m[1] for m in _ROOT.finditer(page) if m[1] is not None), "")
+    found = _LANG.search(root)
     return found[1].lower() if found else None

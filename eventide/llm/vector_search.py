@@ -47,6 +47,7 @@ class MTree:
         self.ids, self.vectors = ids, vectors
         norms = (vectors.astype(np.float64) ** 2).sum(axis=1)
         self.top = float(norms.max())
+        self.largest = float(np.abs(vectors).max(initial=0))
         self.lifted = np.column_stack((vectors, np.sqrt(self.top - norms)))
         self.random = np.random.default_rng(len(ids))
         self.computed = 0
@@ -76,7 +77,9 @@ class MTree:
         lifted = np.append(query, 0.0).astype(np.float64)
         base = float((lifted ** 2).sum()) + self.top
         ids, scores = np.zeros(0, dtype=np.int64), np.zeros(0)
-        query = query.astype(np.float64)  # sums of whole numbers stay exact up to 2 ** 53
+        # Sums of whole numbers stay exact up to 2 ** 53, and with the longer kind up to 2 ** 64.
+        large = float(np.abs(query).max(initial=0)) * self.largest * len(query) >= 2.0 ** 53
+        query = query.astype(np.longdouble if large else np.float64)
         reach, least_score = np.inf, -np.inf
         waiting = [(0.0, 0, self.root, float(np.linalg.norm(lifted - self.root.center)))]
         order = 1
@@ -110,9 +113,18 @@ class MTree:
                 ids, scores = ids[best], scores[best]
                 least_score = scores[-1]
                 # Rounding must not cut off a tie.
-                reach = np.sqrt(max(base - 2 * least_score, 0.0)) * (1 + 1e-9) + 1e-6
+                reach = np.sqrt(max(base - 2 * float(least_score), 0.0) + 1e-12 * base) * (1 + 1e-9) + 1e-6
         best = np.lexsort((ids, -scores))
-        return ids[best], scores[best].astype(np.int64)
+        return ids[best], _whole(scores[best])
+
+
+def _whole(scores: np.ndarray) -> np.ndarray:
+    """Scores as 64-bit numbers; larger ones become the largest."""
+    most = np.iinfo(np.int64).max
+    out = np.clip(scores, -2.0 ** 62, 2.0 ** 62).astype(np.int64)
+    large = np.flatnonzero(np.abs(scores) > 2.0 ** 62)
+    out[large] = [max(-most, min(most, int(score))) for score in scores[large]]
+    return out
 
 
 def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20,
@@ -127,10 +139,14 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20,
     Each task builds M-trees over its share of the vectors and searches them for a block of
     queries; the best of all shares are then merged by query.  Rows whose id or vector is
     null, or whose vector holds a null or non-finite component, take no part.  A shorter vector
-    counts as ending in zeros.  Rows that share an id are all candidates, but not for that id.
+    counts as ending in zeros.  Scores that exceed a long count as the largest long, where ties
+    go by id as elsewhere.  Rows that share an id are all candidates, but not for that id.
     """
     ship_package()
-    value = lambda x: F.floor(F.lit(scale) * x.cast("double")).cast("int")
+    scaled = lambda x: F.lit(scale) * x.cast("double")
+    # Beyond 2 ** 53 every double is whole.
+    value = lambda x: F.when(F.abs(scaled(x)) < 2.0 ** 53, F.floor(scaled(x)).cast("double")) \
+        .otherwise(scaled(x))
     fine = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     numbers = (vectors.where(F.forall("embedding", fine) & F.col("vec_id").isNotNull())
                .select(F.col("vec_id").cast("long"), F.transform("embedding", value).alias("vector"),
@@ -158,7 +174,7 @@ def _matrix(column: pa.Array) -> np.ndarray:
     if isinstance(column, pa.ChunkedArray):
         column = pa.concat_arrays(column.chunks) if column.num_chunks else pa.array([], column.type)
     lengths = np.asarray(column.value_lengths(), dtype=np.int64)
-    out = np.zeros((len(column), int(lengths.max(initial=0))), dtype=np.int64)
+    out = np.zeros((len(column), int(lengths.max(initial=0))))
     out[np.arange(out.shape[1]) < lengths[:, None]] = np.asarray(column.flatten())
     return out
 

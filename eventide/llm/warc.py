@@ -6,6 +6,7 @@ import base64
 import hashlib
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -18,6 +19,8 @@ RECORDS = ("record_id string, type string, refers_to string, target_uri string,
            "block_digest string, record binary")
 
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([A-Za-z0-9_.:-]+)", re.IGNORECASE)
+_META = re.compile(rb"<meta\s[^<>]*charset\s*=\s*[\"']?([A-Za-z0-9_.:-]+)", re.IGNORECASE)
+_CHUNK = re.compile(rb"([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n")
 
 
 def derive_records(responses: DataFrame) -> DataFrame:
@@ -31,7 +34,9 @@ def derive_records(responses: DataFrame) -> DataFrame:
 
     Record ids derive from the response's, so a task that runs again gives the same ones.  A
     response without a record id gets one from its content.  A null block counts as empty:
-    it gives a metadata record only, as does any content that is no text.
+    it gives a metadata record only, as does any content that is no text.  Chunked bodies are
+    joined and compressed ones (gzip, deflate) unpacked before they are read; other encodings
+    count as no text.  Repeated rows give repeated records, and other columns are left out.
     """
     ship_package()
     return responses.select("headers", "block").mapInArrow(_derived, RECORDS)
@@ -45,12 +50,16 @@ def derived_records(headers: dict[str, str], block: bytes) -> list[dict]:
     status, *lines = head.decode("latin-1").split("\r\n")
     http = [(name.strip(), value.strip()) for name, colon, value in
             (line.partition(":") for line in lines) if colon]
-    content = next((value for name, value in http if name.lower() == "content-type"), "")
+    field = {name.lower(): value for name, value in reversed(http)}
+    content = field.get("content-type", "")
+    if "chunked" in field.get("transfer-encoding", "").lower():
+        body = joined_chunks(body)
     common = {"WARC-Refers-To": source, "WARC-Target-URI": named.get("warc-target-uri"),
               "WARC-Date": named.get("warc-date")}
 
     rows, conversion = [], None
-    text = _text(body, content)
+    plain = unpacked(body, field.get("content-encoding", ""))
+    text = _text(plain, content)
     if text is not None:
         conversion = _row("conversion", source, common | {
             "WARC-Source-Payload-Digest": named.get("warc-payload-digest") or _digest(body),
@@ -66,14 +75,69 @@ def derived_records(headers: dict[str, str], block: bytes) -> list[dict]:
     return rows + [conversion] * bool(conversion)
 
 
+def joined_chunks(body: bytes) -> bytes:
+    """The body that was sent in chunks; as it is if a crawler has joined them already."""
+    parts, at = [], 0
+    while size := _CHUNK.match(body, at):
+        length = int(size[1], 16)
+        if not length:
+            return b"".join(parts)
+        parts.append(body[size.end():size.end() + length])
+        at = size.end() + length + 2
+        if body[at - 2:at] not in (b"\r\n", b""):
+            return body
+    # The capture may end within the chunks.
+    return b"".join(parts) if parts and at >= len(body) else body
+
+
+def unpacked(body: bytes, encodings: str) -> bytes:
+    """The body without its content encodings; empty if one of them is unknown.
+
+    A damaged or cut body gives what can be read of it.  One that isn't compressed,
+    whatever its header says, is returned as it is.
+    """
+    for encoding in reversed([name.strip().lower() for name in encodings.split(",")]):
+        if encoding in ("gzip", "x-gzip", "deflate"):
+            body = _inflated(body, encoding == "deflate")
+        elif encoding not in ("", "identity"):
+            return b""
+    return body
+
+
+def _inflated(body: bytes, deflate: bool) -> bytes:
+    if not deflate and not body.startswith(b"\x1f\x8b"):
+        return body
+    for bits in ((zlib.MAX_WBITS, -zlib.MAX_WBITS) if deflate else (zlib.MAX_WBITS | 16,)):
+        parts, rest = [], body
+        try:
+            while rest:
+                member = zlib.decompressobj(bits)
+                # In steps, so that damage costs only what follows it.
+                for first in range(0, len(rest), 1 << 16):
+                    parts.append(member.decompress(rest[first:first + (1 << 16)]))
+                    if member.eof:
+                        rest = member.unused_data + rest[first + (1 << 16):]
+                        break
+                else:
+                    rest = b""
+                if deflate:
+                    break
+        except zlib.error:
+            pass
+        if any(parts):
+            return b"".join(parts)
+    return body if deflate else b""
+
+
 def _text(body: bytes, content: str) -> tuple[str, str | None] | None:
     """Plain text and declared language of a body, if it is text."""
     kind = content.partition(";")[0].strip().lower()
     if not body or kind and not kind.startswith("text/") and "html" not in kind:
         return None
-    named = _CHARSET.search(content) or _CHARSET.search(body[:2048].decode("latin-1"))
+    named, inside = _CHARSET.search(content), _META.search(body)
+    charset = named[1] if named else inside[1].decode("ascii") if inside else "utf-8"
     try:
-        text = body.decode(named[1] if named else "utf-8", "replace")
+        text = body.decode(charset, "replace")
     except (LookupError, UnicodeError):  # an unknown or unfit charset was declared
         text = body.decode("utf-8", "replace")
     if "html" in kind or not kind and "<" in text:

@@ -1,16 +1,19 @@
 """URL filters, WARC derivatives and vector search."""
 
 import base64
+import gzip
 import hashlib
 import random
+import zlib
 
 import numpy as np
 from pyspark.sql import functions as F
 
+from eventide.llm.language import fit_languages, identify_languages
 from eventide.llm.markup import visible_text
 from eventide.llm.urls import Rule, filter_urls, fit_url_filter, starter_labels
 from eventide.llm.vector_search import MTree, nearest_vectors
-from eventide.llm.warc import derive_records
+from eventide.llm.warc import derive_records, derived_records, unpacked
 from tests.llm.rows import none
 
 RULES = [Rule("org", "/", "allow"), Rule("example.org", "/es/", "block"), Rule("com", "/de/", "block")]
@@ -80,6 +83,56 @@ def test_warc_records_round_trip(spark):
     assert derive_records(none(responses)).count() == 0
 
 
+def test_packed_and_chunked_responses_are_read():
+    page = b"<!--" + b"x" * 20_000 + b" <html lang=de> -->\n<html class=a lang='fr-CA'><head>" \
+        + b"y" * 9_000 + b"<meta charset=latin-1></head><p>caf\xe9 charset=utf-16</p></html>"
+    packer = zlib.compressobj(wbits=-15)
+    chunks = b"".join(b"%x;a=b\r\n%s\r\n" % (len(part), part) for part in (page[:7], page[7:]))
+    sent = {("gzip", ""): gzip.compress(page[:99]) + gzip.compress(page[99:]),
+            ("deflate", ""): zlib.compress(page), ("deflate", " "): packer.compress(page) + packer.flush(),
+            ("", "chunked"): chunks + b"0\r\n\r\n", ("", "Chunked"): page, ("GZIP", " "): page,
+            ("identity", "chunked"): chunks}
+    for (encoding, transfer), body in sent.items():
+        head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nContent-Encoding: {encoding}\r\n" \
+            f"Transfer-Encoding: {transfer}\r\n\r\n"
+        about, text = derived_records({}, head.encode() + body)
+        assert b"caf\xc3\xa9 charset=utf-16\r\n\r\n" in text["record"], (encoding, transfer)
+        assert b"language: fr\r\n" in about["record"]
+    cut = gzip.compress(random.Random(1).randbytes(200_000).hex().encode())[:-50_000]
+    assert len(unpacked(cut, "gzip")) > 100_000
+    assert unpacked(page, "br") == b"" and unpacked(b"", "gzip") == b""
+
+
+def test_large_components_keep_exact_scores(spark):
+    rows = [(0, [1.0, 2.0]), (1, [40e6, 1.0]), (2, [40e6, 2.0]), (3, [-3e7, 5e7]), (4, [1e30, 0.0]),
+            (5, [3.0, 1.0]), (6, [float(2 ** 25), 0.015625])]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_vectors(frame, F.lit(True), k=6).collect()
+    whole = {i: [int(x * 64 // 1) for x in vector] for i, vector in rows}
+    most = 2 ** 63 - 1
+    for query in whole:
+        scores = {i: max(-most, min(most, sum(a * b for a, b in zip(whole[query], whole[i]))))
+                  for i in whole if i != query}
+        best = sorted(scores, key=lambda i: (-scores[i], i))
+        assert [(r.vec_id, r.score) for r in sorted(found, key=lambda r: r.rank) if r.query_id == query] \
+            == [(i, scores[i]) for i in best]
+
+
+def test_languages_of_a_large_host(spark):
+    # Made-up pages: most lie on one host, and the short ones say little by themselves.
+    say = {"fr": "le chat est dans la maison avec nous", "de": "die katze ist mit uns in dem haus"}
+    docs = spark.createDataFrame([(i, text, lang) for i, (lang, text) in enumerate(say.items())],
+                                 "doc_id long, text string, lang string")
+    pages = [(i, "http://big.example.fr/1", f"<html lang=fr><p>{say['fr']}</p>") for i in range(3000)]
+    pages += [(3000, "http://big.example.fr/2", ""), (3001, "http://a.example.de/", f"<p>{say['de']}</p>"),
+              (3002, None, None), (None, "http://a.example.de/", say["de"])]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    found = {row.page_id: row for row in identify_languages(frame, fit_languages(docs)).collect()}
+    assert len(found) == len(pages)
+    assert found[3000].language == "fr" and found[3000].probability > 0.9
+    assert found[3001].language == found[None].language == "de"
+
+
 def test_visible_text_of_broken_markup():
     assert visible_text("a < b <!-- <p> --><b>c</b><br>d<script>x = '<p>'</script>e") == "a < b c\nde"
     assert visible_text("a<script>never closed") == "a"
