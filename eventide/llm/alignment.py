@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from functools import cache, partial
-from itertools import count
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,12 @@ from eventide.session import ship_package
 HALF = 32
 #: Bytes of text that are aligned at once and share a block.
 BLOCK_BYTES = 1 << 19
+#: A space with a word on both sides.
+WORD_END = re.compile(r" (?=\S)(?<=\S )")
+#: Words, and characters of them, beyond which a task forgets the alignments of words it met.
+KNOWN_WORDS, KNOWN_BYTES = 1 << 18, 1 << 23
+#: Words encoded in one go.
+TOGETHER = 256
 
 _ALIGNED = {"n_a": T.LongType(), "n_b": T.LongType(), "n_groups": T.LongType(),
             "n_links": T.LongType(), "groups": T.StringType(), "block": T.LongType(),
@@ -54,7 +61,8 @@ def align_texts(docs: DataFrame, vocabulary: str, pieces: bytes) -> DataFrame:
     kept = [f for f in docs.schema.fields if f.name not in ("text", *_ALIGNED, *_RATED)]
     schema = T.StructType([*kept, *(T.StructField(n, t) for n, t in _ALIGNED.items())])
     return docs.select(*[docs[f.name] for f in kept], docs["text"]).mapInArrow(
-        partial(_aligned, vocabulary=vocabulary, pieces=pieces), schema)
+        partial(_aligned, vocabulary=vocabulary, pieces=pieces,
+                same=same_bytes(vocabulary, pieces), apart=_words_apart(pieces)), schema)
 
 
 def count_links(aligned: DataFrame, vocabulary: str, pieces: bytes) -> DataFrame:
@@ -172,32 +180,42 @@ def _lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(_starts(counts), pa.int32()), pa.array(values))
 
 
+def _lengths(lists: pa.ListArray) -> np.ndarray:
+    return pc.list_value_length(lists).to_numpy(zero_copy_only=False)
+
+
 def _starts(counts: np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.cumsum(counts)))
 
 
-def _aligned(batches: Iterator[pa.RecordBatch], vocabulary: str,
-             pieces: bytes) -> Iterator[pa.RecordBatch]:
+def _aligner(vocabulary: str, pieces: bytes, same: np.ndarray):
+    """A function that aligns a list of words: one array per column, ``fits`` for B's spelling."""
     a_spelled, model = token_bytes(vocabulary), _piece_model(pieces)
     encode, b_spelled = _vocabulary_encoder(a_spelled, vocabulary), piece_bytes(model)
     a_lengths, b_lengths = (np.array(list(map(len, spelled)), np.int32)
                             for spelled in (a_spelled, b_spelled))
-    same = same_bytes(vocabulary, pieces)
     written = [f"{n}{end}" for size, ends in ((len(a_lengths), ",|"), (len(b_lengths), ",;"))
                for end in ends for n in range(size)]
-    blocks = count(TaskContext.get().partitionId() << HALF)
     none = np.zeros(0, np.int32)
-    for batch in words.slices(batches, limit=BLOCK_BYTES):
-        texts = [text or "" for text in batch.column("text").to_pylist()]
-        in_a, in_b = [none], [none]
-        for text in texts:
-            ids = model.encode(text)
-            # A's tokens always spell the text, as every byte has a token.
-            fits = text and b"".join(map(b_spelled.__getitem__, ids)) == b" " + text.encode()
-            in_a.append(encode(" " + text).astype(np.int32) if fits else none)
-            in_b.append(np.array(ids, np.int32) if fits else none)
-        n_a, n_b = (np.array(list(map(len, ids[1:])), np.int64) for ids in (in_a, in_b))
-        a, b = np.concatenate(in_a), np.concatenate(in_b)
+
+    def encoded(some: list[str]) -> Iterator[tuple[bool, np.ndarray, np.ndarray]]:
+        """Whether B spells the words, and their ids: all in one go, or else one by one."""
+        text = " ".join(some)
+        ids = model.encode(text)
+        # A's tokens always spell the text, as every byte has a token.
+        if b"".join(map(b_spelled.__getitem__, ids)) == b" " + text.encode():
+            yield True, encode(" " + text).astype(np.int32), np.array(ids, np.int32)
+            yield from [(True, none, none)] * (len(some) - 1)
+        elif len(some) == 1:
+            yield False, none, none
+        else:
+            yield from chain.from_iterable(encoded([word]) for word in some)
+
+    def align(some: list[str], step: int = 1) -> dict[str, np.ndarray | list[str] | pa.ListArray]:
+        found = [(True, none, none), *chain.from_iterable(
+            encoded(some[n:n + step]) for n in range(0, len(some), step))]
+        fits, in_a, in_b = zip(*found)
+        fits, a, b = np.array(fits[1:], bool), np.concatenate(in_a), np.concatenate(in_b)
         a_ends, b_ends = np.cumsum(a_lengths[a]), np.cumsum(b_lengths[b])
         total = int(a_ends[-1]) if len(a) else 0
         ends_a, ends_b = np.zeros((2, total + 1), bool)
@@ -212,8 +230,10 @@ def _aligned(batches: Iterator[pa.RecordBatch], vocabulary: str,
         a_of, b_of, group = a[as_[at]], b[bs[at]], groups[at]
         alone = np.bincount(group)[group] == 1 if len(group) else np.zeros(0, bool)
         exact = alone & (same[a_of] == b_of)
-        texts_end = np.concatenate(([0], a_ends))[_starts(n_a)]
-        per_text = lambda marks: np.diff(_starts(marks)[links[texts_end]])
+        sizes = np.array([len(word.encode()) + 1 for word in some], np.int64)
+        bounds = _starts(np.where(fits, sizes, 0))
+        n_a, n_b, n_groups, n_links = (np.diff(marks[bounds]) for marks in (as_, bs, groups, links))
+        per_word = lambda marks: np.diff(_starts(marks)[links[bounds]])
 
         # Groups in writing: every A token comes after the B tokens of earlier groups.
         codes = np.empty(len(a) + len(b), np.int64)
@@ -224,18 +244,73 @@ def _aligned(batches: Iterator[pa.RecordBatch], vocabulary: str,
             a + np.where(cuts[a_ends], len(a_lengths), 0)
         codes[np.arange(len(b)) + a_upto[groups[b_ends - 1]]] = \
             b + 2 * len(a_lengths) + np.where(cuts[b_ends], len(b_lengths), 0)
-        bounds = _starts(n_a + n_b)
-        lines = ["".join(map(written.__getitem__, codes[start:stop].tolist()))[:-1]
-                 for start, stop in zip(bounds[:-1], bounds[1:])]
+        parts, ends = list(map(written.__getitem__, codes.tolist())), _starts(n_a + n_b).tolist()
+        return {"fits": fits, "n_a": n_a, "n_b": n_b, "n_groups": n_groups, "n_links": n_links,
+                "groups": ["".join(parts[start:stop])[:-1] for start, stop in zip(ends, ends[1:])],
+                "exact": _lists(a_of[exact].astype(np.int32), per_word(exact)),
+                "links": _lists((a_of.astype(np.int64) << HALF | b_of)[~exact], per_word(~exact))}
+
+    return align
+
+
+def _joined(parts: list) -> np.ndarray | list[str] | pa.ListArray:
+    if isinstance(parts[0], list):
+        return list(chain.from_iterable(parts))
+    return np.concatenate(parts) if isinstance(parts[0], np.ndarray) else pa.concat_arrays(parts)
+
+
+def _words_apart(pieces: bytes) -> bool:
+    """Whether no piece goes on from a word into the space after it."""
+    model = _piece_model(pieces)
+    return not any(re.search("[^\u2581]\u2581", model.id_to_piece(n))
+                   for n in range(model.vocab_size()) if not model.is_control(n))
+
+
+def _aligned(batches: Iterator[pa.RecordBatch], vocabulary: str, pieces: bytes,
+             same: np.ndarray, apart: bool) -> Iterator[pa.RecordBatch]:
+    """Align texts word by word, and each word once for as long as it is remembered.
+
+    Tokens of both kinds end where a single space parts two words, and words don't change
+    each other's tokens.  With a B whose pieces span words, texts are aligned whole.
+    """
+    align = _aligner(vocabulary, pieces, same)
+    cut = WORD_END.split if apart else lambda text: [text]
+    blocks = count(TaskContext.get().partitionId() << HALF)
+    places, known, held = {}, align([]), 0
+    for batch in words.slices(batches, limit=BLOCK_BYTES):
+        texts = [cut(text) if text else [] for text in batch.column("text").to_pylist()]
+        if held > KNOWN_BYTES or len(places) > KNOWN_WORDS:
+            places, known, held = {}, align([]), 0
+        new = set(chain.from_iterable(texts)).difference(places)
+        last = {word for word in new if not apart or word[-1].isspace()}
+        # A word that ends in white space would run into the next one's space.
+        for some, step in ((list(new - last), TOGETHER), (list(last), 1)):
+            if not some:
+                continue
+            places.update(zip(some, count(len(places))))
+            held += sum(map(len, some))
+            more = align(some, step)
+            known = {name: _joined([column, more[name]]) for name, column in known.items()}
+        sizes = np.array(list(map(len, texts)), np.int64)
+        at = np.fromiter(map(places.__getitem__, chain.from_iterable(texts)), np.int64, sizes.sum())
+        # One word that B cannot spell leaves its whole text without tokens.
+        fits = np.diff(_starts(~known["fits"][at])[_starts(sizes)]) == 0
+        at, sizes = at[np.repeat(fits, sizes)], np.where(fits, sizes, 0)
+        bounds = _starts(sizes)
+        per_text = lambda counts: np.diff(_starts(counts[at])[bounds])
+        lines = list(map(known["groups"].__getitem__, at.tolist()))
+        lists = [known[name].take(pa.array(at)) for name in ("exact", "links")]
 
         column = batch.schema.get_field_index("text")
         yield pa.RecordBatch.from_arrays(
-            [*batch.columns[:column], pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()),
-             pa.array(np.diff(groups[texts_end]), pa.int64()),
-             pa.array(np.diff(links[texts_end]), pa.int64()), pa.array(lines, pa.string()),
+            [*batch.columns[:column],
+             *[pa.array(per_text(known[name]), pa.int64())
+               for name in ("n_a", "n_b", "n_groups", "n_links")],
+             pa.array([";".join(lines[start:stop]) for start, stop in
+                       zip(bounds[:-1].tolist(), bounds[1:].tolist())], pa.string()),
              pa.array(np.full(len(texts), next(blocks)), pa.int64()),
-             _lists(a_of[exact].astype(np.int32), per_text(exact)),
-             _lists((a_of.astype(np.int64) << HALF | b_of)[~exact], per_text(~exact))],
+             *[pa.ListArray.from_arrays(pa.array(_starts(_lengths(found))[bounds], pa.int32()),
+                                        found.flatten()) for found in lists]],
             [*batch.schema.names[:column], *_ALIGNED])
 
 
@@ -250,7 +325,7 @@ def _exact_counts(batches: Iterator[pa.RecordBatch], same: np.ndarray) -> Iterat
 
 def _summed(lists: pa.Array, values: np.ndarray) -> np.ndarray:
     """The sum of ``values``, one for each list element, over every list."""
-    ends = _starts(pc.list_value_length(lists).to_numpy(zero_copy_only=False))
+    ends = _starts(_lengths(lists))
     return np.diff(np.concatenate(([0], np.cumsum(values)))[ends])
 
 

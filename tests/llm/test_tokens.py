@@ -4,13 +4,16 @@ import hashlib
 import os
 import random
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from eventide.llm import alignment
 from eventide.llm.bpe import Encoder, decode_texts, encode_texts, token_bytes
 from eventide.llm.queries import document_tokens, tokenizer_alignment
 from tests.llm.rows import documents, none, odd_documents, prose
@@ -132,6 +135,24 @@ def test_alignment_keeps_its_contract(spark, scratch, vocabulary):
     assert Counter(map(tuple, found.collect())) == expected
 
 
+def test_repeated_words_are_encoded_once(vocabulary, monkeypatch):
+    with open(os.path.join(FOLDER, "piece_bpe_32k.model"), "rb") as file:
+        pieces = file.read()
+    encoded, plain = [], alignment._vocabulary_encoder
+
+    def counted(*args):
+        encode = plain(*args)
+        return lambda text: encoded.append(text) or encode(text)
+
+    monkeypatch.setattr(alignment, "_vocabulary_encoder", counted)
+    monkeypatch.setattr(alignment.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    texts = pa.RecordBatch.from_pydict({"text": ["zebra crossing ahead " * 50] * 40})
+    rows = pa.Table.from_batches(alignment._aligned(
+        iter([texts, texts]), vocabulary, pieces, alignment.same_bytes(vocabulary, pieces), True))
+    assert len(rows) == 80 and len(set(rows.column("groups").to_pylist())) == 1
+    assert sum(map(len, encoded)) < 100
+
+
 def test_alignment_of_odd_documents(spark, scratch):
     spaces = documents(spark, [" " * 1_500_000 + "a"]).withColumn("score", F.lit(""))
     docs = odd_documents(spark).union(spaces)
