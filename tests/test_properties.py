@@ -187,6 +187,12 @@ def test_sliding_changelog_matches_arrivals(spark, seed, block):
     assert last == brute_sliding(rows, SIZE)
 
 
+def test_sliding_changelog_broadcasts_no_records(spark, capsys):
+    windows.sliding_changelog(to_df(spark, keyed_log(12)), SIZE).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_window_changelog_blocks_match_single_scan(spark):
     rows = [r for r in keyed_log(21, 200) if r[1] is not None]
     df = to_df(spark, rows)
