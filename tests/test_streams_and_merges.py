@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from eventide.plans import alerts, decoding, flavors, merges, metrics, survey, windowed
@@ -279,3 +281,13 @@ def test_custom_reducers_run_on_sliding_windows(spark, sf_dir):
     sums = windowed.sliding_metric_sum(spark, sf_dir)
     assert_same_rows(spark_rows(total, [*cols, "reduced"]), spark_rows(sums, [*cols, "total"]), "sum")
     assert largest.count() == sums.count()
+
+
+def test_interval_join_stream_meets_only_neighbours_in_time(spark, scratch, monkeypatch, capsys):
+    for table in ("metrics_one", "metrics_two"):
+        spark.createDataFrame([], BINARY_LOG).write.parquet(f"{scratch}/{table}.parquet")
+    monkeypatch.setattr(jobs, "append_stream", lambda pairs, *_: pairs.explain())
+    monkeypatch.setattr(jobs, "finish", lambda _: None)
+    with pytest.raises(AnalysisException):  # nothing was written
+        jobs.metrics_interval_join_stream(spark, str(scratch))
+    assert re.search(r"StreamingSymmetricHashJoin \[key_one#\w+, bucket_one#", capsys.readouterr().out)
