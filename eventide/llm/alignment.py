@@ -27,9 +27,11 @@ BLOCK_BYTES = 1 << 19
 #: A space with a word on both sides.
 WORD_END = re.compile(r" (?=\S)(?<=\S )")
 #: Words, and characters of them, beyond which a task forgets the alignments of words it met.
-KNOWN_WORDS, KNOWN_BYTES = 1 << 18, 1 << 23
+KNOWN_WORDS, KNOWN_BYTES = 1 << 16, 1 << 21
 #: Words encoded in one go.
 TOGETHER = 256
+#: Exact groups whose counts are added up at once.
+GROUPS_AT_ONCE = 1 << 19
 
 _ALIGNED = {"n_a": T.LongType(), "n_b": T.LongType(), "n_groups": T.LongType(),
             "n_links": T.LongType(), "groups": T.StringType(), "block": T.LongType(),
@@ -314,9 +316,15 @@ def _aligned(batches: Iterator[pa.RecordBatch], vocabulary: str, pieces: bytes,
             [*batch.schema.names[:column], *_ALIGNED])
 
 
+def _few_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches again, in slices that bound the memory which a number for each group takes."""
+    for batch in batches:
+        yield from words.cut(batch, _starts(_lengths(batch.column("exact"))), GROUPS_AT_ONCE)
+
+
 def _exact_counts(batches: Iterator[pa.RecordBatch], same: np.ndarray) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(len(same), np.int64)
-    for batch in batches:
+    for batch in _few_groups(batches):
         counts += np.bincount(batch.column("exact").flatten().to_numpy(), minlength=len(same))
     found = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(found << HALF | same[found]), pa.array(counts[found])],
@@ -331,7 +339,7 @@ def _summed(lists: pa.Array, values: np.ndarray) -> np.ndarray:
 
 def _exact_rated(batches: Iterator[pa.RecordBatch], sums: np.ndarray,
                  bests: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _few_groups(batches):
         lists = batch.column("exact")
         ids = lists.flatten().to_numpy()
         column = batch.schema.get_field_index("exact")

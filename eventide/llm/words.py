@@ -54,15 +54,19 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
            limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches again, in slices of at most ``limit`` bytes of ``column`` or one row."""
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        offsets, _ = text_bytes(batch.column(column))
-        first = 0
-        while first < batch.num_rows:
-            last = int(np.searchsorted(offsets, offsets[first] + limit, side="right")) - 1
-            last = min(max(last, first + 1), batch.num_rows)
-            yield batch.slice(first, last - first)
-            first = last
+        if batch.num_rows:
+            offsets, _ = text_bytes(batch.column(column))
+            yield from cut(batch, offsets, limit)
+
+
+def cut(batch: pa.RecordBatch, offsets: np.ndarray, limit: int) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of one row, or of more whose ``offsets`` span at most ``limit``."""
+    first = 0
+    while first < batch.num_rows:
+        last = int(np.searchsorted(offsets, offsets[first] + limit, side="right")) - 1
+        last = min(max(last, first + 1), batch.num_rows)
+        yield batch.slice(first, last - first)
+        first = last
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

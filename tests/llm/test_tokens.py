@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter
 from types import SimpleNamespace
 
@@ -153,6 +154,24 @@ def test_repeated_words_are_encoded_once(vocabulary, monkeypatch):
     assert sum(map(len, encoded)) < 100
 
 
+def test_counts_of_a_large_batch_take_little_memory():
+    """A number for each of the batch's 8 million groups would take 64 MB."""
+    same, rows = np.arange(100), 8000
+    ids = pa.array(np.tile(np.arange(100, dtype=np.int32), 10 * rows))
+    exact = pa.ListArray.from_arrays(pa.array(np.arange(rows + 1, dtype=np.int32) * 1000), ids)
+    batch = pa.RecordBatch.from_arrays([exact], ["exact"])
+    tracemalloc.start()
+    try:
+        counted = list(alignment._exact_counts(iter([batch]), same))
+        rated = pa.Table.from_batches(alignment._exact_rated(iter([batch]), same, same % 2))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < 32 << 20
+    assert counted[0].column("links").to_pylist() == [10 * rows] * 100
+    assert rated.to_pylist() == [{"n_best": 500, "count_sum": 49_500}] * rows
+
+
 def test_alignment_of_odd_documents(spark, scratch):
     spaces = documents(spark, [" " * 1_500_000 + "a"]).withColumn("score", F.lit(""))
     docs = odd_documents(spark).union(spaces)
