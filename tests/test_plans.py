@@ -85,3 +85,22 @@ def test_hot_key_is_split_into_blocks(spark):
     assert "_scan_block" in plan.split("Window")[1]
     hot = out.where("key = 'hot'").orderBy("ts").select("n").collect()
     assert [r.n for r in hot] == list(range(1, len(hot) + 1))
+
+
+@pytest.mark.parametrize("name", [
+    "sliding_metric_sum",
+])
+def test_tasks_follow_the_readings(name, spark, scratch, monkeypatch):
+    """However few tasks the session sets, each holds the windows of a bounded number of readings."""
+    import datetime as dt
+
+    from eventide.plans import windowed
+    from eventide.sources.logs import BINARY_LOG
+
+    # Made-up log: 95 readings of three devices.
+    start = dt.datetime(2026, 3, 2)
+    spark.createDataFrame([(f"k{i % 3}", bytearray(i.to_bytes(4)), start + dt.timedelta(seconds=i), 0, i)
+                           for i in range(95)], BINARY_LOG).write.parquet(f"{scratch}/metric_events.parquet")
+    monkeypatch.setattr(windowed, "READINGS_A_TASK", 10, raising=False)
+    plan = physical_plan(getattr(windowed, name)(spark, scratch))
+    assert ", 10), REPARTITION_BY_NUM" in plan
