@@ -90,6 +90,7 @@ def test_hot_key_is_split_into_blocks(spark):
 @pytest.mark.parametrize("name", [
     "sliding_metric_sum",
     "hopping_metric_sum",
+    "hopping_sum_changelog",
 ])
 def test_tasks_follow_the_readings(name, spark, scratch, monkeypatch):
     """However few tasks the session sets, each holds the windows of a bounded number of readings."""
