@@ -30,7 +30,7 @@ WORD_END = re.compile(r" (?=\S)(?<=\S )")
 KNOWN_WORDS, KNOWN_BYTES = 1 << 16, 1 << 21
 #: Words encoded in one go.
 TOGETHER = 256
-#: Exact groups whose counts are added up at once.
+#: Exact groups counted at once.
 GROUPS_AT_ONCE = 1 << 19
 
 _ALIGNED = {"n_a": T.LongType(), "n_b": T.LongType(), "n_groups": T.LongType(),
@@ -111,15 +111,13 @@ def rate_links(aligned: DataFrame, counts: DataFrame, vocabulary: str,
         sums[row.link >> HALF], bests[row.link >> HALF] = row.links, row.best
 
     kept = [f for f in aligned.schema.fields
-            if f.name not in ("exact", "groups", *_RATED)]
-    partly = T.StructType([*kept, *(T.StructField(n, t) for n, t in _RATED.items())])
-    texts = aligned.select(*[f.name for f in kept], "exact").mapInArrow(
-        partial(_exact_rated, sums=sums, bests=bests), partly)
-    wanted = aligned.select("block", F.explode("links").alias("link")).distinct()
+            if f.name not in ("exact", "links", "groups", "block", *_RATED)]
+    final = T.StructType([*kept, *(T.StructField(n, t) for n, t in _RATED.items())])
+    wanted = aligned.select(F.col("block").alias("of"), F.explode("links").alias("link")).distinct()
     known = wanted.join(rated, "link")
-    final = T.StructType([f for f in partly.fields if f.name not in ("block", "links")])
-    return texts.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
-        _links_rated, final)
+    texts = aligned.select(*[f.name for f in kept], "block", "exact", "links")
+    return texts.groupBy("block").cogroup(known.groupBy("of")).applyInArrow(
+        partial(_rated_texts, sums=sums, bests=bests), final)
 
 
 def same_bytes(vocabulary: str, pieces: bytes) -> np.ndarray:
@@ -316,16 +314,12 @@ def _aligned(batches: Iterator[pa.RecordBatch], vocabulary: str, pieces: bytes,
             [*batch.schema.names[:column], *_ALIGNED])
 
 
-def _few_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches again, in slices that bound the memory which a number for each group takes."""
-    for batch in batches:
-        yield from words.cut(batch, _starts(_lengths(batch.column("exact"))), GROUPS_AT_ONCE)
-
-
 def _exact_counts(batches: Iterator[pa.RecordBatch], same: np.ndarray) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(len(same), np.int64)
-    for batch in _few_groups(batches):
-        counts += np.bincount(batch.column("exact").flatten().to_numpy(), minlength=len(same))
+    for batch in batches:
+        # In slices, as each group takes a 64-bit number while it is counted.
+        for part in words.cut(batch, _starts(_lengths(batch.column("exact"))), GROUPS_AT_ONCE):
+            counts += np.bincount(part.column("exact").flatten().to_numpy(), minlength=len(same))
     found = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(found << HALF | same[found]), pa.array(counts[found])],
                                      ["link", "links"])
@@ -337,28 +331,17 @@ def _summed(lists: pa.Array, values: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate(([0], np.cumsum(values)))[ends])
 
 
-def _exact_rated(batches: Iterator[pa.RecordBatch], sums: np.ndarray,
-                 bests: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for batch in _few_groups(batches):
-        lists = batch.column("exact")
-        ids = lists.flatten().to_numpy()
-        column = batch.schema.get_field_index("exact")
-        yield pa.RecordBatch.from_arrays(
-            [*batch.columns[:column], pa.array(_summed(lists, bests[ids]), pa.int64()),
-             pa.array(_summed(lists, sums[ids]), pa.int64())],
-            [*batch.schema.names[:column], *_RATED])
-
-
-def _links_rated(texts: pa.Table, known: pa.Table) -> pa.Table:
+def _rated_texts(texts: pa.Table, known: pa.Table, sums: np.ndarray,
+                 bests: np.ndarray) -> pa.Table:
     known = known.sort_by("link")
-    lists = texts.column("links").combine_chunks()
-    if isinstance(lists, pa.ChunkedArray):
-        lists = pa.concat_arrays(lists.chunks)
-    at = np.searchsorted(known.column("link").to_numpy(), lists.flatten().to_numpy())
-    more = {"n_best": known.column("best").to_numpy()[at].astype(np.int64),
-            "count_sum": known.column("links").to_numpy()[at]}
-    texts = texts.drop_columns(["block", "links"])
-    for name, values in more.items():
-        total = texts.column(name).to_numpy() + _summed(lists, values)
-        texts = texts.set_column(texts.schema.get_field_index(name), name, pa.array(total))
+    exact, links = (pa.concat_arrays(texts.column(name).chunks) if texts.num_rows else
+                    pa.array([], texts.schema.field(name).type) for name in ("exact", "links"))
+    ids = exact.flatten().to_numpy()
+    at = np.searchsorted(known.column("link").to_numpy(), links.flatten().to_numpy())
+    rates = {"n_best": (bests, known.column("best").to_numpy().astype(np.int64)),
+             "count_sum": (sums, known.column("links").to_numpy())}
+    texts = texts.drop_columns(["block", "exact", "links"])
+    for name, (of_exact, of_links) in rates.items():
+        texts = texts.append_column(name, pa.array(
+            _summed(exact, of_exact[ids]) + _summed(links, of_links[at]), pa.int64()))
     return texts

@@ -163,13 +163,18 @@ def test_counts_of_a_large_batch_take_little_memory():
     tracemalloc.start()
     try:
         counted = list(alignment._exact_counts(iter([batch]), same))
-        rated = pa.Table.from_batches(alignment._exact_rated(iter([batch]), same, same % 2))
         most = tracemalloc.get_traced_memory()[1]
     finally:
         tracemalloc.stop()
     assert most < 32 << 20
     assert counted[0].column("links").to_pylist() == [10 * rows] * 100
-    assert rated.to_pylist() == [{"n_best": 500, "count_sum": 49_500}] * rows
+
+
+def test_texts_are_rated_block_by_block(spark, scratch, vocabulary):
+    """Python gets the tokens of one block at a time, never those of 10,000 texts."""
+    plan = tokenizer_alignment(spark, saved(documents(spark, ["one text", "another"]), scratch)) \
+        ._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapCoGroupsInArrow" in plan and "MapInArrow" not in plan
 
 
 def test_alignment_of_odd_documents(spark, scratch):
